@@ -6,9 +6,9 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, IntegralType, NumericType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, NumericType
 
 from tallyloom.functions.arrays import or_empty
 from tallyloom.functions.numeric import number, varies
@@ -51,8 +51,12 @@ def normalize_booleans(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def coerce_numeric(df: DataFrame, columns: Sequence[str], data_type: str = "long") -> DataFrame:
     """Read text columns as numbers; what is unreadable or out of range becomes null."""
-    read = whole_number if isinstance(DataType.fromDDL(data_type), IntegralType) else F.col
-    return df.withColumns({name: read(name).try_cast(data_type) for name in columns})
+
+    def read(name: str) -> Column:
+        # A cast to an integer type refuses "12.0", so only then is the slower pattern tried.
+        return F.coalesce(F.col(name).try_cast(data_type), whole_number(name).try_cast(data_type))
+
+    return df.withColumns({name: read(name) for name in columns})
 
 
 def parse_event_time(df: DataFrame, column: str, unit: str = "ms", drop_invalid: bool = True) -> DataFrame:
@@ -118,7 +122,7 @@ def filter_iqr_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5) -
 def normalize_id_arrays(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make each column a list of longs without nulls: null becomes ``[]`` and a single id ``[id]``."""
 
-    def ids(name: str):
+    def ids(name: str) -> Column:
         listed = F.col(name) if isinstance(df.schema[name].dataType, ArrayType) else F.array(name)
         return or_empty(F.array_compact(listed.try_cast("array<long>")))
 

@@ -51,15 +51,14 @@ def support_core(pairs: DataFrame, min_items: int = 2, min_users: int = 3) -> Da
             return core
 
 
-def item_audience(events: DataFrame) -> DataFrame:
-    """Per item: its exact number of distinct ``users`` and its ``events``."""
-    per_item = interaction_strength(events).groupBy("item_id")
-    return per_item.agg(F.count("*").alias("users"), F.sum("strength").alias("events"))
+def item_audience(pairs: DataFrame) -> DataFrame:
+    """Per item of unweighted :func:`interaction_strength` pairs: its distinct ``users`` and its ``events``."""
+    return pairs.groupBy("item_id").agg(F.count("*").alias("users"), F.sum("strength").alias("events"))
 
 
-def popularity_by_users(events: DataFrame, k: int | None = None) -> DataFrame:
+def popularity_by_users(pairs: DataFrame, k: int | None = None) -> DataFrame:
     """Items ranked by distinct users, which is their ``score``: all of them, or the first ``k``."""
-    audience, order = item_audience(events), [F.desc("users"), "item_id"]
+    audience, order = item_audience(pairs), [F.desc("users"), "item_id"]
     ranked = global_rank(audience, order) if k is None else top_k(audience, order, k)
     return ranked.select("item_id", F.col("users").alias("score"), "rank", "users", "events")
 

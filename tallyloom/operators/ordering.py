@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.partitioning import attach_summary
+from tallyloom.operators.partitioning import attach_summary, full_width
 from tallyloom.sources.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -85,7 +85,8 @@ def running_totals(df: DataFrame, order: Order, columns: Sequence[str], by: Sequ
         *[F.sum(name).over(Window.partitionBy(*by)).alias(f"total_{name}") for name in columns],
     )
     so_far = Window.partitionBy(*by, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return attach_summary(sliced, offsets, [*by, _SLICE]).select(
+    task_per_slice = sliced.repartitionById(full_width(df.sparkSession), _SLICE)
+    return attach_summary(task_per_slice, offsets, [*by, _SLICE]).select(
         *df.columns,
         *[(F.col(f"_before_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}") for name in columns],
         *[f"total_{name}" for name in columns],

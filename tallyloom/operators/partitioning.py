@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.sources.local import collect_if_small, local_frame
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_HOT_KEYS = 10_000
 _UNLIMITED_PARTITIONS = 1 << 24
 
 
@@ -27,6 +28,24 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return facts.join(dimension.coalesce(_UNLIMITED_PARTITIONS), keys, how)
 
 
+def salted_lookup(
+    facts: DataFrame, lists: DataFrame, on: str, how: str = "inner", rows_per_copy: int = 2_000
+) -> DataFrame:
+    """A :func:`lookup` of whole lists, which makes each fact many times larger.
+
+    Adaptive execution judges a partition by its size before the join, so it would split too late. Here the
+    busiest keys are counted, their lists copied, and their facts dealt out among the copies. Any other key
+    holds less than one in ``MAX_HOT_KEYS`` of the facts.
+    """
+    busy = facts.groupBy(on).count().where(F.col("count") > rows_per_copy)
+    needed = F.least(F.ceil(F.col("count") / rows_per_copy), F.lit(8 * full_width(facts.sparkSession)))
+    hot_keys = F.broadcast(busy.orderBy(F.desc("count"), on).limit(MAX_HOT_KEYS).select(on, needed.alias("_copies")))
+    copies = F.coalesce("_copies", F.lit(1))
+    dealt = facts.join(hot_keys, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), copies))
+    copied = lists.join(hot_keys, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return spread(dealt.drop("_copies"), on, "_salt").join(copied.drop("_copies"), [on, "_salt"], how).drop("_salt")
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Evaluate a table of narrow rows now and broadcast it, unless it has more than ``max_rows``."""
     rows = collect_if_small(df, max_rows)
@@ -47,9 +66,12 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, so it would leave such a step to very few.
     """
-    spark = df.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(tasks, *keys)
+    return df.repartition(full_width(df.sparkSession), *keys)
+
+
+def full_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def task_count(spark: SparkSession, rows: int, min_rows: int, max_rows: int) -> int:

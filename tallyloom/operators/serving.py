@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import after, head, interleave, literal_array, or_empty
 from tallyloom.operators.ordering import require_count, top_k_per_group
-from tallyloom.operators.partitioning import lookup, spread
+from tallyloom.operators.partitioning import lookup, salted_lookup, spread
 
 HISTORY_LENGTH = 11
 
@@ -26,23 +26,20 @@ def recent_events(
 
 
 def neighbour_lists(similar: DataFrame, k: int) -> DataFrame:
-    """A similar-items table as one ``(item_id, neighbours)`` row per item, cut to ``k`` neighbours."""
-    require_count(k)
-    entry = F.struct("rank", F.col("item_id_2").alias("similar_item_id"), "score")
-    near = similar.where(F.col("rank") <= k).groupBy(F.col("item_id_1").alias("item_id"))
-    return near.agg(F.collect_list(entry).alias("neighbours"))
+    """A similar-items table as one row per ``item_id``: its first ``k`` ``neighbours`` and their ``scores``."""
+    lists = _packed(similar, "item_id_1", k, "item_id_2", "score")
+    return lists.selectExpr("item_id_1 AS item_id", "entries.item_id_2 AS neighbours", "entries.score AS scores")
 
 
 def personal_lists(personal: DataFrame, k: int) -> DataFrame:
     """Ranked ``(user_id, rank, item_id)`` rows as one list per user, cut to ``k`` items."""
-    require_count(k)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "item_id")))["item_id"]
-    return personal.where(F.col("rank") <= k).groupBy("user_id").agg(in_order.alias("items"))
+    return _packed(personal, "user_id", k, "item_id").selectExpr("user_id", "entries.item_id AS items")
 
 
 def list_rows(lists: DataFrame, *columns: str) -> DataFrame:
     """One ``(user_id, rank, item_id)`` row per entry, with its ``score`` if any and the given columns."""
-    entries = lists.select("*", F.posexplode("items").alias("position", "item_id"))
+    # A plain explode makes Spark test for empty lists first, which computes every list several times over.
+    entries = lists.select("*", F.posexplode_outer("items").alias("position", "item_id")).dropna(subset=["position"])
     score = [F.col("scores")[F.col("position")].alias("score")] if "scores" in lists.columns else []
     return entries.select("user_id", (F.col("position") + 1).alias("rank"), "item_id", *score, *columns)
 
@@ -50,7 +47,8 @@ def list_rows(lists: DataFrame, *columns: str) -> DataFrame:
 def lookup_similar(requests: DataFrame, neighbours: DataFrame, item: str = "item_id") -> DataFrame:
     """One row per request of a table or stream and entry in its item's :func:`neighbour_lists`."""
     found = lookup(requests, neighbours.withColumnRenamed("item_id", item), item)
-    return found.select(*requests.columns, F.inline("neighbours"))
+    entries = found.select("*", F.posexplode("neighbours").alias("position", "similar_item_id"))
+    return entries.selectExpr(*requests.columns, "position + 1 AS rank", "similar_item_id", "scores[position] AS score")
 
 
 def offline_recommend(users: DataFrame, personal: DataFrame, popular: Sequence[int], k: int = 100) -> DataFrame:
@@ -69,21 +67,19 @@ def online_recommend(recent: DataFrame, neighbours: DataFrame, k: int = 100, las
     """
     require_count(k)
     seeds = recent.where(F.col("rank") <= last_n).select("user_id", "item_id", F.col("rank").alias("age"))
-    offers = F.transform(
-        "neighbours",
-        lambda entry: F.struct(
-            (-entry.score).alias("cost"), F.col("age"), entry.rank.alias("rank"), entry.similar_item_id.alias("id")
-        ),
-    )
+    newest_first = F.sort_array(F.collect_list(F.struct("age", "neighbours", "scores")))
     pooled = (
-        lookup(seeds, neighbours, "item_id")
+        salted_lookup(seeds, neighbours, "item_id")
         .groupBy("user_id")
-        .agg(F.sort_array(F.flatten(F.collect_list(offers))).alias("offers"))
+        .agg(newest_first.alias("lists"))
+        .select("user_id", F.flatten("lists.scores").alias("scores"), F.flatten("lists.neighbours").alias("ids"))
+        .withColumn("precedence", F.sequence(F.size("ids"), F.lit(1)))
+        .select("user_id", F.sort_array(F.arrays_zip("scores", "precedence", "ids"), asc=False).alias("offers"))
         # The slice keeps the ids a column of their own; a bare field would be extracted anew for each item.
-        .withColumn("ids", head(F.col("offers.id"), F.size("offers")))
+        .withColumn("ids", head("offers.ids", F.size("offers")))
         .withColumn("items", head(F.array_distinct("ids"), k))
     )
-    scores = F.transform("items", lambda item: -F.col("offers")[F.array_position("ids", item) - 1].cost)
+    scores = F.transform("items", lambda item: F.col("offers")[F.array_position("ids", item) - 1].scores)
     return pooled.select("user_id", "items", scores.alias("scores"))
 
 
@@ -124,6 +120,12 @@ def blend_with_backfill(online: DataFrame, offline: DataFrame, popular: Sequence
     return _side_by_side(online, offline).withColumn("items", head(F.array_distinct(blended), k)).drop("online")
 
 
+def _packed(ranked: DataFrame, owner: str, k: int, *columns: str) -> DataFrame:
+    require_count(k)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", *columns)))
+    return ranked.where(F.col("rank") <= k).groupBy(owner).agg(in_order.alias("entries"))
+
+
 def _side_by_side(online: DataFrame, offline: DataFrame) -> DataFrame:
     both = offline.join(online.select("user_id", F.col("items").alias("online")), "user_id", "left")
     return both.withColumn("online", or_empty("online"))

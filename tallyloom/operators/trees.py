@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -10,7 +11,7 @@ from typing import ClassVar
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,6 @@ from tallyloom.sources.workspace import enable_checkpoints
 logger = logging.getLogger(__name__)
 
 MAX_ROWS_PER_TASK = 1_000_000
-_INPUT_PREFIX = "_input_"
 _COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "predictionCol": "_prediction"}
 _PROBABILITY = "_probability"
 
@@ -99,14 +99,19 @@ class Predictor:
 
     def predict(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         """Add a regressor's prediction or a classifier's probability of class 1. Works on streams."""
-        inputs = df.select("*", *map(_model_input, self.features))
-        scored = self.model.transform(_assembler(self.features).transform(inputs))
+        scored = self.model.transform(_with_vector(df, self.features))
         if _PROBABILITY in scored.columns:
             # A forest that saw only class 0 has no entry for class 1.
             value = F.zeroifnull(F.get(vector_to_array(F.col(_PROBABILITY)), 1))
         else:
             value = F.col("_prediction")
-        return scored.select(*df.columns, value.alias(output))
+        return scored.withColumn(output, value).drop("_features", "_prediction", "_raw", _PROBABILITY)
+
+    def boosted_rmse(self, held_out: TrainingSet) -> float:
+        """The root mean squared error of a boosted regressor, in one pass; 0 without rows."""
+        if isinstance(self.model, SQLTransformer) or held_out.size == 0:
+            return 0.0
+        return math.sqrt(self.model.evaluateEachIteration(_with_vector(held_out.rows, self.features), "squared")[-1])
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity decrease; 0 for a feature that no split uses."""
@@ -115,12 +120,14 @@ class Predictor:
         return dict(zip(self.features, self.model.featureImportances.toArray().tolist(), strict=True))
 
     def save(self, path: str) -> None:
-        PipelineModel([_assembler(self.features), self.model]).write().overwrite().save(path)
+        """Store the model as an MLlib pipeline that starts from the named columns."""
+        assembler = VectorAssembler(inputCols=list(self.features), outputCol="_features", handleInvalid="keep")
+        PipelineModel([assembler, self.model]).write().overwrite().save(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Predictor:
         assembler, model = PipelineModel.read().session(spark).load(path).stages
-        return cls(tuple(name.removeprefix(_INPUT_PREFIX) for name in assembler.getInputCols()), model)
+        return cls(tuple(assembler.getInputCols()), model)
 
 
 @dataclass(frozen=True)
@@ -147,7 +154,7 @@ class TrainingSet:
         tasks = task_count(spark, size, learner.min_rows_per_task, MAX_ROWS_PER_TASK)
         ordered = labelled.repartition(tasks, *keys).sortWithinPartitions(*keys)
         enable_checkpoints(spark)
-        rows = ordered.select("_label", *map(_model_input, features)).checkpoint()
+        rows = ordered.select("_label", *features).checkpoint()
         return cls(rows, tuple(features), size, mean_label)
 
     def fit_regressor(self, learner: Boosting | Forest, features: Sequence[str] | None = None) -> Predictor:
@@ -165,13 +172,10 @@ class TrainingSet:
         if self.size == 0:
             logger.warning("No training rows: the model predicts 0 for everything")
             return Predictor(chosen, SQLTransformer(statement="SELECT *, 0D AS _prediction FROM __THIS__"))
-        return Predictor(chosen, estimator.fit(_assembler(chosen).transform(rows)))
-
-
-def _model_input(feature: str) -> Column:
-    """The feature as a finite double. Missing values lie above all others, where a split can part them."""
-    return F.expr(f"greatest(least(CAST(`{feature}` AS DOUBLE), 1e150), -1e150) AS `{_INPUT_PREFIX}{feature}`")
+        return Predictor(chosen, estimator.fit(_with_vector(rows, chosen)))
 
 
-def _assembler(features: Sequence[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=[_INPUT_PREFIX + name for name in features], outputCol="_features")
+def _with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the features as a finite vector. Missing values lie above all others, where a split can part them."""
+    values = ", ".join(f"greatest(least(CAST(`{name}` AS DOUBLE), 1e150), -1e150)" for name in features)
+    return df.withColumn("_features", array_to_vector(F.expr(f"array({values})")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.interactions import item_audience, tag_popularity
+from tallyloom.operators.interactions import interaction_strength, item_audience, tag_popularity
 from tallyloom.operators.joins import attach_dimension, catalog_entries, unused_items
 from tallyloom.operators.ordering import global_rank, top_k
 from tallyloom.operators.profiling import activity_counts, histogram
@@ -15,7 +15,8 @@ from tallyloom.sources.tables import read_table
 
 def music_top_tracks(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The tracks with the most listeners, with their names."""
-    best = top_k(item_audience(read_plays(spark, data_dir)), [F.desc("users"), F.desc("events"), "item_id"], k)
+    audience = item_audience(interaction_strength(read_plays(spark, data_dir)))
+    best = top_k(audience, [F.desc("users"), F.desc("events"), "item_id"], k)
     named = attach_dimension(best, read_table(spark, data_dir, "catalog_names"), "item_id", "track", "track_name")
     return named.selectExpr("rank", "item_id AS track_id", "track_name", "users", "events AS plays")
 

@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.sources.keyed_table import BatchId, KeyedTable
 from tallyloom.sources.tables import SCHEMAS
+from tallyloom.streaming.runner import Pace
 
 
 def sample_data(scale: str) -> str:
@@ -75,6 +81,21 @@ def ranked_lists(df: DataFrame, owner: str = "user_id", item: str = "item_id") -
     return dict(lists)
 
 
+def run_interrupted(job: Callable, spark: SparkSession, data_dir: str, out_dir: Path, **options: str) -> DataFrame:
+    """Run a stream file by file, crash it just after a merge of its second batch, and run it again."""
+    merge = KeyedTable.merge
+
+    def merge_then_crash(table: KeyedTable, changes: DataFrame, batch: BatchId | None = None) -> None:
+        merge(table, changes, batch)
+        if batch and batch.number == 1:
+            raise ConnectionError("simulated crash")
+
+    start = partial(job, spark, data_dir, out_dir=str(out_dir), pace=Pace(files_per_batch=1), **options)
+    with patch.object(KeyedTable, "merge", merge_then_crash), pytest.raises(StreamingQueryException, match="simulated"):
+        start()
+    return start()
+
+
 def executed_plan(df: DataFrame) -> str:
     """The physical plan after running ``df``, with the choices that adaptive execution made."""
     df.collect()
