@@ -48,7 +48,7 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
-        command.set_defaults(job=job, production=False, set=[])
+        command.set_defaults(job=job, preview=False, set=[])
         _add_options(command, job)
     options = parser.parse_args(argv)
     try:
@@ -100,7 +100,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     if settings:
         command.add_argument("--set", action="append", metavar="NAME=VALUE", help="one of " + ", ".join(settings))
     if "params" in job.__annotations__:
-        command.add_argument("--production", action="store_true", help="fit full-length models and searches")
+        command.add_argument("--preview", action="store_true", help="shorten boosted ensembles and searches")
     command.add_argument("--result", metavar="PATH", help="write the returned table here instead of showing it")
 
 
@@ -112,7 +112,7 @@ def _arguments(options: argparse.Namespace) -> dict[str, Any]:
         if not dataclasses.is_dataclass(kind):
             arguments[parameter.name] = getattr(options, parameter.name)
         else:
-            fresh = start is parameter.empty or options.production
+            fresh = start is parameter.empty or not options.preview
             arguments[parameter.name] = _settings(kind, None if fresh else start, parameter.name, changes)
     if changes:
         raise ValueError(f"unknown settings: {', '.join(changes)}")

@@ -12,7 +12,7 @@ from tallyloom.functions.parsing import MICROS_PER_DAY, instant
 from tallyloom.operators.ordering import global_rank, top_k
 from tallyloom.operators.partitioning import lookup
 from tallyloom.sources.local import local_frame
-from tallyloom.sources.workspace import materialize
+from tallyloom.sources.workspace import RollingResult
 
 PAIR = ["user_id", "item_id"]
 
@@ -33,22 +33,22 @@ def filter_min_support(pairs: DataFrame, min_items: int = 2, min_users: int = 3)
 
     The input is read three times, so it should be stored.
     """
-    kept = pairs
-    for key, minimum in (("user_id", min_items), ("item_id", min_users)):
-        rare = pairs.groupBy(key).count().where(F.col("count") < minimum).select(key)
-        kept = lookup(kept, rare, key, "left_anti")
-    return kept.select(*pairs.columns)
+    return _without_rare(_without_rare(pairs, pairs, "user_id", min_items), pairs, "item_id", min_users)
 
 
 def support_core(pairs: DataFrame, min_items: int = 2, min_users: int = 3) -> DataFrame:
-    """The largest subset that :func:`filter_min_support` leaves unchanged, however many passes it takes."""
-    core = materialize(pairs)
-    size = core.count()
-    while True:
-        core = materialize(filter_min_support(core, min_items, min_users))
-        previous, size = size, core.count()
-        if size == previous:
-            return core
+    """The largest subset that :func:`filter_min_support` leaves unchanged, however many passes it takes.
+
+    A pass counts the items after it has removed the rare users, which halves the passes that a cascade needs.
+    """
+    stored = RollingResult()
+    core = stored.replace_with(pairs)
+    size, previous = core.count(), None
+    while size != previous:
+        core = _without_rare(core, core, "user_id", min_items)
+        core = stored.replace_with(_without_rare(core, core, "item_id", min_users))
+        size, previous = core.count(), size
+    return core
 
 
 def item_audience(pairs: DataFrame) -> DataFrame:
@@ -97,3 +97,8 @@ def tag_popularity(items: DataFrame, events: DataFrame, tags: str) -> DataFrame:
     return mentions.groupBy("tag").agg(
         F.zeroifnull(F.sum("count")).alias("events"), F.count_distinct("item_id").alias("items")
     )
+
+
+def _without_rare(pairs: DataFrame, counted: DataFrame, key: str, minimum: int) -> DataFrame:
+    rare = counted.groupBy(key).count().where(F.col("count") < minimum).select(key)
+    return lookup(pairs, rare, key, "left_anti").select(*pairs.columns)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.partitioning import attach_summary, full_width
+from tallyloom.operators.partitioning import MAX_BROADCAST_ROWS, attach_summary, full_width
+from tallyloom.sources.local import collect_if_small, local_frame
 from tallyloom.sources.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -56,17 +59,11 @@ def global_rank(
     sliced = materialize(
         sliced.withColumns({_SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    slices = sliced.groupBy(*by, _SLICE).agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
-    offsets = slices.select(
-        *by,
-        _SLICE,
-        (_sum_of_earlier_slices("_rows", by) + 1 - F.col("_first")).alias("_shift"),
-        F.sum("_rows").over(Window.partitionBy(*by)).alias("_total"),
-    )
-    return attach_summary(sliced, offsets, [*by, _SLICE]).select(
+    slices = sliced.groupBy(*by, _SLICE).agg(F.count("*").alias("_sum_rows"), F.min("_place").alias("_first"))
+    return attach_summary(sliced, _with_offsets(slices, by, ["rows"]), [*by, _SLICE]).select(
         *df.columns,
-        (F.col("_place") + F.col("_shift")).alias(rank),
-        *([F.col("_total").alias(total)] if total else []),
+        (F.col("_before_rows") + F.col("_place") - F.col("_first") + 1).alias(rank),
+        *([F.col("_total_rows").alias(total)] if total else []),
     )
 
 
@@ -77,19 +74,13 @@ def running_totals(df: DataFrame, order: Order, columns: Sequence[str], by: Sequ
     must leave no ties.
     """
     sliced = materialize(df.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
-    slices = sliced.groupBy(*by, _SLICE).agg(*[F.sum(name).alias(name) for name in columns])
-    offsets = slices.select(
-        *by,
-        _SLICE,
-        *[_sum_of_earlier_slices(name, by).alias(f"_before_{name}") for name in columns],
-        *[F.sum(name).over(Window.partitionBy(*by)).alias(f"total_{name}") for name in columns],
-    )
+    slices = sliced.groupBy(*by, _SLICE).agg(*[F.sum(name).alias(f"_sum_{name}") for name in columns])
     so_far = Window.partitionBy(*by, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     task_per_slice = sliced.repartitionById(full_width(df.sparkSession), _SLICE)
-    return attach_summary(task_per_slice, offsets, [*by, _SLICE]).select(
+    return attach_summary(task_per_slice, _with_offsets(slices, by, columns), [*by, _SLICE]).select(
         *df.columns,
         *[(F.col(f"_before_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}") for name in columns],
-        *[f"total_{name}" for name in columns],
+        *[F.col(f"_total_{name}").alias(f"total_{name}") for name in columns],
     )
 
 
@@ -99,7 +90,29 @@ def encode_ids(df: DataFrame, column: str, index: str = "index") -> DataFrame:
     return ranked.withColumn(index, F.col(index) - 1)
 
 
-def _sum_of_earlier_slices(column: str, by: Sequence[str]) -> Column:
-    """A window over one row per slice, so its size follows the partition count and not the data."""
-    earlier = Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+def _with_offsets(slices: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """To each group's slices add, per ``_sum_NAME``, its sum over the earlier slices and over all of them.
+
+    The table has a row per partition and one more per group. Unless the groups are very many, it is added up
+    on the spot and broadcast.
+    """
+    rows = collect_if_small(slices, MAX_BROADCAST_ROWS)
+    whole = Window.partitionBy(*by)
+    earlier = whole.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(
+        "*",
+        *[F.zeroifnull(F.sum(f"_sum_{name}").over(earlier)).alias(f"_before_{name}") for name in sums],
+        *[F.sum(f"_sum_{name}").over(whole).alias(f"_total_{name}") for name in sums],
+    )
+    if rows is None:
+        return offsets
+
+    groups = defaultdict(list)
+    for row in sorted(rows, key=lambda row: row[_SLICE]):
+        groups[repr(row[: len(by)])].append(row)
+    summed = []
+    for members in groups.values():
+        steps = [itertools.accumulate([row[f"_sum_{name}"] or 0 for row in members], initial=0) for name in sums]
+        *befores, totals = zip(*steps, strict=True)
+        summed += [(*row, *before, *totals) for row, before in zip(members, befores, strict=True)]
+    return local_frame(slices.sparkSession, summed, offsets.schema)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,6 @@ from tallyloom.functions.numeric import is_finite, random_order
 from tallyloom.operators.ordering import global_rank, require_count, top_k_per_group
 from tallyloom.operators.partitioning import task_count
 from tallyloom.session import concurrently, ship_with_tasks
-from tallyloom.sources.local import local_frame
 from tallyloom.sources.workspace import materialize
 
 ship_with_tasks(__name__)
@@ -31,6 +31,7 @@ MATCHES = "query_id long, rank int, item_id long, score double"
 _MIN_QUERIES_PER_TILE = 200
 _CELLS_PER_PRODUCT = 1 << 21
 _SLACK = 1e-9
+_LOWEST = float(np.finfo(np.float64).min)
 
 
 def usable_vectors(vectors: DataFrame, dimensions: int) -> DataFrame:
@@ -79,7 +80,7 @@ def exact_matches(
     first = materialize(search(in_first_block, blocks.where(F.col("block") == 0), {0: query_count}))
 
     lengths = [length for _, length in sorted(blocks.groupBy("block").max("_norm").collect())][1:]
-    margin = _SLACK * (1 + F.abs("score")) + (0 if decimals is None else 10.0**-decimals)
+    margin = _SLACK * (1 + F.abs("score")) + _rounding_step(decimals)
     to_beat = first.where(F.col("rank") == k).select(
         F.col("query_id").alias("id"), (F.col("score") - margin).alias("floor")
     )
@@ -114,24 +115,20 @@ def search_blocks(
     spark = queries.sparkSession
     total = sum(load.values())
     tasks = task_count(spark, total, min(_MIN_QUERIES_PER_TILE, tile_size), tile_size)
-    layout, tiles = [], 0
-    for block, count in sorted(load.items()):
-        copies = math.ceil(count * tasks / max(total, 1)) or 1
-        layout.append((block, tiles, copies))
-        tiles += copies
-    placement = local_frame(spark, layout, "block int, _first_tile int, _copies int")
+    tiles = [math.ceil(load.get(block, 0) * tasks / max(total, 1)) for block in range(max(load, default=0) + 1)]
+    copies, first_tile = (F.get(literal_array(sizes, "int"), "block") for sizes in (tiles, [0, *accumulate(tiles)]))
 
     extras = ["floor"] if "floor" in queries.columns else []
     if excluded is not None:
         located = excluded.toDF("id", "item_id").join(items.select(F.col("id").alias("item_id"), "block"), "item_id")
         lists = located.groupBy("id", "block").agg(F.collect_set("item_id").alias("excluded"))
         queries, extras = queries.join(lists, ["id", "block"], "left"), [*extras, "excluded"]
-    one_tile = (F.col("_first_tile") + F.pmod(random_order(0, "id"), "_copies")).cast("int")
-    all_tiles = F.explode(F.sequence("_first_tile", F.col("_first_tile") + F.col("_copies") - 1))
+    one_tile = (first_tile + F.pmod(random_order(0, "id"), copies)).cast("int")
+    all_tiles = F.explode(F.sequence(first_tile, first_tile + copies - 1))
 
     def tiled(vectors: DataFrame, tile: Column, *columns: str) -> GroupedData:
         kept = ["id", "vector", "tag", *columns]
-        rows = _tagged(vectors).join(placement, "block").select(tile, *kept).toDF("tile", *kept)
+        rows = _tagged(vectors).where(copies > 0).select(tile, *kept).toDF("tile", *kept)
         return rows.repartitionById(tasks, "tile").groupBy("tile")
 
     def search_tile(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -159,38 +156,70 @@ def _search_tile(queries: pa.Table, items: pa.Table, k: int, cosine: bool, decim
     if items.num_rows and k:
         items = items.sort_by("id").combine_chunks()
         item_ids, item_matrix = items["id"].to_numpy(), as_matrix(items["vector"], cosine)
+        tags = _columns_by_tag(items["tag"])
         step = max(1, _CELLS_PER_PRODUCT // items.num_rows)
         for start in range(0, queries.num_rows, step):
             chunk = queries.slice(start, step)
             scores = as_matrix(chunk["vector"], cosine) @ item_matrix.T
-            _rule_out(scores, chunk, items)
-            rows, ranks, columns = _best_cells(scores if decimals is None else scores.round(decimals), k)
+            _rule_out(scores, chunk, item_ids, *tags)
+            floors = chunk["floor"].fill_null(_LOWEST).to_numpy() if "floor" in chunk.column_names else _LOWEST
+            rows, ranks, columns = _best_cells(scores, k, floors, decimals)
             best = scores[rows, columns].clip(-1, 1) if cosine else scores[rows, columns]
             found.append((chunk["id"].to_numpy()[rows], ranks, item_ids[columns], best))
     columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
     return pa.table(columns, names=["query_id", "rank", "item_id", "score"])
 
 
-def _rule_out(scores: np.ndarray, queries: pa.Table, items: pa.Table) -> None:
+def _columns_by_tag(tags: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The non-null tags in ascending order, and the column of each."""
+    columns = pc.sort_indices(tags)[: len(tags) - tags.null_count]
+    return tags.take(columns).to_numpy(), columns.to_numpy()
+
+
+def _rule_out(
+    scores: np.ndarray, queries: pa.Table, item_ids: np.ndarray, tags: np.ndarray, tag_columns: np.ndarray
+) -> None:
     """Set the cells that may not be returned to minus infinity."""
-    if queries["tag"].null_count < queries.num_rows:
-        tags = items["tag"].drop_null().unique()
-        own = pc.index_in(queries["tag"], tags).fill_null(-1).to_numpy()
-        scores[own[:, None] == pc.index_in(items["tag"], tags).fill_null(-2).to_numpy()] = -np.inf
+    own = queries["tag"].fill_null(0).to_numpy()
+    starts, ends = np.searchsorted(tags, own, "left"), np.searchsorted(tags, own, "right")
+    for row in np.flatnonzero((starts < ends) & queries["tag"].is_valid().to_numpy()):
+        scores[row, tag_columns[starts[row] : ends[row]]] = -np.inf
     if "excluded" in queries.column_names:
         lists = queries["excluded"].combine_chunks()
-        columns = np.searchsorted(items["id"].to_numpy(), pc.list_flatten(lists).to_numpy())
+        columns = np.searchsorted(item_ids, pc.list_flatten(lists).to_numpy())
         scores[pc.list_parent_indices(lists).to_numpy(), columns] = -np.inf
-    if "floor" in queries.column_names:
-        scores[scores < queries["floor"].fill_null(-np.inf).to_numpy()[:, None]] = -np.inf
 
 
-def _best_cells(keys: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, rank and column of the ``k`` highest finite cells of each row; ties take the first column."""
-    place = max(keys.shape[1] - k, 0)
-    threshold = np.maximum(np.partition(keys, place, axis=1)[:, place], np.finfo(np.float64).min)
-    rows, columns = np.divmod(np.flatnonzero(keys >= threshold[:, None]), keys.shape[1])
-    order = np.lexsort((-keys[rows, columns], rows))
-    rows, columns = rows[order], columns[order]
+def _best_cells(scores: np.ndarray, k: int, floors: np.ndarray | float, decimals: int | None) -> list[np.ndarray]:
+    """Row, rank and column of each row's ``k`` best cells from its floor up; ties take the first column."""
+
+    def keys(values: np.ndarray) -> np.ndarray:
+        return values if decimals is None else values.round(decimals)
+
+    # The k-th highest of the maxima of some disjoint sets of cells is a cheap bound on the k-th highest cell.
+    height, width = scores.shape
+    sets = min(width, max(8 * k, 256))
+    maxima = scores[:, : width - width % sets].reshape(height, -1, sets).max(axis=1)
+    contenders = scores >= np.maximum(_kth_highest(maxima, k) - _rounding_step(decimals), floors)[:, None]
+
+    # A row with masses of ties, such as a zero vector's, is thinned before anything is sorted.
+    crowded = np.flatnonzero(np.count_nonzero(contenders, axis=1) > sets)
+    tied_keys = keys(scores[crowded])
+    last_place = _kth_highest(tied_keys, k)[:, None]
+    ties = tied_keys == last_place
+    contenders[crowded] &= (tied_keys > last_place) | (ties & (ties.cumsum(axis=1) <= k))
+
+    rows, columns = np.divmod(np.flatnonzero(contenders), width)
+    order = np.lexsort((-keys(scores[rows, columns]), rows))
     ranks = (np.arange(len(rows)) - np.searchsorted(rows, rows) + 1).astype(np.int32)
-    return rows[ranks <= k], ranks[ranks <= k], columns[ranks <= k]
+    return [values[ranks <= k] for values in (rows, ranks, columns[order])]
+
+
+def _kth_highest(matrix: np.ndarray, k: int) -> np.ndarray:
+    place = max(matrix.shape[1] - k, 0)
+    return np.partition(matrix, place, axis=1)[:, place]
+
+
+def _rounding_step(decimals: int | None) -> float:
+    """A safe bound on the distance between two scores that compare as equal."""
+    return 0.0 if decimals is None else 2 * 10.0**-decimals

@@ -12,6 +12,7 @@ from tallyloom.operators.cleaning import normalize_id_arrays, prune_unknown_ids
 from tallyloom.operators.joins import catalog_entries, orphan_report
 from tallyloom.operators.partitioning import union_all
 from tallyloom.operators.profiling import condition_report, duplicate_report, empty_array_report
+from tallyloom.plans.music.plays import PREPARED_TABLES
 from tallyloom.session import concurrently
 from tallyloom.sources.files import write_json, write_parquet
 from tallyloom.sources.tables import read_table
@@ -27,17 +28,18 @@ _RAW_TABLES = ("tracks", "catalog_names", "interactions")
 def music_prepare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the item and event tables and return the items, whose genres are all in the catalogue."""
     folder = output_folder(spark, out_dir)
+    paths = {table: f"{folder}/{name}" for table, name in PREPARED_TABLES.items()}
     tracks, catalog, plays = (read_table(spark, data_dir, name) for name in _RAW_TABLES)
 
     def write_items() -> DataFrame:
         items = normalize_id_arrays(tracks, list(ID_LISTS)).withColumnRenamed("track_id", "item_id")
         genres = catalog_entries(catalog, "genre").select("id")
-        return write_parquet(prune_unknown_ids(items, "item_id", "genres", genres, "removed_genres"), f"{folder}/items")
+        return write_parquet(prune_unknown_ids(items, "item_id", "genres", genres, "removed_genres"), paths["tracks"])
 
     items, _, (missing, played) = concurrently(
         spark,
         write_items,
-        lambda: write_parquet(plays.withColumnRenamed("track_id", "item_id"), f"{folder}/events"),
+        lambda: write_parquet(plays.withColumnRenamed("track_id", "item_id"), paths["interactions"]),
         orphan_report(plays, "track_id", tracks.select("track_id"), distinct=True).first,
     )
     logger.info("%d of %d played tracks are missing from the track table", missing, played)

@@ -13,8 +13,12 @@ from tallyloom.functions.parsing import instant
 from tallyloom.operators.factors import Factorisation
 from tallyloom.operators.splits import time_split
 from tallyloom.operators.trees import Boosting
+from tallyloom.sources.files import read_parquet
+from tallyloom.sources.filesystem import Location
 from tallyloom.sources.tables import read_table
 
+PREPARED_TABLES = {"tracks": "music_items", "interactions": "music_events"}
+
 
 @dataclass(frozen=True)
 class MusicParams:
@@ -38,7 +42,7 @@ PREVIEW = MusicParams(ranker=Boosting(trees=20, learning_rate=0.1, depth=6, seed
 
 
 class Periods(NamedTuple):
-    """Plays that the factors learn from, plays that label the ranker's rows, and plays that judge both."""
+    """Plays that the factors learn from, plays that label the ranker's rows, and plays that test both."""
 
     train: DataFrame
     label: DataFrame
@@ -49,13 +53,18 @@ class Periods(NamedTuple):
         return cls(*time_split(plays, [params.label_start, params.holdout_start]))
 
 
-def as_plays(interactions: DataFrame) -> DataFrame:
-    """The raw log under the column names that the operators use."""
-    return interactions.withColumnsRenamed({"track_id": "item_id", "started_at": "ts"})
+def with_operator_names(df: DataFrame) -> DataFrame:
+    return df.withColumnsRenamed({"track_id": "item_id", "started_at": "ts"})
 
 
 def read_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_plays(read_table(spark, data_dir, "interactions"))
+    """The plays of a folder that ``music_prepare`` wrote, or of a folder of raw tables."""
+    return _prepared_or_raw(spark, data_dir, "interactions")
+
+
+def read_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracks, by ``item_id``, of a folder that ``music_prepare`` wrote, or of a folder of raw tables."""
+    return _prepared_or_raw(spark, data_dir, "tracks")
 
 
 def plays_per_period(plays: DataFrame, params: MusicParams) -> DataFrame:
@@ -81,3 +90,9 @@ def returning_listeners(plays: DataFrame, params: MusicParams) -> DataFrame:
 def holdout_listeners(plays: DataFrame, params: MusicParams) -> DataFrame:
     """Listeners with a training play and a holdout play, who can be evaluated."""
     return plays_per_period(plays, params).where("train_plays > 0 AND holdout_plays > 0").select("user_id")
+
+
+def _prepared_or_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    prepared = Location(spark, data_dir) / PREPARED_TABLES[table]
+    rows = read_parquet(spark, prepared.path) if prepared.exists() else read_table(spark, data_dir, table)
+    return with_operator_names(rows)

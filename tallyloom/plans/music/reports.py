@@ -9,7 +9,7 @@ from tallyloom.operators.interactions import interaction_strength, item_audience
 from tallyloom.operators.joins import attach_dimension, catalog_entries, unused_items
 from tallyloom.operators.ordering import global_rank, top_k
 from tallyloom.operators.profiling import activity_counts, histogram
-from tallyloom.plans.music.plays import read_plays
+from tallyloom.plans.music.plays import read_plays, read_tracks
 from tallyloom.sources.tables import read_table
 
 
@@ -23,7 +23,7 @@ def music_top_tracks(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
 
 def music_genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's genres ranked by the plays of their tracks."""
-    tracks = read_table(spark, data_dir, "tracks").withColumnRenamed("track_id", "item_id")
+    tracks = read_tracks(spark, data_dir)
     totals = tag_popularity(tracks, read_plays(spark, data_dir), "genres").toDF("genre_id", "plays", "track_count")
     names = catalog_entries(read_table(spark, data_dir, "catalog_names"), "genre").toDF("genre_id", "genre_name")
     ranked = global_rank(names.join(totals, "genre_id"), [F.desc("plays"), "genre_id"])

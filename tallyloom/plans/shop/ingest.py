@@ -5,14 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructType
 
 from tallyloom.functions.parsing import whole_number
-from tallyloom.operators.cleaning import coerce_numeric
 from tallyloom.operators.joins import latest_property
+from tallyloom.plans.ingest import read_export
 from tallyloom.plans.shop.events import timed
-from tallyloom.sources.files import read_csv, write_parquet
-from tallyloom.sources.tables import SCHEMAS
+from tallyloom.sources.files import write_parquet
 
 
 def item_categories(properties: DataFrame) -> DataFrame:
@@ -22,20 +20,16 @@ def item_categories(properties: DataFrame) -> DataFrame:
 
 
 def ingest_events(spark: SparkSession, files: str | Sequence[str], target: str, multiline: bool = True) -> DataFrame:
-    """Store CSV event exports as a typed table, without the rows that have no plausible time."""
-    events = timed(_read_export(spark, files, "shop_events", multiline))
-    return write_parquet(events.select("ts", "event_date", "visitorid", "event", "itemid", "transactionid"), target)
+    """Store CSV event exports as a typed table, without the rows that have no plausible time.
+
+    The stored table also keeps the raw time, so a ``target`` named ``shop_events.parquet`` feeds all shop jobs.
+    """
+    events = write_parquet(timed(read_export(spark, files, "shop_events", multiline)), target)
+    return events.select("ts", "event_date", "visitorid", "event", "itemid", "transactionid")
 
 
 def ingest_item_categories(
     spark: SparkSession, files: str | Sequence[str], target: str, multiline: bool = True
 ) -> DataFrame:
     """Store each item's latest category from CSV exports of the property log."""
-    return write_parquet(item_categories(_read_export(spark, files, "item_properties", multiline)), target)
-
-
-def _read_export(spark: SparkSession, files: str | Sequence[str], table: str, multiline: bool) -> DataFrame:
-    """A raw table from CSV. Numbers are read as text first, so ``12.0`` counts and nonsense becomes null."""
-    schema = StructType.fromDDL(SCHEMAS[table])
-    text = read_csv(spark, files, ", ".join(f"{name} string" for name in schema.names), multiline=multiline)
-    return coerce_numeric(text, [field.name for field in schema if isinstance(field.dataType, LongType)])
+    return write_parquet(item_categories(read_export(spark, files, "item_properties", multiline)), target)

@@ -9,6 +9,7 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.sources.files import read_parquet
@@ -66,8 +67,17 @@ class KeyedTable:
         return self._latest().version > 0
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that agree with one of its rows of key columns."""
-        return self._reconcile([self._folder(name) for name in self._latest().folders], matching)
+        """The current rows; with ``matching``, only those that agree with one of its rows of key columns.
+
+        The range of its first column reaches the scans, so asking for recent times skips the older files.
+        """
+        parts = [self._folder(name) for name in self._latest().folders]
+        if matching is not None:
+            leading = F.col(matching.columns[0])
+            (bounds,) = matching.agg(F.min(leading), F.max(leading)).toArrow().to_pylist()
+            in_range = leading.between(*map(F.lit, bounds.values()))
+            parts = [part.where(in_range).join(matching, matching.columns, "left_semi") for part in parts]
+        return self._reconcile(parts)
 
     def merge(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Merge ``rows``, already reduced per key, creating the table if it is absent.
@@ -80,7 +90,8 @@ class KeyedTable:
         folded = _due_for_folding(before.folders)
         target = OwnFolder(self._spark, self.path, f"rows-{before.version + 1}")
         parts = [*map(self._folder, folded), rows.select(*self.schema.names).to(self.schema.toNullable())]
-        self._reconcile(parts).write.parquet(target.path)
+        merged = self._reconcile(parts)
+        (merged.sortWithinPartitions(*self.keys) if folded and self.keys else merged).write.parquet(target.path)
 
         kept = {name: size for name, size in before.folders.items() if name not in folded}
         batches = before.batches | ({batch.stream: batch.number} if batch else {})
@@ -100,20 +111,21 @@ class KeyedTable:
         return self._commits / f"{version:012d}.json"
 
     def _latest(self) -> _Commit:
-        if self._known.version == 0 or self._commit_file(self._known.version + 1).exists():
-            names = [name for name in self._commits.names() if name.endswith(".json")]
-            if names:
-                self._known = _Commit(**json.loads((self._commits / names[-1]).read_text()))
+        """Versions have no gaps, so doubling steps find the last one without listing them all."""
+        version, step = self._known.version, 1
+        while step:
+            found = self._commit_file(version + step).exists()
+            version, step = (version + step, 2 * step) if found else (version, step // 2)
+        if version > self._known.version:
+            self._known = _Commit(**json.loads(self._commit_file(version).read_text()))
         return self._known
 
     def _folder(self, name: str) -> DataFrame:
         return read_parquet(self._spark, f"{self.path}/{name}", self.schema)
 
-    def _reconcile(self, parts: list[DataFrame], matching: DataFrame | None = None) -> DataFrame:
+    def _reconcile(self, parts: list[DataFrame]) -> DataFrame:
         if not parts:
             return local_frame(self._spark, [], self.schema)
-        if matching is not None:
-            parts = [part.join(matching, matching.columns, "left_semi") for part in parts]
         if self._combine and len(parts) > 1:
             return self._combine(_union(parts)).select(*self.schema.names)
         current = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few Python rows as a DataFrame whose exact size Spark knows. Reading it starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    records = [dict(zip(struct.names, map(_for_arrow, row), strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
@@ -29,3 +30,8 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     if rows is None:
         raise ValueError(f"more than {max_rows} {what}")
     return rows
+
+
+def _for_arrow(value: object) -> object:
+    """Collected timestamps are in the machine's zone without saying so, and Arrow would take them for UTC."""
+    return value.astimezone(UTC) if isinstance(value, datetime) else value

@@ -28,7 +28,7 @@ def enable_checkpoints(spark: SparkSession) -> str:
     with _lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
             folder = f"file://{_local_folder().name}"
         if not context.getCheckpointDir():
@@ -38,11 +38,7 @@ def enable_checkpoints(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, inside this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    with _lock:
-        if application not in _scratch_by_application:
-            _scratch_by_application[application] = OwnFolder(spark, enable_checkpoints(spark), "tallyloom")
-        return OwnFolder(spark, _scratch_by_application[application].path, label).path
+    return _own_folder(spark, label).path
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -64,6 +60,27 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint()``. Later steps also get column pruning, filter pushdown
     and a true size for choosing joins.
     """
-    path = new_folder(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return RollingResult().replace_with(df)
+
+
+class RollingResult:
+    """A scratch table that an iteration replaces again and again, so that only one copy stays on disk."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def replace_with(self, df: DataFrame) -> DataFrame:
+        """Store ``df``, which may read the previous table. That table stops working afterwards."""
+        previous, self._folder = self._folder, _own_folder(df.sparkSession, "step")
+        df.write.parquet(self._folder.path)
+        if previous:
+            previous.remove()
+        return df.sparkSession.read.schema(df.schema).parquet(self._folder.path)
+
+
+def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _scratch_by_application:
+            _scratch_by_application[application] = OwnFolder(spark, enable_checkpoints(spark), "tallyloom")
+        return OwnFolder(spark, _scratch_by_application[application].path, label)

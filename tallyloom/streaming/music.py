@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.plans.music.plays import as_plays
+from tallyloom.plans.music.plays import with_operator_names
 from tallyloom.plans.music.serving import STORED_LENGTH, blended_lists, recent_plays
 from tallyloom.plans.serving_tables import ServingTables
 from tallyloom.sources.workspace import output_folder
@@ -20,7 +20,7 @@ def music_live_lists(
     """Keep every listener's blended list current, serving from the tables built into ``tables_dir``."""
     stored = ServingTables.load(spark, tables_dir).packed(STORED_LENGTH).frozen()
     return maintain_lists(
-        as_plays(pace.read(spark, data_dir, "interactions")),
+        with_operator_names(pace.read(spark, data_dir, "interactions")),
         lambda plays: plays.select("user_id").distinct(),
         RECENT_PLAYS,
         lambda listeners, recent: blended_lists(listeners, recent, stored),

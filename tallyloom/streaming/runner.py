@@ -68,8 +68,14 @@ class View:
     def refresh(self, state: KeyedTable, rows: DataFrame, batch: BatchId) -> DataFrame:
         """Merge a batch into the state and return the results that it has changed."""
         changes = self.summary.reduce(rows)
-        state.merge(changes, batch)
-        return self.finish(state.read(matching=changes.select(*self.scope).distinct()))
+        return self.finish(merge_and_read(state, changes, changes.select(*self.scope).distinct(), batch))
+
+
+def merge_and_read(state: KeyedTable, changes: DataFrame, touched: DataFrame, batch: BatchId) -> DataFrame:
+    """Merge a batch and return the state of its ``touched`` keys. A first batch has touched all there are."""
+    is_first = not state.exists()
+    state.merge(changes, batch)
+    return state.read(None if is_first else touched)
 
 
 def no_rows(stream: DataFrame) -> DataFrame:

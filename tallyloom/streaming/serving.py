@@ -11,7 +11,7 @@ from tallyloom.operators.monitoring import add_up
 from tallyloom.operators.serving import list_rows
 from tallyloom.session import concurrently
 from tallyloom.sources.keyed_table import BatchId, KeyedTable
-from tallyloom.streaming.runner import CATCH_UP, Pace, Summary, Transform, for_each_batch
+from tallyloom.streaming.runner import CATCH_UP, Pace, Summary, Transform, for_each_batch, merge_and_read
 
 
 def list_counts(spark: SparkSession, folder: str) -> KeyedTable:
@@ -37,9 +37,8 @@ def maintain_lists(
     counts = list_counts(spark, folder)
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
-        histories.merge(history.reduce(rows), batch)
         users = users_of(rows)
-        fresh = recommend(users, histories.read(matching=users))
+        fresh = recommend(users, merge_and_read(histories, history.reduce(rows), users, batch))
         tally = fresh.agg(F.count("*").alias("lists"), F.count_if("is_fallback").alias("fallbacks"))
         concurrently(spark, lambda: lists.merge(fresh, batch), lambda: counts.merge(tally, batch))
 

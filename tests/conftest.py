@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.session import build_session
+from tallyloom.sources.database import Database
 from tallyloom.sources.local import local_frame
 from tests import sample_tables
 from tests.support import sample_data
@@ -38,6 +41,13 @@ def frame(spark: SparkSession) -> Callable[[str, Sequence], DataFrame]:
     return lambda schema, rows: local_frame(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
 
 
+@pytest.fixture
+def database(spark: SparkSession, tmp_path: Path) -> Database:
+    """An empty in-memory database inside the session's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", max_connections=4)
+
+
 @pytest.fixture(scope="session")
 def messy_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return sample_tables.write_all(sample_data("sf0.01"), tmp_path_factory.mktemp("messy"), sample_tables.messed_up)

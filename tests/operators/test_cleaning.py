@@ -42,7 +42,12 @@ def test_a_filled_constant_column_has_no_outliers(frame):
 
 @pytest.mark.parametrize(
     ("values", "kept"),
-    [([1, 2, 3, 4, 100], [1, 2, 3, 4]), ([-1, 2, 3, 4, 7, None], [-1, 2, 3, 4, 7]), ([0, 0, 0, 0, 1], [0] * 4), ([None], [])],
+    [
+        ([1, 2, 3, 4, 100], [1, 2, 3, 4]),
+        ([-1, 2, 3, 4, 7, None], [-1, 2, 3, 4, 7]),
+        ([0, 0, 0, 0, 1], [0, 0, 0, 0]),
+        ([None], []),
+    ],
 )
 def test_fences_are_inclusive_and_exclude_nulls(frame, values, kept):
     assert [x for (x,) in rows(cleaning.filter_iqr_outliers(frame("x int", values), ["x"]))] == kept

@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tallyloom.operators import model_search
 from tallyloom.operators.preprocessing import OneHot, Scaler
@@ -13,7 +12,8 @@ from tallyloom.operators.uplift_models import TLearner, score_uplift_batches
 from tests.support import rows
 
 SHORT = Boosting(trees=2, depth=3)
-ROLES = FeatureRoles(inputs=["a", "code"], scaled=["a"], categorical=["code"], raw=["twice"], derived={"twice": "2 * a"})
+SAMPLED = Boosting(trees=3, depth=4, subsample=0.8)
+ROLES = FeatureRoles(["a", "code"], scaled=["a"], categorical=["code"], raw=["twice"], derived={"twice": "2 * a"})
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,7 @@ def train(frame):
 
 @pytest.fixture(scope="module")
 def model(train):
-    return Regressor.fit(train, ["key"], ROLES, "y", Boosting(trees=3, depth=4, subsample=0.8))
+    return Regressor.fit(train, ["key"], ROLES, "y", SAMPLED)
 
 
 def test_scaling_uses_the_exact_median_and_the_population_deviation(frame):
@@ -42,7 +42,8 @@ def test_scaling_uses_the_exact_median_and_the_population_deviation(frame):
 
 def test_encoding_fills_with_the_smallest_mode_and_zeroes_unseen_values(frame):
     encoder = OneHot.fit(frame("x int", [10, 10, 2, 2, 1, None]), ["x"])
-    assert rows(encoder.transform(frame("x int", [None, 7, 10]))) == [(None, [0, 1, 0]), (7, [0, 0, 0]), (10, [0, 0, 1])]
+    encoded = encoder.transform(frame("x int", [None, 7, 10]))
+    assert rows(encoded) == [(None, [0, 1, 0]), (7, [0, 0, 0]), (10, [0, 0, 1])]
 
 
 def test_regression_metrics(frame):
@@ -52,7 +53,7 @@ def test_regression_metrics(frame):
 
 def test_a_fit_learns_and_depends_on_the_rows_alone(train, model):
     assert regression_metrics(model.predict(train), "y").first().r2 > 0.95
-    again = Regressor.fit(train.orderBy("noise").coalesce(1), ["key"], ROLES, "y", Boosting(trees=3, depth=4, subsample=0.8))
+    again = Regressor.fit(train.orderBy("noise").coalesce(1), ["key"], ROLES, "y", SAMPLED)
     assert rows(again.predict(train)) == rows(model.predict(train))
 
 
@@ -93,13 +94,13 @@ def test_searches_repeat_with_their_seed():
 def test_balanced_classes_weigh_the_same(frame):
     table = frame("key int, x int, y int", [(n, n % 2, int(n < 100)) for n in range(1000)])
     prepared = TrainingSet.prepare(table, ["key"], ["x"], "y", Forest())
-    chances = [prepared.fit_classifier(Forest(20, 1, balanced=flag)).predict(table).first()[-1] for flag in (False, True)]
-    assert chances == pytest.approx([0.1, 0.5], abs=0.04)
+    forests = [prepared.fit_classifier(Forest(trees=20, depth=1, balanced=flag)) for flag in (False, True)]
+    assert [forest.predict(table).first().prediction for forest in forests] == pytest.approx([0.1, 0.5], abs=0.04)
 
 
 def test_guarded_scores_with_gaps_absent_columns_and_degenerate_arms(spark, frame, tmp_path):
-    only_treated_abstainers = frame("user_id int, x double, treatment int, target int", [(1, 1.0, 1, 0), (2, 2.0, 1, 0)])
-    TLearner.fit(only_treated_abstainers, ["x"], Forest(trees=2)).save(spark, str(tmp_path))
+    treated_abstainers = frame("user_id int, x double, treatment int, target int", [(1, 1.0, 1, 0), (2, 2.0, 1, 0)])
+    TLearner.fit(treated_abstainers, ["x"], Forest(trees=2)).save(spark, str(tmp_path))
     learner = TLearner.load(spark, str(tmp_path))
 
     def scores(schema, records, by=()):
@@ -112,31 +113,32 @@ def test_guarded_scores_with_gaps_absent_columns_and_degenerate_arms(spark, fram
     assert scores("x double", []) == []
 
 
-# The request bodies below, broken ones included, are made up for the test.
-@pytest.mark.parametrize(
-    "cases",
-    [
-        {
-            '{"user_id": "u-1", "model_params": {"b": null, "a": "x"}, "more": 1}': ("u-1", True, [], []),
-            '{"user_id": 123456789012345678901234, "model_params": {"\\u0061": 1, "b": 2}}': (
-                "123456789012345678901234", True, [], []
-            ),
-            '{"user_id": 1, "user_id": "", "model_params": 5, "model_params": {"a": 1, "a": 1, "b": 1}}': ("", True, [], []),
-            '{"user_id": 1, "model_params": {"a ": 1, "B": 2, "é": 3, "\\ud800": 4}}': (
-                "1", False, ["a", "b"], ["B", "a ", "é", "�"]
-            ),
-        },
-        {f'{{"user_id": {user}, "model_params": {{"a": 1, "b": 2}}}}': (None, False, [], []) for user in ("1.0", "1e2", "true", "[1]")},
-        dict.fromkeys(
-            [None, "", "null", "[]", '{"user_id": 1} x', "{'user_id': 1}", '{"user_id": 1, "x": NaN}', "[" * 100_000],
-            (None, False, ["a", "b"], []),
-        ),
-    ],
-    ids=["objects", "bad users", "not strict objects"],
-)
-def test_request_validation(frame, cases):
-    checked = validate_requests(frame("n int, body string", list(enumerate(cases))), ["b", "a"])
-    assert [row[1:] for row in rows(checked)] == list(cases.values())
+@pytest.fixture
+def validate(frame):
+    """Gives ``(user_id, is_valid, missing, extra)`` per body. All bodies, broken or not, are made up for the tests."""
+
+    def run(*bodies):
+        checked = validate_requests(frame("n int, body string", list(enumerate(bodies))), ["b", "a"])
+        return [row[1:] for row in rows(checked)]
+
+    return run
+
+
+def test_a_user_is_a_string_or_an_integer_of_any_size(validate):
+    users = {'"u-1"': "u-1", '""': "", "9" * 30: "9" * 30, "1.0": None, "1e2": None, "true": None, "[1]": None}
+    bodies = [f'{{"user_id": {user}, "model_params": {{"b": null, "a": "x"}}, "more": 1}}' for user in users]
+    assert validate(*bodies) == [(user, user is not None, [], []) for user in users.values()]
+
+
+def test_keys_compare_exactly_after_unescaping_and_the_last_repeat_wins(validate):
+    repeated = '{"user_id": 1, "user_id": 2, "model_params": 5, "model_params": {"\\u0061": 1, "a": 1, "b": 1}}'
+    misspelt = '{"user_id": 1, "model_params": {"a ": 1, "B": 2, "é": 3, "\\ud800": 4}}'
+    assert validate(repeated, misspelt) == [("2", True, [], []), ("1", False, ["a", "b"], ["B", "a ", "é", "\ufffd"])]
+
+
+def test_anything_but_a_strict_object_counts_as_an_empty_one(validate):
+    bodies = [None, "", "null", "[]", '{"user_id": 1} x', "{'user_id': 1}", '{"user_id": 1, "x": NaN}', "[" * 100_000]
+    assert validate(*bodies) == [(None, False, ["a", "b"], [])] * len(bodies)
 
 
 def test_requests_are_answered_with_and_without_a_model(frame, model):
@@ -145,7 +147,8 @@ def test_requests_are_answered_with_and_without_a_model(frame, model):
     requests = frame("n int, body string", list(enumerate(bodies)))
     inputs = frame("n int, a double, code int", [(n, a, 1) for n, a in enumerate([0.5, 1.0, None, 1e308, 0.5])])
     expected = [(n, "ok", None, prediction) for n, prediction in rows(model.predict(inputs), "n", "prediction")]
-    expected += [(n, "error", "request_failed", None) for n in range(5, 10)] + [(10, "error", "invalid_parameters", None)]
+    expected += [(n, "error", "request_failed", None) for n in range(5, 10)]
+    expected += [(10, "error", "invalid_parameters", None)]
     assert rows(score_requests(requests, model), "n", "status", "error", "prediction") == expected
     errors = [error for _, error in rows(score_requests(requests, None, ["a", "code"]), "n", "error")]
     assert errors == ["request_failed"] * 10 + ["invalid_parameters"]

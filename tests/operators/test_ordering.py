@@ -26,10 +26,17 @@ def table(frame, records):
     return frame("grp string, value int, key long", records).repartition(5)
 
 
+@pytest.fixture(params=["few groups", "too many groups to broadcast"])
+def any_number_of_groups(request, monkeypatch):
+    if request.param != "few groups":
+        monkeypatch.setattr("tallyloom.operators.ordering.MAX_BROADCAST_ROWS", 2)
+
+
 def in_order(records, group):
     return sorted((record for record in records if record[0] == group), key=lambda record: (-record[1], record[2]))
 
 
+@pytest.mark.usefixtures("any_number_of_groups")
 def test_ranks_run_across_slices_and_restart_in_each_group(table, records):
     ranked = global_rank(table, [F.desc("value"), "key"], ["grp"], total="size")
     assert len(ranked.inputFiles()) > 1
@@ -38,6 +45,7 @@ def test_ranks_run_across_slices_and_restart_in_each_group(table, records):
     assert rows(ranked, "key", "rank", "size") == sorted(expected)
 
 
+@pytest.mark.usefixtures("any_number_of_groups")
 def test_running_totals_run_across_slices(table, records):
     summed = running_totals(table, [F.desc("value"), "key"], ["value"], ["grp"])
     expected = []
@@ -115,7 +123,8 @@ def day_numbers(periods):
 
 
 def test_an_event_on_a_cut_belongs_to_the_later_period(days):
-    assert day_numbers(splits.time_split(days, [datetime(2020, 1, 2), datetime(2020, 1, 5)])) == [[0], [1, 2, 3], [4, 5]]
+    periods = splits.time_split(days, [datetime(2020, 1, 2), datetime(2020, 1, 5)])
+    assert day_numbers(periods) == [[0], [1, 2, 3], [4, 5]]
 
 
 def test_the_quantile_cut_falls_back_when_nothing_required_is_late(days):

@@ -51,7 +51,9 @@ def test_significance_is_null_without_an_arm_or_without_variance(frame, counts):
 def test_perfect_rankings_have_area_one_and_a_constant_one_zero(frame, cell_sizes):
     cells = [cell for cell, size in zip([(1, 1), (1, 0), (0, 1), (0, 0)], cell_sizes, strict=True) for _ in range(size)]
     by_target = cell_sizes[2] > cell_sizes[1]
-    customers = [(n, t, y, y * (2 * t - 1), 2 * (y == t) + (y if by_target else t), 0) for n, (t, y) in enumerate(cells)]
+    customers = [
+        (n, t, y, y * (2 * t - 1), 2 * (y == t) + (y if by_target else t), 0) for n, (t, y) in enumerate(cells)
+    ]
     table = frame("user_id int, treatment int, target int, qini int, lift int, flat int", customers)
     report = {row.model: row for row in uplift_metrics.compare_uplift_models(table, ["qini", "lift", "flat"]).collect()}
     assert (report["qini"].qini_auc, report["lift"].uplift_auc) == pytest.approx((1, 1))

@@ -42,7 +42,9 @@ def test_one_support_pass_leaves_a_chain_that_the_core_unravels(frame):
 
 
 @pytest.mark.parametrize(
-    ("piece_size", "giant_size"), [(256, 1024), (7, 1024), (7, 40), (256, 1)], ids=["whole", "pieces", "giants", "crowd"]
+    ("piece_size", "giant_size"),
+    [(256, 1024), (7, 1024), (7, 40), (256, 1)],
+    ids=["whole baskets", "pieces", "three giants", "more giants than bits"],
 )
 def test_covisitation_is_exact_however_the_work_is_divided(frame, piece_size, giant_size):
     rng = np.random.default_rng(2)
@@ -54,7 +56,8 @@ def test_covisitation_is_exact_however_the_work_is_divided(frame, piece_size, gi
 def test_a_crawler_of_the_whole_catalogue_is_never_expanded(spark, frame):
     crawler = spark.range(200_000).select(F.lit(0).cast("long").alias("user_id"), F.col("id").alias("item_id"))
     partners = covisitation(crawler.unionByName(frame(PAIRS, [(1, 1), (1, 150_000)])), k=2)
-    assert rows(partners.where("item_id_1 IN (1, 77)")) == [(1, 1, 150_000, 2), (1, 2, 0, 1), (77, 1, 0, 1), (77, 2, 1, 1)]
+    found = rows(partners.where("item_id_1 IN (1, 77)"))
+    assert found == [(1, 1, 150_000, 2), (1, 2, 0, 1), (77, 1, 0, 1), (77, 2, 1, 1)]
 
 
 def test_neighbour_scores_add_up_and_seen_items_are_left_out(frame):
@@ -79,7 +82,8 @@ def test_candidates_are_merged_labelled_and_thinned(frame):
     personal = frame(f"{PAIRS}, score double", [(1, 0, -0.5), (1, 99, 0.25)])
     popular = reranking.popular_candidates(frame("user_id long", [1, 2]), list(range(12)))
     merged = reranking.merge_candidates({"own": personal, "pop": popular})
-    assert rows(merged.where("user_id = 1 AND item_id IN (0, 11, 99)")) == [(1, 0, -0.5, 12), (1, 11, 0, 1), (1, 99, 0.25, 0)]
+    some = merged.where("user_id = 1 AND item_id IN (0, 11, 99)")
+    assert rows(some) == [(1, 0, -0.5, 12), (1, 11, 0, 1), (1, 99, 0.25, 0)]
 
     labelled = reranking.label_candidates(merged, frame(PAIRS, [(1, 0), (1, 0), (1, 5), (1, 99), (2, 500)]))
     assert Counter(rows(labelled, "user_id", "target")) == {(1, 1): 3, (1, 0): 10}

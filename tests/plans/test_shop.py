@@ -32,7 +32,8 @@ def items_by_visitor(statement, data):
 
 def test_ingesting_keeps_what_is_readable(spark, tmp_path):
     # The damaged lines are made up for the test.
-    lines = ["timestamp,visitorid,event,itemid,transactionid", "0,7.0,view ,n/a,", "0,,,1,2", "soon,1,view,1,", "1e18,1,view,1,"]
+    header = "timestamp,visitorid,event,itemid,transactionid"
+    lines = [header, "0,7.0,view ,n/a,", "0,,,1,2", "soon,1,view,1,", "1e18,1,view,1,"]
     (tmp_path / "events.csv").write_text("\n".join(lines))
     events = ingest.ingest_events(spark, str(tmp_path / "events.csv"), str(tmp_path / "events"))
     assert rows(events.drop("ts")) == [(date(1970, 1, 1), None, None, 1, 2), (date(1970, 1, 1), 7, "view ", None, None)]
@@ -46,8 +47,10 @@ def test_categories_come_from_all_files_and_survive_line_breaks(spark, tmp_path)
 
 
 def test_estimated_reach_is_within_five_percent(spark, any_data):
-    exact = f"""SELECT coalesce(CAST(ts::DATE AS VARCHAR), 'all'), count(*), count(DISTINCT visitorid), count(DISTINCT itemid)
-    FROM ({sql.TIMED_EVENTS}) GROUP BY ROLLUP (ts::DATE) ORDER BY 1"""
+    exact = f"""
+    SELECT coalesce(CAST(ts::DATE AS VARCHAR), 'all'), count(*), count(DISTINCT visitorid), count(DISTINCT itemid)
+    FROM ({sql.TIMED_EVENTS}) GROUP BY ROLLUP (ts::DATE) ORDER BY 1
+    """
     assert rows(reports.shop_daily_reach_approx(spark, any_data)) == [
         (period, size, pytest.approx(visitors, rel=0.05), pytest.approx(items, rel=0.05))
         for period, size, visitors, items in run_sql(exact, any_data).to_pandas().itertuples(index=False)
@@ -72,7 +75,11 @@ def test_factors_score_a_visitors_own_items_above_the_rest(spark, data):
 
 
 def test_retraining_stores_the_exact_stages(spark, data, retrained):
-    stored = {"test_events": sql.TEST_EVENTS, "covisitation_candidates": sql.COVISITATION_LISTS, "popular": sql.POPULAR_ITEMS}
+    stored = {
+        "test_events": sql.TEST_EVENTS,
+        "covisitation_candidates": sql.COVISITATION_LISTS,
+        "popular": sql.POPULAR_ITEMS,
+    }
     for name, statement in stored.items():
         assert_matches_sql(spark.read.parquet(f"{retrained}/{name}"), statement, data)
     assert Predictor.load(spark, f"{retrained}/ranker").features == tuple(ranking.RANKER_FEATURES)
@@ -104,7 +111,7 @@ def test_late_visitors_get_their_most_probable_candidates_and_are_served_them(sp
 
 
 @pytest.mark.slow
-def test_the_comparison_judges_the_ranker_on_late_adds_only(spark, data, tmp_path):
+def test_the_comparison_measures_the_ranker_on_late_adds_only(spark, data, tmp_path):
     report = evaluation.shop_recommender_comparison(spark, data, str(tmp_path), SMALL)
     assert_matches_sql(report.where("model IN ('covisitation', 'popular')"), sql.RANKING_METRICS, data)
     test = run_sql(sql.TEST_EVENTS, data).to_pandas()

@@ -1,10 +1,9 @@
 import math
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.sources.database import Database, read_jdbc
+from tallyloom.sources.database import read_jdbc
 from tallyloom.sources.files import export_table, read_csv, read_json, read_parquet, write_json, write_parquet
 from tallyloom.sources.filesystem import Location
 from tallyloom.sources.local import collect_bounded
@@ -12,7 +11,7 @@ from tests.support import rows
 
 
 def test_csv_keeps_awkward_text_long_ids_and_every_digit(spark, frame, tmp_path):
-    texts = ['a "quoted", text', "two\nlines", "carriage\rreturn", "both\r\nends", " padded ", "back\\slash\\", "#1", None]
+    texts = ['a "quoted", text', "two\nlines", "lone\rreturn", "both\r\nends", " padded ", "back\\slash\\", "#1", None]
     table = frame("id long, text string, x double", [(2**62 + n, text, math.pi**n) for n, text in enumerate(texts)])
     export_table(table.repartition(2), str(tmp_path))
     assert rows(read_csv(spark, str(tmp_path), table.schema, multiline=True)) == rows(table)
@@ -56,9 +55,7 @@ def test_a_bounded_collect_refuses_more_rows(spark):
 
 
 @pytest.mark.parametrize("ids", [[-(2**62), *range(20), 7, 7, 2**62, None], [5], [None], []])
-def test_ranges_of_a_database_table_hold_every_row_once(spark, frame, tmp_path, ids):
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database = Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", max_connections=4)
+def test_ranges_of_a_database_table_hold_every_row_once(spark, frame, database, ids):
     table = frame("id long, x double", [(key, 0.1 * n) for n, key in enumerate(ids)])
     table.write.jdbc(database.url, "things")
     read = read_jdbc(spark, database, "things", "id", min_rows_per_range=2)

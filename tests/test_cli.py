@@ -14,10 +14,10 @@ def test_jobs_are_found_and_helpers_are_not():
     assert not {"listings_table", "read_listings", "export_stage", "export_targets"} & names
 
 
-def test_production_switches_to_the_full_settings():
+def test_commands_use_production_settings_unless_asked_for_a_preview():
     command = ["price_model_train", "--data-dir", "raw"]
-    assert cli.parse(command).arguments == {"data_dir": "raw", "out_dir": None, "params": PREVIEW}
-    assert cli.parse([*command, "--production"]).arguments["params"] == PriceParams()
+    assert cli.parse(command).arguments == {"data_dir": "raw", "out_dir": None, "params": PriceParams()}
+    assert cli.parse([*command, "--preview"]).arguments["params"] == PREVIEW
 
 
 def test_nested_settings_are_read_by_their_types():
