@@ -9,6 +9,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.approximate_search import approximate_neighbours
 from tallyloom.operators.interactions import PAIR
 from tallyloom.operators.ordering import encode_ids
 from tallyloom.operators.partitioning import lookup, task_count
@@ -88,18 +89,20 @@ def als_recommend(factors: Factors, users: DataFrame, seen: DataFrame, n: int =
     return exact_matches(wanted, factors.items, n, excluded=history).withColumnRenamed("query_id", "user_id")
 
 
-def similar_items(vectors: DataFrame, k: int = 50, seeds: DataFrame | None = None) -> DataFrame:
-    """The ``k`` other items of highest cosine, for every item or for the ids in ``seeds`` only.
+def similar_items(
+    vectors: DataFrame, k: int = 50, wanted: DataFrame | None = None, recall: float = 1.0, seed: int = 0
+) -> DataFrame:
+    """``(item_id_1, rank, item_id_2, score)``: the ``k`` others of highest cosine, for all items or ``wanted`` ids.
 
-    Cosines are compared at nine decimals, so that items with equal vectors tie and go by id.
+    A ``recall`` below 1 allows an approximate search, which a very large catalogue needs. Cosines are compared at
+    nine decimals, so that items with equal vectors tie and go by id.
     """
     items = vectors.withColumn("tag", F.col("id"))
-    queries = items if seeds is None else items.join(seeds.toDF("id"), "id", "left_semi")
-    return as_neighbours(exact_matches(queries, items, k, cosine=True, decimals=COSINE_DECIMALS))
-
-
-def as_neighbours(matches: DataFrame) -> DataFrame:
-    """Search results as an ``(item_id_1, rank, item_id_2, score)`` similar-items table."""
+    queries = items if wanted is None else items.join(wanted.toDF("id"), "id", "left_semi")
+    if recall < 1:
+        matches = approximate_neighbours(queries, items, k, recall, seed, COSINE_DECIMALS)
+    else:
+        matches = exact_matches(queries, items, k, cosine=True, decimals=COSINE_DECIMALS)
     return matches.withColumnsRenamed({"query_id": "item_id_1", "item_id": "item_id_2"})
 
 

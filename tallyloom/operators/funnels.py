@@ -51,7 +51,7 @@ def busiest_categories(counts: DataFrame, category: str, k: int = 10) -> DataFra
 def category_funnel(
     counts: DataFrame, category: str, min_views: int = 5000, min_adds: int = 500, k: int = 10
 ) -> DataFrame:
-    """Both rates per row of :func:`category_counts`, ranking the ``k`` best with enough traffic by each."""
+    """Both rates per row of stored :func:`category_counts`, ranking the ``k`` best with enough traffic by each."""
     rates = counts.select(category, *STEPS, add_rate(), purchase_rate())
 
     def leaders(rate: str, supported: Column, rank: str) -> DataFrame:

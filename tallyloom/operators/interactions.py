@@ -71,11 +71,15 @@ def popularity_by_strength(pairs: DataFrame, k: int = 100) -> DataFrame:
     return local_frame(pairs.sparkSession, rows, best.schema).withColumn("pop_score", len(rows) + 1 - F.col("rank"))
 
 
-def item_features(events: DataFrame, as_of: datetime) -> DataFrame:
-    """Per item: ``pop_users``, ``pop_events``, its ``last_ts``, and whole days from then to ``as_of``."""
-    pairs = events.groupBy(*PAIR).agg(F.count("*").alias("events"), F.max("ts").alias("ts"))
+def pair_activity(events: DataFrame) -> DataFrame:
+    """Unweighted :func:`interaction_strength` with each pair's ``last_ts``."""
+    return events.groupBy(*PAIR).agg(F.count("*").alias("strength"), F.max("ts").alias("last_ts"))
+
+
+def item_features(pairs: DataFrame, as_of: datetime) -> DataFrame:
+    """Per item of :func:`pair_activity`: ``pop_users``, ``pop_events``, ``last_ts`` and its days to ``as_of``."""
     items = pairs.groupBy("item_id").agg(
-        F.count("*").alias("pop_users"), F.sum("events").alias("pop_events"), F.max("ts").alias("last_ts")
+        F.count("*").alias("pop_users"), F.sum("strength").alias("pop_events"), F.max("last_ts").alias("last_ts")
     )
     idle = F.unix_micros(instant(as_of)) - F.unix_micros("last_ts")
     return items.withColumn("recency_days", F.floor(idle.cast("decimal(20, 0)") / MICROS_PER_DAY).cast("int"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.arrays import after, or_empty
 from tallyloom.functions.numeric import is_finite, number, ratio, varies
 from tallyloom.functions.statistics import pearson, tukey_fences
-from tallyloom.operators.ordering import top_k
+from tallyloom.operators.ordering import running_totals, top_k
 from tallyloom.operators.partitioning import attach_summary, union_all
 from tallyloom.operators.quantiles import (
     QUARTILES,
@@ -28,56 +28,52 @@ ACTIVITY_QUANTILES = {"median": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99}
 
 def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column of any sortable type: rows, nulls, exact distinct values, and the extremes as text."""
-    rows = F.count("*")
-    profiles = [
-        F.struct(
+    rows = F.zeroifnull(F.sum("count"))
+    nulls = F.zeroifnull(F.sum(F.when(F.col("value").isNull(), F.col("count"))))
+
+    def profile(name: str) -> DataFrame:
+        return value_counts(df.select(F.col(name).alias("value")), "value").agg(
             F.lit(name).alias("attribute"),
             rows.alias("row_count"),
-            (rows - F.count(name)).alias("null_count"),
-            ratio(rows - F.count(name), rows).alias("null_share"),
-            F.count_distinct(name).alias("distinct_count"),
-            F.min(name).cast("string").alias("min_value"),
-            F.max(name).cast("string").alias("max_value"),
+            nulls.alias("null_count"),
+            ratio(nulls, rows).alias("null_share"),
+            F.count("value").alias("distinct_count"),
+            F.min("value").cast("string").alias("min_value"),
+            F.max("value").cast("string").alias("max_value"),
         )
-        for name in columns
-    ]
-    return df.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+    return union_all(map(profile, columns))
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per numeric column: gaps, distinct values, mean, sample deviation, extremes and exact quartiles."""
-    deviation = F.when(varies("value"), F.stddev_samp("value")).when(F.count("value") > 1, 0.0)
-    moments = (
-        numbered_values(df, columns)
-        .groupBy("position")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("value").isNull()).alias("null_count"),
-            F.avg("value").alias("mean"),
-            deviation.alias("stddev"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-        .withColumn("attribute", column_name(columns))
-    )
-    spread = (
-        distribution(value_frequencies(df, columns), ["attribute"])
-        .groupBy("attribute")
-        .agg(F.count("*").alias("distinct_count"), *quantile_columns(QUARTILES))
-    )
-    described = _row_per_column(moments.join(spread, "attribute", "left"), columns)
-    return described.fillna(0, ["row_count", "null_count", "distinct_count"]).select(
+    """Per numeric column: gaps, distinct values, mean, sample deviation, extremes and exact quartiles.
+
+    The table is scanned once; everything follows from the counts of its values.
+    """
+    value, count = F.col("value"), F.col("count")
+    frequencies = value_frequencies(df, columns).select(
         "attribute",
-        "row_count",
-        "null_count",
-        ratio("null_count", "row_count").alias("null_share"),
-        "distinct_count",
-        "mean",
-        "stddev",
-        "min_value",
-        *QUARTILES,
-        "max_value",
+        "value",
+        count.alias("rows"),
+        F.when(value.isNotNull(), count).otherwise(0).alias("count"),
+        (value * count).alias("mass"),
+    )
+    values = running_totals(frequencies, ["value"], ["count", "mass"], ["attribute"])
+    mean = ratio("total_mass", "total_count")
+    squares = F.when(varies(value), F.sum(count * F.pow(value - mean, 2))).otherwise(0.0)
+    nulls = F.sum("rows") - F.sum(count)
+    described = values.groupBy("attribute").agg(
+        F.sum("rows").alias("row_count"),
+        nulls.alias("null_count"),
+        ratio(nulls, F.sum("rows")).alias("null_share"),
+        F.count(value).alias("distinct_count"),
+        F.first(mean).alias("mean"),
+        F.when(F.sum(count) > 1, F.sqrt(ratio(squares, F.sum(count) - 1))).alias("stddev"),
+        F.min(value).alias("min_value"),
+        *quantile_columns(QUARTILES),
+        F.max(value).alias("max_value"),
     )
+    return _row_per_column(described, columns).fillna(0, ["row_count", "null_count", "distinct_count"])
 
 
 def approximate_fences(

@@ -1,4 +1,7 @@
-"""The second stage of a recommender: merge candidates, label them, learn a ranker and reorder them."""
+"""The second stage of a recommender: merge candidates, label them, learn a ranker and reorder them.
+
+Candidates come from top-k lists, so even the busiest user has only a few hundred, and windows by user are safe.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import literal_array
+from tallyloom.functions.numeric import random_order
 from tallyloom.operators.interactions import PAIR
 from tallyloom.operators.ordering import top_k_per_group
 from tallyloom.operators.partitioning import spread, union_all
-from tallyloom.operators.splits import sample_n
 from tallyloom.operators.trees import Boosting, Predictor, TrainingSet
 
 
@@ -38,7 +41,7 @@ def popular_candidates(users: DataFrame, popular: Sequence[int]) -> DataFrame:
 def merge_candidates(sources: Mapping[str, DataFrame]) -> DataFrame:
     """One row per pair in any top-k list, with each list's ``score`` under its name, or 0 where absent.
 
-    A user has only a few short lists, so one shuffle by user serves this and the steps that follow.
+    One shuffle by user serves this and the steps that follow.
     """
 
     def widened(name: str, lists: DataFrame) -> DataFrame:
@@ -59,8 +62,9 @@ def label_candidates(candidates: DataFrame, positives: DataFrame) -> DataFrame:
 
 def sample_negatives(labelled: DataFrame, n: int = 4, seed: int = 0) -> DataFrame:
     """All positive candidates and, per user, ``n`` random negative ones, or all if fewer."""
-    negatives = sample_n(labelled.where(F.col("target") == 0), n, ["item_id"], seed, ["user_id"], "_draw")
-    return labelled.where(F.col("target") == 1).unionByName(negatives.drop("_draw"))
+    shuffled = Window.partitionBy("user_id", "target").orderBy(random_order(seed, *PAIR), "item_id")
+    drawn = labelled.withColumn("_draw", F.row_number().over(shuffled))
+    return drawn.where((F.col("target") == 1) | (F.col("_draw") <= n)).drop("_draw")
 
 
 def fit_ranker(train: DataFrame, features: Sequence[str], boosting: Boosting) -> Predictor:

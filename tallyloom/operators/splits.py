@@ -43,22 +43,28 @@ def random_split(df: DataFrame, keys: Sequence[str], test_size: float = 0.2, see
 
 
 def stratified_split(
-    df: DataFrame, keys: Sequence[str], strata: Sequence[str], test_size: float = 0.2, seed: int = 42
+    df: DataFrame, keys: Sequence[str], strata: Sequence[str], test_size: float = 0.2, seed: int = 42, folds: int = 0
 ) -> DataFrame:
     """A :func:`random_split` whose test places are shared among the strata in proportion to their size.
 
-    Spare places go to the largest remainders, then to the smaller stratum values.
+    Spare places go to the largest remainders, then to the smaller stratum values. With ``folds``, training rows
+    also get the ``fold`` that :func:`assign_folds` would give them, from the same sort.
     """
     sizes = df.groupBy(*strata).agg(F.count("*").alias("_places")).orderBy(*strata)
     rows, ranked = concurrently(
         df.sparkSession,
         lambda: collect_bounded(sizes, MAX_STRATA, "strata"),
-        lambda: global_rank(df, _shuffled(keys, seed), strata, rank="_rank"),
+        lambda: global_rank(df, _shuffled(keys, seed), strata, rank="_rank", total="_size"),
     )
     places = _apportion([row[-1] for row in rows], Fraction(str(test_size)))
     quotas = [(*row[:-1], quota) for row, quota in zip(rows, places, strict=True)]
     placed = attach_summary(ranked, local_frame(df.sparkSession, quotas, sizes.schema), strata)
-    return placed.select(*df.columns, _split_name(F.col("_rank") <= F.col("_places")))
+    training_rank = F.col("_rank") - F.col("_places")
+    columns = [*df.columns, _split_name(training_rank <= 0)]
+    if folds:
+        fold = tile(training_rank, F.col("_size") - F.col("_places"), folds)
+        columns.append(F.when(training_rank > 0, fold).alias("fold"))
+    return placed.select(*columns)
 
 
 def assign_folds(

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import literal_array
-from tallyloom.functions.numeric import is_finite, random_order
+from tallyloom.functions.numeric import as_column, is_finite, random_order
 from tallyloom.operators.ordering import global_rank, require_count, top_k_per_group
-from tallyloom.operators.partitioning import task_count
+from tallyloom.operators.partitioning import lookup, task_count
 from tallyloom.session import concurrently, ship_with_tasks
 from tallyloom.sources.workspace import materialize
 
@@ -45,7 +45,7 @@ def norm(vector: str = "vector") -> Column:
 
 def rounded(score: Column | str, decimals: int | None) -> Column:
     """The score as the search compares it."""
-    value = F.col(score) if isinstance(score, str) else score
+    value = as_column(score)
     return value if decimals is None else F.rint(value * 10.0**decimals) / 10.0**decimals
 
 
@@ -69,7 +69,7 @@ def exact_matches(
     """
     require_count(k)
     queries, items = _tagged(queries), _tagged(items)
-    search = partial(search_blocks, k=k, cosine=cosine, excluded=excluded, decimals=decimals, tile_size=block_size)
+    search = partial(search_blocks, k=k, cosine=cosine, excluded=excluded, decimals=decimals, block_size=block_size)
     query_count, item_count = concurrently(queries.sparkSession, queries.count, items.count)
     in_first_block = queries.withColumn("block", F.lit(0))
     if item_count <= block_size:
@@ -105,7 +105,7 @@ def search_blocks(
     cosine: bool,
     excluded: DataFrame | None = None,
     decimals: int | None = None,
-    tile_size: int = BLOCK_SIZE,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Each query row's ``k`` best items within its ``block``, no worse than its optional ``floor``.
 
@@ -114,13 +114,13 @@ def search_blocks(
     """
     spark = queries.sparkSession
     total = sum(load.values())
-    tasks = task_count(spark, total, min(_MIN_QUERIES_PER_TILE, tile_size), tile_size)
+    tasks = task_count(spark, total, min(_MIN_QUERIES_PER_TILE, block_size), block_size)
     tiles = [math.ceil(load.get(block, 0) * tasks / max(total, 1)) for block in range(max(load, default=0) + 1)]
     copies, first_tile = (F.get(literal_array(sizes, "int"), "block") for sizes in (tiles, [0, *accumulate(tiles)]))
 
     extras = ["floor"] if "floor" in queries.columns else []
     if excluded is not None:
-        located = excluded.toDF("id", "item_id").join(items.select(F.col("id").alias("item_id"), "block"), "item_id")
+        located = lookup(excluded.toDF("id", "item_id"), items.selectExpr("id AS item_id", "block"), "item_id")
         lists = located.groupBy("id", "block").agg(F.collect_set("item_id").alias("excluded"))
         queries, extras = queries.join(lists, ["id", "block"], "left"), [*extras, "excluded"]
     one_tile = (first_tile + F.pmod(random_order(0, "id"), copies)).cast("int")

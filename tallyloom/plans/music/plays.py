@@ -29,6 +29,7 @@ class MusicParams:
     seeds_since: datetime = datetime(2022, 11, 1)
     seed_min_plays: int = 50
     similar_tracks: int = 10
+    neighbour_recall: float = 1.0
     candidates: int = 15
     negatives: int = 4
     list_length: int = 100
@@ -82,11 +83,6 @@ def plays_per_period(plays: DataFrame, params: MusicParams) -> DataFrame:
     )
 
 
-def returning_listeners(plays: DataFrame, params: MusicParams) -> DataFrame:
-    """Listeners with a training play and any later play."""
-    return plays_per_period(plays, params).where("is_common").select("user_id")
-
-
 def holdout_listeners(plays: DataFrame, params: MusicParams) -> DataFrame:
     """Listeners with a training play and a holdout play, who can be evaluated."""
     return plays_per_period(plays, params).where("train_plays > 0 AND holdout_plays > 0").select("user_id")

@@ -11,6 +11,7 @@ from tallyloom.operators.ordering import global_rank, top_k
 from tallyloom.operators.profiling import activity_counts, histogram
 from tallyloom.plans.music.plays import read_plays, read_tracks
 from tallyloom.sources.tables import read_table
+from tallyloom.sources.workspace import materialize
 
 
 def music_top_tracks(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -41,6 +42,6 @@ def music_listener_histogram(
     spark: SparkSession, data_dir: str, bins: int = 100, clip_quantile: float = 0.99
 ) -> DataFrame:
     """Listeners by their number of plays, with the heaviest gathered in the last band."""
-    counts = activity_counts(read_plays(spark, data_dir), "user_id")
+    counts = materialize(activity_counts(read_plays(spark, data_dir), "user_id"))
     bands = histogram(counts, "count", bins, clip_quantile=clip_quantile)
     return bands.withColumnRenamed("count", "users").drop("density")

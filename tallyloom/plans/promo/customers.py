@@ -43,9 +43,9 @@ def complete(customers: DataFrame) -> DataFrame:
     return customers.dropna(subset=FEATURES)
 
 
-def with_split(customers: DataFrame, params: PromoParams) -> DataFrame:
+def with_split(customers: DataFrame, params: PromoParams, folds: int = 0) -> DataFrame:
     """The customers of known arm and outcome, with a ``split`` that keeps the proportions of both."""
-    return stratified_split(observed(customers), ["user_id"], STRATA, params.test_size, params.seed)
+    return stratified_split(observed(customers), ["user_id"], STRATA, params.test_size, params.seed, folds)
 
 
 def part(rows: DataFrame, split: str) -> DataFrame:

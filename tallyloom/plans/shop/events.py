@@ -28,6 +28,7 @@ class ShopParams:
     min_items: int = 2
     min_visitors: int = 3
     neighbours: int = 50
+    neighbour_recall: float = 1.0
     list_length: int = 100
     label_quantile: float = 0.8
     fallback_quantile: float = 0.6

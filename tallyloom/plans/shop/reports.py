@@ -13,6 +13,7 @@ from tallyloom.plans.shop.events import read_events, timed
 from tallyloom.plans.shop.ingest import item_categories
 from tallyloom.session import map_concurrently
 from tallyloom.sources.tables import read_table
+from tallyloom.sources.workspace import materialize
 
 # 2^14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -68,7 +69,8 @@ def shop_category_funnel(
     spark: SparkSession, data_dir: str, min_views: int = 5000, min_adds: int = 500, k: int = 10
 ) -> DataFrame:
     """Each category's cart and purchase rates, ranking the best among those with enough traffic."""
-    return funnels.category_funnel(_category_counts(spark, data_dir), "categoryid", min_views, min_adds, k)
+    counts = materialize(_category_counts(spark, data_dir))
+    return funnels.category_funnel(counts, "categoryid", min_views, min_adds, k)
 
 
 def shop_top_viewed(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -83,7 +85,7 @@ def shop_activity_histogram(
     """Visitors and items by their number of events, with the heaviest gathered in the last band."""
 
     def bands(entity: str) -> DataFrame:
-        counts = profiling.activity_counts(read_events(spark, data_dir), _ENTITIES[entity])
+        counts = materialize(profiling.activity_counts(read_events(spark, data_dir), _ENTITIES[entity]))
         table = profiling.histogram(counts, "count", bins, clip_quantile=clip_quantile)
         return table.select(F.lit(entity).alias("entity"), "*").withColumnRenamed("count", "key_count")
 

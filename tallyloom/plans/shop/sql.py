@@ -39,6 +39,12 @@ SELECT CAST(ts AS DATE) AS event_date, count(event) AS events, count(DISTINCT vi
 FROM ({TIMED_EVENTS}) GROUP BY event_date
 """
 
+EXACT_DAILY_REACH = f"""
+SELECT coalesce(day, 'all') AS period, count(*) AS row_count, count(DISTINCT visitorid) AS visitors,
+    count(DISTINCT itemid) AS item_count
+FROM (SELECT *, strftime(ts, '%Y-%m-%d') AS day FROM ({TIMED_EVENTS})) GROUP BY ROLLUP (day) ORDER BY period
+"""
+
 ITEM_CATEGORIES = r"""
 SELECT itemid, try_cast(regexp_extract(value, '^ *([+-]?[0-9]{1,18})(\.0*)? *$', 1) AS BIGINT) AS categoryid
 FROM item_properties WHERE property = 'categoryid' AND itemid IS NOT NULL AND timestamp_ms IS NOT NULL

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.operators.approximate_search import approximate_neighbours
-from tallyloom.operators.factors import COSINE_DECIMALS, as_neighbours, similar_items, with_ranked_precision
+from tallyloom.operators.factors import similar_items, with_ranked_precision
 from tallyloom.operators.vector_search import norm, usable_vectors
 from tallyloom.sources.tables import read_table
 
@@ -18,9 +17,8 @@ def factor_neighbours(spark: SparkSession, data_dir: str, k: int = 50, dimension
 def factor_neighbours_approx(
     spark: SparkSession, data_dir: str, k: int = 10, dimensions: int = 64, recall: float = 0.9, seed: int = 0
 ) -> DataFrame:
-    """About each item's ``k`` nearest other items by cosine, searching only the cells near it."""
-    matches = approximate_neighbours(_directions(spark, data_dir, dimensions), k, recall, seed, COSINE_DECIMALS)
-    return with_ranked_precision(as_neighbours(matches))
+    """About each item's ``k`` nearest other items by cosine, for catalogues too large to compare all pairs."""
+    return with_ranked_precision(similar_items(_directions(spark, data_dir, dimensions), k, recall=recall, seed=seed))
 
 
 def _directions(spark: SparkSession, data_dir: str, dimensions: int) -> DataFrame:

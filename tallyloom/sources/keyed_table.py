@@ -17,6 +17,11 @@ from tallyloom.sources.filesystem import Location, OwnFolder
 from tallyloom.sources.local import local_frame
 
 
+def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``updates``, and those of ``target`` whose keys they do not have."""
+    return updates.unionByName(target.join(updates, list(keys), "left_anti"))
+
+
 class BatchId(NamedTuple):
     """Names one micro-batch of one stream."""
 
@@ -127,12 +132,8 @@ class KeyedTable:
         if not parts:
             return local_frame(self._spark, [], self.schema)
         if self._combine and len(parts) > 1:
-            return self._combine(_union(parts)).select(*self.schema.names)
-        current = [
-            part.join(_union(parts[position:]).select(*self.keys), self.keys, "left_anti")
-            for position, part in enumerate(parts[:-1], start=1)
-        ]
-        return _union([*current, parts[-1]]).select(*self.schema.names)
+            return self._combine(reduce(DataFrame.unionByName, parts)).select(*self.schema.names)
+        return reduce(lambda older, newer: upsert(older, newer, self.keys), parts).select(*self.schema.names)
 
     def _remove_own_folders(self, keep: set[str]) -> None:
         for folder in [folder for folder in self._written if folder.name not in keep]:
@@ -140,10 +141,6 @@ class KeyedTable:
             self._written.remove(folder)
 
 
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
-
-
 def _due_for_folding(folders: dict[str, int]) -> list[str]:
     """The newest folders, from the first one that is under twice the size of all later ones together."""
     names, sizes = list(folders), list(folders.values())

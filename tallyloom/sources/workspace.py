@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import threading
+from collections import defaultdict
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.filesystem import OwnFolder
 
-_scratch_by_application: dict[str, OwnFolder] = {}
+# Per application and shared folder: the folder made there for its intermediate results.
+_scratch: defaultdict[str, dict[str, OwnFolder]] = defaultdict(dict)
 _lock = threading.RLock()
 
 
@@ -49,9 +51,9 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 def discard_scratch(spark: SparkSession) -> None:
     """Remove this application's intermediate results. DataFrames built on them stop working."""
     with _lock:
-        scratch = _scratch_by_application.pop(spark.sparkContext.applicationId, None)
-    if scratch:
-        scratch.remove()
+        made = _scratch.pop(spark.sparkContext.applicationId, {})
+    for folder in made.values():
+        folder.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -79,8 +81,8 @@ class RollingResult:
 
 
 def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
-    application = spark.sparkContext.applicationId
     with _lock:
-        if application not in _scratch_by_application:
-            _scratch_by_application[application] = OwnFolder(spark, enable_checkpoints(spark), "tallyloom")
-        return OwnFolder(spark, _scratch_by_application[application].path, label)
+        shared, made = enable_checkpoints(spark), _scratch[spark.sparkContext.applicationId]
+        if shared not in made:
+            made[shared] = OwnFolder(spark, shared, "tallyloom")
+        return OwnFolder(spark, made[shared].path, label)

@@ -8,7 +8,7 @@ from tallyloom.operators.preprocessing import OneHot, Scaler
 from tallyloom.operators.regression import FeatureRoles, Regressor, batch_score, regression_metrics
 from tallyloom.operators.requests import score_requests, validate_requests
 from tallyloom.operators.trees import Boosting, Forest, TrainingSet
-from tallyloom.operators.uplift_models import TLearner, score_uplift_batches
+from tallyloom.operators.uplift_models import SLearner, TLearner, XLearner, score_uplift_batches
 from tests.support import rows
 
 SHORT = Boosting(trees=2, depth=3)
@@ -98,6 +98,20 @@ def test_balanced_classes_weigh_the_same(frame):
     assert [forest.predict(table).first().prediction for forest in forests] == pytest.approx([0.1, 0.5], abs=0.04)
 
 
+def test_every_learner_recovers_a_planted_effect_from_unequal_arms(frame):
+    rng = np.random.default_rng(1)
+    effects = np.array([-0.2, 0.0, 0.4])
+    segment, treatment = rng.integers(0, 3, 9000), (rng.random(9000) < 0.3).astype(int)
+    target = (rng.random(9000) < 0.3 + effects[segment] * treatment).astype(int)
+    customers = zip(range(9000), segment.tolist(), treatment.tolist(), target.tolist(), strict=True)
+    table = frame("user_id int, segment int, treatment int, target int", list(customers))
+    settings = table, ["segment"], Forest(trees=5, depth=3, feature_subset="all")
+    per_arm = TLearner.fit(*settings)
+    for learner in (per_arm, SLearner.fit(*settings), XLearner.fit(*settings, per_arm)):
+        scores = rows(learner.score(frame("segment int", [0, 1, 2])), "segment", "uplift")
+        assert [uplift for _, uplift in scores] == pytest.approx(effects, abs=0.06)
+
+
 def test_guarded_scores_with_gaps_absent_columns_and_degenerate_arms(spark, frame, tmp_path):
     treated_abstainers = frame("user_id int, x double, treatment int, target int", [(1, 1.0, 1, 0), (2, 2.0, 1, 0)])
     TLearner.fit(treated_abstainers, ["x"], Forest(trees=2)).save(spark, str(tmp_path))

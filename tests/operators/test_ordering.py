@@ -101,6 +101,11 @@ def test_strata_share_test_places_by_largest_remainder(frame):
     assert rows(tied, "stratum", "split") == [(4, "test"), (5, "train")]
 
 
+def test_a_stratified_split_gives_the_same_folds_as_a_second_sort(table):
+    train = splits.stratified_split(table, ["key"], ["grp"], folds=3).where("split = 'train'")
+    assert rows(train) == rows(splits.assign_folds(train.drop("fold"), ["key"], 3, strata=["grp"]))
+
+
 @pytest.mark.parametrize(("size", "folds"), [(8, [0, 0, 0, 1, 1, 1, 2, 2]), (2, [0, 1])])
 def test_the_first_folds_take_the_spare_rows(spark, size, folds):
     assert [fold for _, fold in rows(splits.assign_folds(spark.range(size), ["id"], 3, shuffle=False))] == folds

@@ -71,23 +71,43 @@ def test_blocks_of_short_vectors_are_not_visited(vectors, monkeypatch):
     assert sum(visits) < 2 * len(users)
 
 
-@pytest.mark.parametrize("shape", ["clusters", "noise", "copies", "few"])
-def test_approximate_neighbours_are_full_true_and_mostly_the_nearest(vectors, shape):
+def recall_of(matches, items, k=10):
+    """The share of true neighbours, after checking that every list is full and every score true."""
+    found = np.array(rows(matches), dtype=object)
+    query, item = ((found[:, column] - FIRST_ID).astype(int) for column in (0, 2))
+    cosines = np.where(np.eye(len(items)), -np.inf, unit(items) @ unit(items).T)
+    assert len(set(zip(query, item, strict=True))) == len(found) == k * len(items)
+    assert found[:, 3] == pytest.approx(cosines[query, item])
+    return np.mean(cosines[query, item] >= np.sort(cosines)[query, -k] - 1e-6)
+
+
+@pytest.mark.parametrize("shape", ["clusters", "noise", "copies"])
+def test_approximate_neighbours_are_mostly_the_nearest(vectors, shape):
     rng = np.random.default_rng(6)
-    items = rng.normal(size=(14 if shape == "few" else 900, 16))
+    items = rng.normal(size=(900, 16))
     if shape == "clusters":
         items += 4 * rng.normal(size=(30, 16)).repeat(30, axis=0)
     if shape == "copies":
         items[:300] = items[0]
-    found = np.array(rows(approximate_neighbours(vectors(items), 10, block_size=128)), dtype=object)
-    query, item = ((found[:, column] - FIRST_ID).astype(int) for column in (0, 2))
-    cosines = np.where(np.eye(len(items)), -np.inf, unit(items) @ unit(items).T)
-    assert len(set(zip(query, item, strict=True))) == len(found) == 10 * len(items)
-    assert found[:, 3] == pytest.approx(cosines[query, item])
-    assert np.mean(cosines[query, item] >= np.sort(cosines)[query, -10] - 1e-6) > 0.85
+    table = vectors(items)
+    assert 0.85 < recall_of(approximate_neighbours(table, table, 10, block_size=128, visit_cost=0), items) < 1
+
+
+def test_lists_are_full_even_when_the_cells_searched_are_too_small(vectors):
+    items = np.random.default_rng(8).normal(size=(200, 8))
+    table = vectors(items)
+    assert recall_of(approximate_neighbours(table, table, 10, recall=0.1, block_size=128, visit_cost=0), items) > 0.1
+
+
+@pytest.mark.parametrize("block_size", [1000, 128], ids=["small catalogue", "costly visits"])
+def test_the_search_is_exact_where_that_is_cheaper(vectors, block_size):
+    items = np.random.default_rng(9).normal(size=(200, 8))
+    assert recall_of(approximate_neighbours(vectors(items), vectors(items), 10, block_size=block_size), items) == 1
 
 
 def test_approximate_neighbours_do_not_depend_on_partitioning(vectors):
+    def search(table):
+        return rows(approximate_neighbours(table, table, 5, block_size=128, visit_cost=0).drop("score"))
+
     table = vectors(np.random.default_rng(7).normal(size=(200, 8)))
-    first, second = (approximate_neighbours(source, 5).drop("score") for source in (table, table.repartition(7)))
-    assert rows(first) == rows(second)
+    assert search(table) == search(table.repartition(7))
