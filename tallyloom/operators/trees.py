@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -45,7 +45,8 @@ class Boosting:
         return GBTRegressor(stepSize=self.learning_rate / 2, **self._parameters())
 
     def classifier(self) -> Estimator:
-        return GBTClassifier(stepSize=self.learning_rate, **self._parameters())
+        estimator = GBTClassifier(stepSize=self.learning_rate, **self._parameters())
+        return estimator.setProbabilityCol(_PROBABILITY).setRawPredictionCol("_raw")
 
     def _parameters(self) -> dict:
         return _COLUMNS | {
@@ -75,8 +76,12 @@ class Forest:
         return RandomForestRegressor(**self._parameters())
 
     def classifier(self) -> Estimator:
-        weights = {"weightCol": "_weight"} if self.balanced else {}
-        return RandomForestClassifier(**self._parameters(), **weights)
+        """A regression forest on the 0/1 label, whose variance splits are the Gini splits.
+
+        MLlib's forest classifier merges sibling leaves of the same majority class. Where a class is rare
+        throughout, as conversions are, that would leave one constant probability.
+        """
+        return self.regressor().setWeightCol("_weight") if self.balanced else self.regressor()
 
     def _parameters(self) -> dict:
         return _COLUMNS | {
@@ -100,11 +105,7 @@ class Predictor:
     def predict(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         """Add a regressor's prediction or a classifier's probability of class 1. Works on streams."""
         scored = self.model.transform(_with_vector(df, self.features))
-        if _PROBABILITY in scored.columns:
-            # A forest that saw only class 0 has no entry for class 1.
-            value = F.zeroifnull(F.get(vector_to_array(F.col(_PROBABILITY)), 1))
-        else:
-            value = F.col("_prediction")
+        value = vector_to_array(F.col(_PROBABILITY))[1] if _PROBABILITY in scored.columns else F.col("_prediction")
         return scored.withColumn(output, value).drop("_features", "_prediction", "_raw", _PROBABILITY)
 
     def boosted_rmse(self, held_out: TrainingSet) -> float:
@@ -164,8 +165,7 @@ class TrainingSet:
     def fit_classifier(self, learner: Boosting | Forest, features: Sequence[str] | None = None) -> Predictor:
         """Learn the probability of label 1 from all prepared features, or from some of them."""
         class_share = F.when(F.col("_label") == 1, self.mean_label).otherwise(1 - self.mean_label)
-        estimator = learner.classifier().setProbabilityCol(_PROBABILITY).setRawPredictionCol("_raw")
-        return self._fit(estimator, self.rows.withColumn("_weight", 0.5 / class_share), features)
+        return self._fit(learner.classifier(), self.rows.withColumn("_weight", 0.5 / class_share), features)
 
     def _fit(self, estimator: Estimator, rows: DataFrame, features: Sequence[str] | None) -> Predictor:
         chosen = tuple(features or self.features)

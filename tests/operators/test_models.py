@@ -91,6 +91,13 @@ def test_searches_repeat_with_their_seed():
     assert sorted(tuple(point.values()) for point in points) == [(1, 3), (1, 4), (2, 3), (2, 4)]
 
 
+def test_a_forest_tells_rates_apart_that_all_lie_below_a_half(frame):
+    table = frame("key int, x int, y int", [(n, n % 3, int(n // 3 % 10 <= n % 3)) for n in range(3000)])
+    forest = TrainingSet.prepare(table, ["key"], ["x"], "y", Forest()).fit_classifier(Forest(trees=10, depth=2))
+    rates = [rate for _, rate in rows(forest.predict(frame("x int", [0, 1, 2])))]
+    assert rates == pytest.approx([0.1, 0.2, 0.3], abs=0.02)
+
+
 def test_balanced_classes_weigh_the_same(frame):
     table = frame("key int, x int, y int", [(n, n % 2, int(n < 100)) for n in range(1000)])
     prepared = TrainingSet.prepare(table, ["key"], ["x"], "y", Forest())
