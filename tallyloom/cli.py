@@ -48,7 +48,7 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
-        command.set_defaults(job=job, preview=False, set=[])
+        command.set_defaults(job=job, preview=False, set=[], conf=[])
         _add_options(command, job)
     options = parser.parse_args(argv)
     try:
@@ -71,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyloom").setLevel(logging.INFO)
-    spark = build_session(f"tallyloom {options.job.__name__}")
+    spark = build_session(f"tallyloom {options.job.__name__}", conf=_assignments(options.conf))
     try:
         run(spark, options)
     finally:
@@ -87,7 +87,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     settings = []
     for parameter in _parameters(job):
         if dataclasses.is_dataclass(parameter.annotation):
-            settings += [f"{parameter.name}.{field.name}" for field in dataclasses.fields(parameter.annotation)]
+            settings += _setting_names(parameter.annotation, parameter.name)
             continue
         required = parameter.default is parameter.empty
         command.add_argument(
@@ -98,14 +98,26 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             help=None if required else "default: %(default)s",
         )
     if settings:
-        command.add_argument("--set", action="append", metavar="NAME=VALUE", help="one of " + ", ".join(settings))
+        command.add_argument("--set", action="append", metavar="NAME=VALUE", help=f"one of {', '.join(settings)}")
     if "params" in job.__annotations__:
         command.add_argument("--preview", action="store_true", help="shorten boosted ensembles and searches")
+    command.add_argument("--conf", action="append", metavar="NAME=VALUE", help="override a Spark setting")
     command.add_argument("--result", metavar="PATH", help="write the returned table here instead of showing it")
 
 
+def _setting_names(kind: object, path: str) -> list[str]:
+    if not dataclasses.is_dataclass(kind):
+        return [path]
+    nested = (_setting_names(field.default, f"{path}.{field.name}") for field in dataclasses.fields(kind))
+    return [name for names in nested for name in names]
+
+
+def _assignments(texts: Sequence[str]) -> dict[str, str]:
+    return dict(text.partition("=")[::2] for text in texts)
+
+
 def _arguments(options: argparse.Namespace) -> dict[str, Any]:
-    changes = dict(assignment.partition("=")[::2] for assignment in options.set)
+    changes = _assignments(options.set)
     arguments = {}
     for parameter in _parameters(options.job):
         kind, start = parameter.annotation, parameter.default

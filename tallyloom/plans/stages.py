@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.sources.filesystem import Location
 
@@ -29,8 +30,7 @@ def run_stages(
     """
     if only is not None and only not in stages:
         raise ValueError(f"unknown stage {only!r}; the stages are {', '.join(stages)}")
-    sources = [Location(spark, path) for path in inputs]
-    run = {"params": repr(params), "inputs": {item.path: [item.size(), item.modified_at()] for item in sources}}
+    run = {"params": repr(params), "inputs": _fingerprint(spark, inputs)}
     record = Location(spark, folder) / "_progress.json"
     names = list(stages)
     finished = _finished_stages(record, run)
@@ -48,6 +48,12 @@ def run_stages(
             note(finished)
 
 
+def _fingerprint(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """A hash of the name, size and time of every file. No content is read."""
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def _finished_stages(record: Location, run: dict) -> int:
     if not record.exists():
         return 0

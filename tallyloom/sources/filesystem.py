@@ -35,9 +35,6 @@ class Location:
         """Bytes in the file, or in everything below the folder."""
         return self._system.getContentSummary(self._handle).getLength()
 
-    def modified_at(self) -> int:
-        return self._system.getFileStatus(self._handle).getModificationTime()
-
     def read_text(self) -> str:
         stream = self._system.open(self._handle)
         try:

@@ -77,7 +77,7 @@ class KeyedTable:
         The range of its first column reaches the scans, so asking for recent times skips the older files.
         """
         parts = [self._folder(name) for name in self._latest().folders]
-        if matching is not None:
+        if parts and matching is not None:
             leading = F.col(matching.columns[0])
             (bounds,) = matching.agg(F.min(leading), F.max(leading)).toArrow().to_pylist()
             in_range = leading.between(*map(F.lit, bounds.values()))

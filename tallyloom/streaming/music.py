@@ -23,7 +23,8 @@ def music_live_lists(
         with_operator_names(pace.read(spark, data_dir, "interactions")),
         lambda plays: plays.select("user_id").distinct(),
         RECENT_PLAYS,
-        lambda listeners, recent: blended_lists(listeners, recent, stored),
+        stored,
+        blended_lists,
         output_folder(spark, out_dir),
         pace,
     )

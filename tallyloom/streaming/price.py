@@ -42,7 +42,8 @@ def answer_requests(requests: DataFrame, model: Regressor | None, folder: str, p
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
         label = f"{batch.stream}/{batch.number}"
-        fresh = rows.distinct().join(answers.read().select("request_id"), "request_id", "left_anti")
+        retried = answers.read(matching=rows.select("request_id").distinct())
+        fresh = rows.distinct().join(retried, "request_id", "left_anti")
         answers.merge(answered(fresh, label), batch)
         counts.merge(value_counts(answers.read().where(F.col("batch") == label), "status", "requests"), batch)
 

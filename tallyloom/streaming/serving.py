@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.monitoring import add_up
 from tallyloom.operators.serving import list_rows
+from tallyloom.plans.serving_tables import ServingLists
 from tallyloom.session import concurrently
 from tallyloom.sources.keyed_table import BatchId, KeyedTable
 from tallyloom.streaming.runner import CATCH_UP, Pace, Summary, Transform, for_each_batch, merge_and_read
@@ -23,22 +24,25 @@ def maintain_lists(
     events: DataFrame,
     users_of: Transform,
     history: Summary,
-    recommend: Callable[[DataFrame, DataFrame], DataFrame],
+    stored: ServingLists,
+    recommend: Callable[[DataFrame, DataFrame, ServingLists], DataFrame],
     folder: str,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """For each batch, update its users' bounded ``history`` and store ``recommend(users, history)``.
+    """For each batch, update its users' bounded ``history`` and store ``recommend(users, history, stored)``.
 
     A list is stored as one row, so a new list replaces the whole old one. Returns all lists as ranked rows.
     """
     spark = events.sparkSession
-    histories = history.table(events, folder)
     lists = KeyedTable(spark, f"{folder}/lists", "user_id long, items array<long>, is_fallback boolean", ["user_id"])
+    histories = history.table(events, f"{lists.path}/state")
     counts = list_counts(spark, folder)
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
         users = users_of(rows)
-        fresh = recommend(users, merge_and_read(histories, history.reduce(rows), users, batch))
+        recent = merge_and_read(histories, history.reduce(rows), users, batch)
+        # A small batch's users filter the scan of the personal lists, where an outer join would shuffle them all.
+        fresh = recommend(users, recent, stored._replace(personal=stored.personal.join(users, "user_id", "left_semi")))
         tally = fresh.agg(F.count("*").alias("lists"), F.count_if("is_fallback").alias("fallbacks"))
         concurrently(spark, lambda: lists.merge(fresh, batch), lambda: counts.merge(tally, batch))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.funnels import add_rate, funnel_counts
@@ -98,7 +100,8 @@ def shop_serving_stream(
         pace.read(spark, data_dir, "shop_events"),
         visitors,
         RECENT_ITEMS,
-        lambda users, recent: blended_lists(users, recent, stored, k),
+        stored,
+        partial(blended_lists, k=k),
         output_folder(spark, out_dir),
         pace,
     )
