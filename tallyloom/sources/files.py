@@ -1,4 +1,4 @@
-"""Parquet, CSV and JSON files. Every writer replaces the output of an earlier run."""
+"""Parquet, CSV and JSON files. A table replaces an earlier run's table, but never other files."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import json
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyloom.sources.filesystem import Location
@@ -18,6 +18,7 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_SPARK_FILES = ("part-", ".part-", "_temporary")
 
 
 def read_parquet(
@@ -33,7 +34,7 @@ def read_parquet(
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` and return the stored table. An empty table keeps its columns."""
-    df.write.mode("overwrite").parquet(path)
+    _replacing(df, path).parquet(path)
     return read_parquet(df.sparkSession, path, df.schema)
 
 
@@ -59,7 +60,7 @@ def read_csv(
 
 def export_table(df: DataFrame, path: str, file_format: str = "csv") -> None:
     """Write ``df`` for other tools, as CSV files with headers or as JSON lines."""
-    writer = df.write.mode("overwrite")
+    writer = _replacing(df, path)
     if file_format == "csv":
         writer.options(**_CSV_DIALECT).csv(path)
     elif file_format == "json":
@@ -75,3 +76,11 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(Location(spark, path).read_text())
+
+
+def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that overwrites ``path``, after making sure that a mistyped path costs nobody their files."""
+    target = Location(df.sparkSession, path)
+    if not (target / "_SUCCESS").exists() and not all(name.startswith(_SPARK_FILES) for name in target.names()):
+        raise FileExistsError(f"{path} holds files that are not a table written by Spark")
+    return df.write.mode("overwrite")

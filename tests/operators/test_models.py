@@ -65,6 +65,12 @@ def test_a_reloaded_model_gives_the_same_finite_predictions_for_any_row(spark, f
     assert all(math.isfinite(value) for _, value in predictions)
 
 
+def test_the_quick_error_of_a_search_is_the_ordinary_rmse(train):
+    prepared = TrainingSet.prepare(train, ["key"], ["a", "code"], "y", SHORT)
+    trees = prepared.fit_regressor(SHORT)
+    assert trees.boosted_rmse(prepared) == pytest.approx(regression_metrics(trees.predict(train), "y").first().rmse)
+
+
 def test_selection_finds_the_signal_and_skips_only_fits_with_a_known_outcome(train):
     def validation():
         return model_search.CrossValidation(train, ["key"], ["a", "code", "noise", "constant"], "y", k=2)

@@ -31,6 +31,16 @@ def test_an_empty_table_replaces_the_old_one_and_keeps_its_columns(spark, frame,
     assert (stored.dtypes, stored.count()) == ([("tags", "array<bigint>")], 0)
 
 
+def test_only_a_table_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_parquet(spark.range(1), str(path))
+    (tmp_path / "half-written" / "_temporary").mkdir(parents=True)
+    assert write_parquet(spark.range(1), str(tmp_path / "half-written")).count() == 1
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_json_tables_and_documents(spark, frame, tmp_path):
     export_table(frame("id long, x string", [(1, None)]), str(tmp_path / "table"), "json")
     assert rows(spark.read.json(str(tmp_path / "table"))) == [(1, None)]
