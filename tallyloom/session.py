@@ -21,7 +21,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Jobs of many steps, and every micro-batch, compile the same code again under the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python line behind every column expression triples the calls into the JVM.
+    # Recording the Python line behind every column expression costs several extra calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # MLlib shuffles and collects JVM objects, which Java serialisation handles slowly.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
