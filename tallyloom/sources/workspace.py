@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import threading
 from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +67,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return RollingResult().replace_with(df)
 
 
+@contextmanager
+def temporary(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a table whose last reader ends with the block. It is removed then."""
+    table = RollingResult()
+    try:
+        yield table.replace_with(df)
+    finally:
+        table.release()
+
+
 class RollingResult:
     """A scratch table that an iteration replaces again and again, so that only one copy stays on disk."""
 
@@ -79,6 +91,12 @@ class RollingResult:
             previous.remove()
         return df.sparkSession.read.schema(df.schema).parquet(self._folder.path)
 
+    def release(self) -> None:
+        """Remove the current table."""
+        if self._folder:
+            self._folder.remove()
+            self._folder = None
+
 
 def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
     with _lock:
