@@ -31,8 +31,9 @@ class TreeParams:
     """A context needs ``min_context_share`` of all positions, and a transition ``min_transition_share``.
 
     Both also need ``min_count`` occurrences. Each depth thus has at most the inverse of these shares of either,
-    whatever the size of the corpus. Rarer transitions, and ``discount`` from the count of each other one, go to
-    the parent's distribution. ``penalty`` 0.5 makes the divergence test the Bayesian information criterion.
+    whatever the size of the corpus. Rarer successors share their counts as the parent's distribution says,
+    and ``discount`` from each other count is spread likewise over all symbols. ``penalty`` 0.5 makes the divergence
+    test the Bayesian information criterion.
     """
 
     max_depth: int = 3
@@ -71,22 +72,22 @@ class Contexts:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """P(symbol | node) is the share of its transition ``node * n_symbols + symbol``, if it has one, plus the
-    node's escape times P(symbol | parent). The root's distribution is ``prior``.
+    """P(symbol | node) is the share of its transition ``node * n_symbols + symbol`` if that is listed, and
+    otherwise the node's back-off weight times P(symbol | parent). The root's distribution is ``prior``.
     """
 
     prior: np.ndarray
     contexts: Contexts
-    escapes: np.ndarray
+    backoffs: np.ndarray
     transitions: np.ndarray
     shares: np.ndarray
 
     def probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """The probability of each symbol in the state of the longest suffix of its history that the tree has."""
-        probabilities, shares = self.prior[symbols], np.append(self.shares, 0.0)
+        probabilities = self.prior[symbols]
         for at, node in self.contexts.walk(symbols):
-            transition = positions_in(node * len(self.prior) + symbols[at], self.transitions)
-            probabilities[at] = shares[transition] + self.escapes[node] * probabilities[at]
+            listed = positions_in(node * len(self.prior) + symbols[at], self.transitions)
+            probabilities[at] = np.where(listed >= 0, self.shares[listed], self.backoffs[node] * probabilities[at])
         return probabilities
 
 
@@ -150,7 +151,8 @@ def _pruned(
     n_symbols, n_nodes, sizes = len(prior), len(sizes), np.maximum(sizes, 1)
     parent = np.concatenate([[ROOT], candidates.edges // n_symbols])
     node, symbol = np.divmod(transitions, n_symbols)
-    in_parent = counts[positions_in(parent[node] * n_symbols + symbol, transitions)]
+    shorter = positions_in(parent[node] * n_symbols + symbol, transitions)
+    in_parent = counts[shorter]
 
     # The size of a context times its Kullback-Leibler divergence, with all its rare successors as one outcome.
     listed, listed_in_parent = np.bincount(node, counts, n_nodes), np.bincount(node, in_parent, n_nodes)
@@ -158,15 +160,20 @@ def _pruned(
     divergence = np.bincount(node, _surprise(counts, in_parent * scale[node]), n_nodes)
     divergence += _surprise(sizes - listed, (sizes[parent] - listed_in_parent) * scale)
     n_listed = np.bincount(node, minlength=n_nodes)
-    kept = divergence > params.penalty * n_listed * math.log(sizes[ROOT])
+    kept = (n_listed > 0) & (divergence > params.penalty * n_listed * math.log(sizes[ROOT]))
     for _ in range(params.max_depth):
         kept[parent[kept]] = True
     kept[ROOT] = False
 
+    # A distribution builds on its parent's, so each pass settles one more depth.
+    shares, discounted = prior[symbol], params.discount * n_listed / sizes
+    for _ in range(params.max_depth):
+        smoothed = (counts - params.discount) / sizes[node] + discounted[node] * shares[shorter]
+        shares = np.where(node == ROOT, shares, smoothed)
+    unlisted_in_parent = 1 - np.bincount(node, shares[shorter], n_nodes)
+    backoffs = discounted + np.divide(1 - listed / sizes, unlisted_in_parent, np.zeros(n_nodes), where=listed < sizes)
     shape = Contexts(n_symbols, candidates.edges[kept[candidates.nodes]], np.flatnonzero(kept))
-    escapes = 1 - (listed - params.discount * n_listed) / sizes
-    shares = (counts - params.discount) / sizes[node]
-    return SuffixTree(prior, shape, escapes, transitions[kept[node]], shares[kept[node]])
+    return SuffixTree(prior, shape, backoffs, transitions[kept[node]], shares[kept[node]])
 
 
 def _surprise(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
