@@ -94,10 +94,10 @@ class Pass:
 
 
 class Adam:
-    """The optimiser of Kingma and Ba (2015), with their decay rates. It changes the weights in place."""
+    """The optimiser of Kingma and Ba (2015), with decoupled weight decay. It changes the weights in place."""
 
-    def __init__(self, weights: Weights):
-        self._weights, self._steps = weights, 0
+    def __init__(self, weights: Weights, decay: float):
+        self._weights, self._decay, self._steps = weights, decay, 0
         self._moments = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in weights.items()}
 
     def step(self, gradients: Weights, rate: float) -> None:
@@ -106,4 +106,4 @@ class Adam:
             mean += 0.1 * (gradients[name] - mean)
             square += 0.001 * (gradients[name] ** 2 - square)
             spread = np.sqrt(square / (1 - 0.999**self._steps)) + 1e-8
-            self._weights[name] -= rate * mean / (1 - 0.9**self._steps) / spread
+            self._weights[name] -= rate * (mean / (1 - 0.9**self._steps) / spread + self._decay * self._weights[name])

@@ -34,7 +34,9 @@ class NetworkParams:
     """Windows of ``window_words`` start every ``stride_words``, so they overlap and cover the whole text.
 
     Training takes ``steps`` batches, half of each label. ``prior_docs`` documents of the overall label mix are
-    added to each feature's counts, which keeps the log-odds of rare features near 0.
+    added to each feature's counts, which keeps the log-odds of rare features near 0. A share
+    ``word_dropout`` of the words is learned from its characters alone, and ``label_noise`` of the labels is
+    assumed wrong, so that the network does not memorise texts that it cannot explain.
     """
 
     window_words: int = 48
@@ -46,11 +48,16 @@ class NetworkParams:
     learning_rate: float = 0.02
     embedding_rate: float = 0.5
     prior_docs: float = 8.0
+    word_dropout: float = 0.25
+    label_noise: float = 0.02
+    weight_decay: float = 0.3
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not 0 < self.stride_words < self.window_words:
             raise ValueError("stride_words must lie between 0 and window_words, so that windows overlap")
+        if not 0 < self.label_noise < 0.5:
+            raise ValueError("label_noise must lie between 0 and 0.5")
 
 
 @dataclass(frozen=True)
@@ -100,13 +107,13 @@ class ToxicityModel:
         np.maximum.at(worst, owners, self.logits(self.vectors(Spellings.of(words.vocabulary), self.log_odds), windows))
         return sigmoid(worst)
 
-    def vectors(self, spellings: Spellings, log_odds: np.ndarray) -> np.ndarray:
-        """The network's input for each word."""
+    def vectors(self, spellings: Spellings, log_odds: np.ndarray, known: np.ndarray | bool = True) -> np.ndarray:
+        """The network's input for each word. One that is not ``known`` is described by its characters alone."""
         word_rows, trigram_rows = spellings.embedding_rows()
         trigrams = np.add.reduceat(self.trigram_embeddings.take(trigram_rows, axis=0), spellings.starts)
         worst_gram = np.maximum.reduceat(log_odds.take(spellings.grams).max(axis=0), spellings.starts)
-        parts = [self.word_embeddings[word_rows], trigrams / spellings.n_chars[:, None], log_odds[spellings.words]]
-        return np.column_stack([*parts, worst_gram]).astype(np.float32)
+        own, own_odds = (self.word_embeddings[word_rows].T * known).T, log_odds[spellings.words] * known
+        return np.column_stack([own, trigrams / spellings.n_chars[:, None], own_odds, worst_gram]).astype(np.float32)
 
     def logits(self, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
         logits = np.empty(len(windows), np.float32)
@@ -140,7 +147,7 @@ def train_network(clean: pa.Array, toxic: pa.Array, toxic_share: float, params:
     if all(len(examples.worded) for examples in classes):
         # A training text must not see its own label in the ratios, or they would seem better than they are.
         unbiased = [_log_odds(classes, params.prior_docs, leave_out=examples) for examples in classes]
-        optimiser = Adam(weights)
+        optimiser = Adam(weights, params.weight_decay)
         for step in range(params.steps):
             worst = [examples.worst_windows(model, odds, random) for examples, odds in zip(classes, unbiased)]
             _learn(model, optimiser, worst, pace=1 - step / params.steps)
@@ -170,7 +177,7 @@ class _Examples:
         counts = self._words.counts[texts]
         distinct, ids = np.unique(self._words.ids[expand_ranges(self._offsets[texts], counts)], return_inverse=True)
         spellings = self._spellings.take(distinct)
-        vectors = model.vectors(spellings, log_odds)
+        vectors = model.vectors(spellings, log_odds, known=random.random(len(distinct)) >= model.params.word_dropout)
         windows, owners = cut_windows(ids, counts, model.params)
         by_score = np.lexsort([model.logits(vectors, windows), owners])
         worst = windows[by_score[np.cumsum(np.bincount(owners)) - 1]].T
@@ -182,7 +189,9 @@ def _learn(model: ToxicityModel, optimiser: Adam, worst: list[tuple], pace: floa
     spellings, inputs, present = zip(*worst, strict=True)
     labels = np.repeat(np.float32([0, 1]), present[0].shape[1])
     run = Pass(model.weights, np.hstack(inputs), np.hstack(present), record=True)
-    gradients, d_inputs = run.gradients((sigmoid(run.logits) - labels) / len(labels))
+    errors, noise = sigmoid(run.logits) - labels, model.params.label_noise
+    if_right = (1 - np.abs(errors)) * (1 - 2 * noise)
+    gradients, d_inputs = run.gradients(errors * if_right / (if_right + noise) / len(labels))
     optimiser.step(gradients, pace * model.params.learning_rate)
 
     # Embeddings follow the plain gradient. Adam would move rare words as far as frequent ones, and memorise them.
