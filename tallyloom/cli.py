@@ -48,7 +48,7 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
-        command.set_defaults(job=job, preview=False, set=[], conf=[])
+        command.set_defaults(job=job, set=[], conf=[])
         _add_options(command, job)
     options = parser.parse_args(argv)
     try:
@@ -99,8 +99,6 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         )
     if settings:
         command.add_argument("--set", action="append", metavar="NAME=VALUE", help=f"one of {', '.join(settings)}")
-    if "params" in job.__annotations__:
-        command.add_argument("--preview", action="store_true", help="shorten boosted ensembles and searches")
     command.add_argument("--conf", action="append", metavar="NAME=VALUE", help="override a Spark setting")
     command.add_argument("--result", metavar="PATH", help="write the returned table here instead of showing it")
 
@@ -120,12 +118,11 @@ def _arguments(options: argparse.Namespace) -> dict[str, Any]:
     changes = _assignments(options.set)
     arguments = {}
     for parameter in _parameters(options.job):
-        kind, start = parameter.annotation, parameter.default
-        if not dataclasses.is_dataclass(kind):
-            arguments[parameter.name] = getattr(options, parameter.name)
+        if dataclasses.is_dataclass(parameter.annotation):
+            start = None if parameter.default is parameter.empty else parameter.default
+            arguments[parameter.name] = _settings(parameter.annotation, start, parameter.name, changes)
         else:
-            fresh = start is parameter.empty or not options.preview
-            arguments[parameter.name] = _settings(kind, None if fresh else start, parameter.name, changes)
+            arguments[parameter.name] = getattr(options, parameter.name)
     if changes:
         raise ValueError(f"unknown settings: {', '.join(changes)}")
     return arguments

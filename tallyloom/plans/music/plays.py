@@ -38,8 +38,6 @@ class MusicParams:
 
 
 DEFAULTS = MusicParams()
-# The production settings with a short ranker, since MLlib runs a Spark job for every level of every tree.
-PREVIEW = MusicParams(ranker=Boosting(trees=20, learning_rate=0.1, depth=6, seed=0))
 
 
 class Periods(NamedTuple):

@@ -12,7 +12,7 @@ from tallyloom.operators.regression import Regressor, batch_score
 from tallyloom.operators.requests import score_requests, validate_requests
 from tallyloom.plans.listings.layout import FEATURES, LABEL, read_listings
 from tallyloom.plans.price.dataset import Split
-from tallyloom.plans.price.params import PREVIEW, PriceParams
+from tallyloom.plans.price.params import DEFAULTS, PriceParams
 from tallyloom.plans.price.training import BASELINE, fit_and_save
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.workspace import new_folder
@@ -39,7 +39,7 @@ def load_for_service(spark: SparkSession, model_path: str) -> Regressor | None:
 
 
 def price_batch_scoring(
-    spark: SparkSession, data_dir: str, model_path: str | None = None, params: PriceParams = PREVIEW
+    spark: SparkSession, data_dir: str, model_path: str | None = None, params: PriceParams = DEFAULTS
 ) -> DataFrame:
     """Price every listing, cleaned away or not, with a model loaded from storage."""
     scored = batch_score(read_listings(spark, data_dir), saved_model_path(spark, model_path, data_dir, params))
@@ -52,7 +52,7 @@ def price_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_request_scoring(
-    spark: SparkSession, data_dir: str, model_path: str | None = None, params: PriceParams = PREVIEW
+    spark: SparkSession, data_dir: str, model_path: str | None = None, params: PriceParams = DEFAULTS
 ) -> DataFrame:
     """Answer each request, however often it was retried, with one prediction or error."""
     model = load_for_service(spark, saved_model_path(spark, model_path, data_dir, params))

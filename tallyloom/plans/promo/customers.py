@@ -30,8 +30,6 @@ class PromoParams:
 
 
 DEFAULTS = PromoParams()
-# The production settings with a short search. One trial fits six forests of hundreds of trees.
-PREVIEW = PromoParams(trials=2)
 
 
 def read_campaign(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,6 @@ class ShopParams:
 
 
 DEFAULTS = ShopParams()
-# The production settings with a short ranker, since MLlib runs a Spark job for every level of every tree.
-PREVIEW = ShopParams(ranker=Boosting(trees=20, learning_rate=0.1, depth=6, seed=0))
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyloom.operators.profiling import value_counts
 from tallyloom.operators.regression import Regressor
 from tallyloom.operators.requests import FINDINGS, score_requests
 from tallyloom.plans.listings.layout import FEATURES
-from tallyloom.plans.price.params import PREVIEW, PriceParams
+from tallyloom.plans.price.params import DEFAULTS, PriceParams
 from tallyloom.plans.price.scoring import load_for_service, saved_model_path
 from tallyloom.sources.keyed_table import BatchId, KeyedTable
 from tallyloom.sources.workspace import output_folder
@@ -56,7 +56,7 @@ def price_request_stream(
     out_dir: str | None = None,
     pace: Pace = CATCH_UP,
     model_path: str | None = None,
-    params: PriceParams = PREVIEW,
+    params: PriceParams = DEFAULTS,
 ) -> DataFrame:
     """Validate and score price requests as they arrive, and store the answers."""
     model = load_for_service(spark, saved_model_path(spark, model_path, data_dir, params))

@@ -3,7 +3,7 @@ from datetime import datetime
 import pytest
 
 from tallyloom import cli
-from tallyloom.plans.price.params import PREVIEW, PriceParams
+from tallyloom.plans.price.params import PriceParams
 from tallyloom.plans.shop import sql
 from tests.support import assert_matches_sql, sample_data
 
@@ -14,10 +14,9 @@ def test_jobs_are_found_and_helpers_are_not():
     assert not {"listings_table", "read_listings", "export_stage", "export_targets"} & names
 
 
-def test_commands_use_production_settings_unless_asked_for_a_preview():
+def test_commands_use_production_settings():
     command = ["price_model_train", "--data-dir", "raw"]
     assert cli.parse(command).arguments == {"data_dir": "raw", "out_dir": None, "params": PriceParams()}
-    assert cli.parse([*command, "--preview"]).arguments["params"] == PREVIEW
 
 
 def test_nested_settings_are_read_by_their_types():
