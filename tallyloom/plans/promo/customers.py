@@ -27,6 +27,7 @@ class PromoParams:
     target_share: float = 0.3
     forest: Forest = Forest(trees=200, depth=8, seed=42)
     trials: int = 50
+    concurrent_trials: int = 2
 
 
 DEFAULTS = PromoParams()

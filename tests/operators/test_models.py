@@ -7,8 +7,16 @@ from tallyloom.operators import model_search
 from tallyloom.operators.preprocessing import OneHot, Scaler
 from tallyloom.operators.regression import FeatureRoles, Regressor, batch_score, regression_metrics
 from tallyloom.operators.requests import score_requests, validate_requests
+from tallyloom.operators.splits import assign_folds
 from tallyloom.operators.trees import Boosting, Forest, TrainingSet
-from tallyloom.operators.uplift_models import SLearner, TLearner, XLearner, score_uplift_batches
+from tallyloom.operators.uplift_models import (
+    SLearner,
+    TLearner,
+    UpliftTrial,
+    XLearner,
+    score_uplift_batches,
+    tune_uplift,
+)
 from tests.support import rows
 
 SHORT = Boosting(trees=2, depth=3)
@@ -90,6 +98,43 @@ def test_selection_finds_the_signal_and_skips_only_fits_with_a_known_outcome(tra
         model_search.select_features(shared, SHORT, 5)
 
 
+def test_selection_drops_constant_columns_and_keeps_a_weak_signal(frame):
+    rng = np.random.default_rng(2)
+    cells = enumerate(rng.random((400, 2)).tolist())
+    records = [(key, 1, 0, area, latitude, 10 * area + 3 * (latitude > 0.5)) for key, (area, latitude) in cells]
+    table = frame("key int, has_elevator int, studio int, total_area double, latitude double, y double", records)
+    validation = model_search.CrossValidation(table, ["key"], table.columns[1:-1], "y", k=2)
+    for direction, fixed in (("backward", []), ("forward", ["total_area"])):
+        steps = model_search.select_features(validation, SHORT, 2, direction, fixed)
+        assert steps[-1].features == ["latitude", "total_area"]
+
+
+def test_the_error_of_a_trial_is_that_of_separate_fits_per_fold(train):
+    folded, errors = assign_folds(train, ["key"], 2, seed=42), []
+    for fold in range(2):
+        fitted = Regressor.fit(folded.where(f"fold != {fold}"), ["key"], FeatureRoles(["a"], raw=["a"]), "y", SHORT)
+        scored = fitted.predict(folded.where(f"fold = {fold}")).toPandas()
+        errors.append(math.sqrt(np.mean((scored.prediction - scored.y) ** 2)))
+    validation = model_search.CrossValidation(train, ["key"], ["a", "code"], "y", k=2)
+    assert model_search.tune_regressor(validation, ["a"], [SHORT]) == [(SHORT, pytest.approx(np.mean(errors)))]
+
+
+def test_the_uplift_of_a_trial_is_that_of_separate_fits_per_fold(frame):
+    rng = np.random.default_rng(3)
+    customers = [(n, x, n % 2, int(rng.random() < 0.2 + 0.6 * x * (n % 2))) for n, x in enumerate(rng.random(600).tolist())]
+    table = frame("user_id int, x double, treatment int, target int", customers)
+    folded = assign_folds(table, ["user_id"], 2, strata=["treatment", "target"], seed=42)
+
+    def uplift(trial, fold):
+        learner = TLearner.fit(folded.where(f"fold != {fold}"), trial.features, trial.forest)
+        scored = learner.score(folded.where(f"fold = {fold}")).toPandas()
+        best = scored.sort_values(["uplift", "user_id"], ascending=[False, True]).head(len(scored) * 3 // 10)
+        return best.groupby("treatment").target.mean().diff()[1]
+
+    trials = [UpliftTrial(Forest(trees=3, depth=depth), ["x"]) for depth in (1, 3)]
+    assert tune_uplift(table, trials, folds=2) == pytest.approx([(uplift(t, 0) + uplift(t, 1)) / 2 for t in trials])
+
+
 def test_searches_repeat_with_their_seed():
     space = {"rate": model_search.log_uniform(0.01, 1), "depth": model_search.one_of(range(3))}
     assert model_search.sample_ranges(space, 3, 1) == model_search.sample_ranges(space, 9, 1)[:3]
