@@ -6,15 +6,15 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.approximate_search import approximate_neighbours
 from tallyloom.operators.interactions import PAIR
-from tallyloom.operators.ordering import encode_ids
-from tallyloom.operators.partitioning import lookup, task_count
+from tallyloom.operators.ordering import running_totals
+from tallyloom.operators.partitioning import fit_task_count, lookup
 from tallyloom.operators.vector_search import exact_matches, rounded
-from tallyloom.session import concurrently, map_concurrently
+from tallyloom.session import map_concurrently
 from tallyloom.sources.local import local_frame
 from tallyloom.sources.workspace import enable_checkpoints, materialize
 
@@ -44,19 +44,16 @@ class Factors(NamedTuple):
 def fit_als(pairs: DataFrame, settings: Factorisation) -> Factors:
     """Learn a vector for every user and item of stored ``(user_id, item_id, strength)`` pairs.
 
-    MLlib needs 32-bit ids, so both sides are numbered densely for the fit. An id without any positive
+    MLlib needs 32-bit ids, so both sides are numbered anew for the fit. An id without any positive
     strength gets the zero vector, which is its exact solution.
     """
     spark = pairs.sparkSession
-
-    def numbered(key: str) -> DataFrame:
-        return encode_ids(pairs, key).select(key, F.col("index").cast("int").alias(f"{key}_index"))
-
     positive = pairs.where(F.col("strength") > 0)
-    users, items, size = concurrently(spark, lambda: numbered("user_id"), lambda: numbered("item_id"), positive.count)
+    size = positive.count()
+    blocks = fit_task_count(size, _MIN_PAIRS_PER_BLOCK, _MAX_PAIRS_PER_BLOCK)
+    users, items = map_concurrently(spark, lambda key: balanced_numbers(pairs, key, blocks, settings.factors), PAIR)
     learned = [local_frame(spark, [], "id int, features array<float>")] * 2
     if size:
-        blocks = task_count(spark, size, _MIN_PAIRS_PER_BLOCK, _MAX_PAIRS_PER_BLOCK)
         enable_checkpoints(spark)
         model = ALS(
             implicitPrefs=True,
@@ -82,6 +79,19 @@ def fit_als(pairs: DataFrame, settings: Factorisation) -> Factors:
     return Factors(*map_concurrently(spark, decoded, zip([users, items], learned, strict=True)))
 
 
+def balanced_numbers(pairs: DataFrame, key: str, blocks: int, cost_per_id: int) -> DataFrame:
+    """A ``KEY_index`` for each id, such that MLlib's blocks, the remainders by ``blocks``, get equal work.
+
+    An id costs its pairs plus ``cost_per_id`` for solving. MLlib cannot split an id, so one that outweighs two
+    blocks gets a block to itself.
+    """
+    costs = running_totals(pairs.groupBy(key).agg((F.count("*") + cost_per_id).alias("cost")), [key], ["cost"])
+    middle = F.col("running_cost") - F.col("cost") / 2
+    placed = costs.withColumn("block", F.floor(middle * blocks / F.col("total_cost")))
+    place = F.row_number().over(Window.partitionBy("block").orderBy(key)) - 1
+    return materialize(placed.select(key, (F.col("block") + blocks * place).cast("int").alias(f"{key}_index")))
+
+
 def als_recommend(factors: Factors, users: DataFrame, seen: DataFrame, n: int = 100) -> DataFrame:
     """For each of ``users`` with a vector, the ``n`` items of highest dot product outside ``seen`` pairs."""
     wanted = factors.users.join(users.select(F.col("user_id").alias("id")), "id", "left_semi")

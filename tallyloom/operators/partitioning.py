@@ -14,6 +14,7 @@ from tallyloom.sources.local import collect_if_small, local_frame
 MAX_BROADCAST_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 _UNLIMITED_PARTITIONS = 1 << 24
+_USUAL_FIT_TASKS = 8
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -80,6 +81,11 @@ def task_count(spark: SparkSession, rows: int, min_rows: int, max_rows: int) ->
     return max(1, per_core, math.ceil(rows / max_rows))
 
 
+def fit_task_count(rows: int, min_rows: int, max_rows: int) -> int:
+    """Like :func:`task_count`, but from the rows alone: MLlib's random draws depend on the partitions."""
+    return max(1, min(_USUAL_FIT_TASKS, rows // min_rows), math.ceil(rows / max_rows))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables with the same column names."""
     return reduce(DataFrame.unionByName, frames)

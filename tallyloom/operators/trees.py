@@ -16,7 +16,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.partitioning import task_count
+from tallyloom.operators.partitioning import fit_task_count
 from tallyloom.sources.workspace import enable_checkpoints
 
 logger = logging.getLogger(__name__)
@@ -152,7 +152,7 @@ class TrainingSet:
         spark = df.sparkSession
         labelled = df.withColumn("_label", F.col(label).cast("double")).dropna(subset=["_label"])
         size, mean_label = labelled.agg(F.count("*"), F.zeroifnull(F.avg("_label"))).first()
-        tasks = task_count(spark, size, learner.min_rows_per_task, MAX_ROWS_PER_TASK)
+        tasks = fit_task_count(size, learner.min_rows_per_task, MAX_ROWS_PER_TASK)
         ordered = labelled.repartition(tasks, *keys).sortWithinPartitions(*keys)
         enable_checkpoints(spark)
         rows = ordered.select("_label", *features).checkpoint()

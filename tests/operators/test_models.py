@@ -2,8 +2,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from tallyloom.operators import model_search
+from tallyloom.operators.factors import Factorisation, fit_als
 from tallyloom.operators.preprocessing import OneHot, Scaler
 from tallyloom.operators.regression import FeatureRoles, Regressor, batch_score, regression_metrics
 from tallyloom.operators.requests import score_requests, validate_requests
@@ -65,6 +67,18 @@ def test_a_fit_learns_and_depends_on_the_rows_alone(train, model):
     assert rows(again.predict(train)) == rows(model.predict(train))
 
 
+def test_forests_and_factors_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    columns = ["id % 300 AS user_id", "id % 31 AS item_id", "1 AS strength", "pmod(hash(id), 2) AS y"]
+    table, forest = spark.range(9_000).selectExpr("id", *columns), Forest(trees=3, depth=2)
+
+    def fitted_with(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        trees = TrainingSet.prepare(table, ["id"], ["item_id"], "y", forest).fit_classifier(forest)
+        return rows(trees.predict(table)), rows(fit_als(table, Factorisation(factors=2, iterations=1)).items)
+
+    assert fitted_with(1) == fitted_with(4)
+
+
 def test_a_reloaded_model_gives_the_same_finite_predictions_for_any_row(spark, frame, model, tmp_path):
     odd = frame("key int, a double, code int", [(1, None, None), (2, math.nan, 99), (3, math.inf, 1), (4, -1e308, 0)])
     model.save(spark, str(tmp_path))

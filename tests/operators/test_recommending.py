@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import evaluation, interactions, reranking
 from tallyloom.operators.covisitation import covisitation, covisitation_recommend
-from tallyloom.operators.factors import Factorisation, als_recommend, fit_als, similar_items
+from tallyloom.operators.factors import Factorisation, als_recommend, balanced_numbers, fit_als, similar_items
 from tallyloom.operators.trees import Boosting
 from tests.support import rows
 
@@ -74,6 +74,13 @@ def test_factors_recover_groups_of_taste(frame):
     assert all(a != b and a % 3 == b % 3 for a, _, b, _ in rows(similar_items(factors.items, 5)))
 
 
+def test_a_shared_account_gets_a_factor_block_to_itself(spark):
+    pairs = spark.range(6_000).select(F.when(F.col("id") % 3 == 0, 50).otherwise(F.col("id") % 100).alias("user_id"))
+    numbers = dict(rows(balanced_numbers(pairs, "user_id", blocks=8, cost_per_id=0)))
+    assert len(set(numbers.values())) == 100 and [u for u in numbers if numbers[u] % 8 == numbers[50] % 8] == [50]
+    assert max(Counter(numbers[user] % 8 for (user,) in rows(pairs) if user != 50).values()) < 800
+
+
 def test_candidates_are_merged_labelled_and_thinned(frame):
     personal = frame(f"{PAIRS}, score double", [(1, 0, -0.5), (1, 99, 0.25)])
     popular = reranking.popular_candidates(frame("user_id long", [1, 2]), list(range(12)))
