@@ -1,21 +1,25 @@
 """Validating and answering JSON prediction requests, as a table or a stream.
 
-A request is ``{"user_id": ..., "model_params": {feature: value, ...}}``. Bodies are decoded in one Arrow
-UDF, because Spark's JSON functions accept text after the closing brace and cannot both let the last of a
-repeated key win and tell ``7`` from ``"7"`` and ``7.0``.
+A request is ``{"user_id": ..., "model_params": {feature: value, ...}}``. A body of just that shape, with plain
+keys and values, is recognised by an anchored pattern and read in the JVM. Only the doubtful rest goes to Python's
+strict decoder, since Spark's JSON functions accept text after the closing brace.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tallyloom.functions.arrays import literal_array
+from tallyloom.functions.numeric import is_finite
 from tallyloom.operators.regression import Regressor
 from tallyloom.session import ship_with_tasks
 
@@ -31,6 +35,15 @@ _DECODED = pa.struct(
     ]
 )
 
+# The JSON grammar without escapes and nesting. Java recurses for each repeat of a group, so members are counted.
+_GAP = r"[ \t\n\r]*+"
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+_SCALAR = rf'(?:"{_PLAIN_TEXT}"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null)'
+_MEMBER = rf'{_GAP}"({_PLAIN_TEXT})"{_GAP}:{_GAP}({_SCALAR}){_GAP}'
+_OPENING = rf'\A{_GAP}\{{{_GAP}"user_id"{_GAP}:{_GAP}({_SCALAR}){_GAP},{_GAP}"model_params"{_GAP}:{_GAP}\{{'
+_PLAIN_REQUEST = rf"{_OPENING}({_MEMBER}(?:,{_MEMBER}){{0,63}}+)\}}{_GAP}\}}{_GAP}\z"
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]', re.DOTALL)
+
 
 def validate_requests(requests: DataFrame, required: Sequence[str], body: str = "body") -> DataFrame:
     """Replace ``body`` with ``user_id``, ``is_valid`` and the sorted missing and extra feature names.
@@ -73,14 +86,41 @@ def _decoded(requests: DataFrame, required: Sequence[str], body: str) -> DataFra
     @F.arrow_udf(from_arrow_type(_DECODED))
     def decode(bodies: pa.Array) -> pa.Array:
         decoder = json.JSONDecoder(parse_int=_Integer, parse_constant=_reject)
-        return pa.array([_decode(decoder, text, names) for text in bodies.to_pylist()], _DECODED)
+        distinct = pc.dictionary_encode(bodies, null_encoding="encode")
+        decoded = pa.array([_decode(decoder, text, names) for text in distinct.dictionary.to_pylist()], _DECODED)
+        return decoded.take(distinct.indices)
+
+    def last_first(group: int) -> Column:
+        return F.reverse(F.regexp_extract_all("_members", F.lit(_MEMBER), group))
 
+    is_plain = F.coalesce(F.col("_members") != "", F.lit(False))
+    split = requests.withColumn("_members", F.regexp_extract(body, _PLAIN_REQUEST, 2)).withColumns(
+        {"_user": F.regexp_extract(body, _OPENING, 1), "_keys": last_first(1), "_texts": last_first(2)}
+    )
+    request = F.when(is_plain, _plain_request(required)).otherwise(decode(F.when(~is_plain, F.col(body))))
     others = [name for name in requests.columns if name != body]
-    rows = requests.withColumn("_request", decode(body)).select(*others, "_request.*")
+    rows = split.withColumn("_request", request).select(*others, "_request.*")
     is_valid = F.col("user_id").isNotNull() & (F.size("missing_features") + F.size("extra_features") == 0)
     return rows.select(*others, "user_id", is_valid.alias("is_valid"), *FINDINGS, "_values")
 
 
+def _plain_request(required: Sequence[str]) -> Column:
+    """What :func:`_decode` gives, from the JSON text of the ``_user`` and of the features' ``_keys`` and ``_texts``."""
+
+    def as_number(text: Column) -> Column:
+        return F.when(text == "true", 1.0).when(text == "false", 0.0).otherwise(text.try_cast("double"))
+
+    user, names = F.col("_user"), literal_array(required, "string")
+    texts = F.transform(names, lambda name: F.get("_texts", F.array_position("_keys", name).cast("int") - 1))
+    usable = F.forall(texts, lambda text: text.isNull() | (text == "null") | is_finite(as_number(text)))
+    return F.struct(
+        F.when(user.rlike(r'\A(?:"|-?[0-9]+\z)'), F.btrim(user, F.lit('"'))).alias("user_id"),
+        F.sort_array(F.array_except(names, "_keys")).alias("missing_features"),
+        F.sort_array(F.array_except("_keys", names)).alias("extra_features"),
+        F.when(usable, F.transform(texts, as_number)).alias("_values"),
+    )
+
+
 class _Integer(str):
     """The digits of a JSON integer, which may be too many for any numeric type."""
 
@@ -91,8 +131,8 @@ def _reject(constant: str) -> None:
 
 def _decode(decoder: json.JSONDecoder, body: str | None, required: dict[str, None]) -> tuple:
     try:
-        request = _as_object(decoder.decode(body or ""))
-    except (ValueError, RecursionError):
+        request = _as_object(_parse(decoder, body or ""))
+    except ValueError:
         request = {}
     user, given = request.get("user_id"), _as_object(request.get("model_params"))
     return (
@@ -103,6 +143,32 @@ def _decode(decoder: json.JSONDecoder, body: str | None, required: dict[str, Non
     )
 
 
+def _parse(decoder: json.JSONDecoder, body: str) -> object:
+    try:
+        return decoder.decode(body)
+    except RecursionError:
+        return decoder.decode(_without_depth(decoder, body))
+
+
+def _without_depth(decoder: json.JSONDecoder, body: str) -> str:
+    """The body with every list or object below the features checked, innermost first, and replaced by ``[]``."""
+    unclosed, at = [[]], 0
+    for token in _STRING_OR_BRACKET.finditer(body):
+        if token[0] in ("[", "{"):
+            unclosed[-1].append(body[at : token.start()])
+            unclosed.append([])
+            at = token.start()
+        elif token[0] in ("]", "}") and len(unclosed) > 1:
+            closed, at = "".join(unclosed.pop()) + body[at : token.end()], token.end()
+            if len(unclosed) > 2:
+                decoder.decode(closed)
+                closed = "[]"
+            unclosed[-1].append(closed)
+    if len(unclosed) > 1:
+        raise ValueError("a list or object is not closed")
+    return "".join(unclosed[0]) + body[at:]
+
+
 def _as_object(value: object) -> dict:
     return value if isinstance(value, dict) else {}
 

@@ -48,7 +48,7 @@ def price_batch_scoring(
 
 def price_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each request against the required features and name what is missing or extra."""
-    return validate_requests(_distinct_requests(spark, data_dir), FEATURES)
+    return validate_requests(_requests(spark, data_dir), FEATURES).distinct()
 
 
 def price_request_scoring(
@@ -56,8 +56,9 @@ def price_request_scoring(
 ) -> DataFrame:
     """Answer each request, however often it was retried, with one prediction or error."""
     model = load_for_service(spark, saved_model_path(spark, model_path, data_dir, params))
-    return score_requests(_distinct_requests(spark, data_dir), model, FEATURES)
+    return score_requests(_requests(spark, data_dir), model, FEATURES).distinct()
 
 
-def _distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "price_requests").select("request_id", "body").distinct()
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All requests with their retries. Equal answers are merged afterwards, so that no body is shuffled."""
+    return read_table(spark, data_dir, "price_requests").select("request_id", "body")

@@ -5,6 +5,7 @@ import pytest
 from pyspark import SparkContext
 
 from tallyloom.operators import model_search
+from tallyloom.operators import requests as request_parsing
 from tallyloom.operators.factors import Factorisation, fit_als
 from tallyloom.operators.preprocessing import OneHot, Scaler
 from tallyloom.operators.regression import FeatureRoles, Regressor, batch_score, regression_metrics
@@ -227,6 +228,34 @@ def test_anything_but_a_strict_object_counts_as_an_empty_one(validate):
     assert validate(*bodies) == [(None, False, ["a", "b"], [])] * len(bodies)
 
 
+def test_nesting_of_any_depth_is_checked_and_not_held_against_a_request(validate):
+    def nested(core):
+        deep = '[{"]\\"": ' * 30_000 + core + "}]" * 30_000
+        return f'{{"more": {deep}, "user_id": 7, "model_params": {{"a": {deep}, "b": 1}}}}'
+
+    assert validate(nested("1"), nested("1,"), nested("[}")) == [("7", True, [], []), *[(None, False, ["a", "b"], [])] * 2]
+
+
+def test_plain_bodies_never_reach_python_and_get_the_same_answers(frame, model, monkeypatch):
+    values = ["-0", "1.5E+2", "false", "null", '"a\u00e9: 1,"', "1e999", '1, "a": "x"', '"x", "a": 2', '1, "": 1, "Z": 1']
+    users = ['" u "', "-12", "1.0", "null"]
+    bodies = [f'{{"user_id":{user},\n"model_params": {{"code": 1, "a": {a}}}}} ' for a in values for user in users]
+    bodies.append('{"user_id": 1, "model_params": {"A": 1}}')
+
+    def answers(texts):
+        return rows(score_requests(frame("n int, body string", list(enumerate(texts))), model))
+
+    by_python = answers([body.replace("{", '{"more": 0, ', 1) for body in bodies])
+    monkeypatch.setattr(request_parsing, "_decode", lambda _, body, __: body and 1 / 0)
+    assert answers(bodies) == by_python
+
+
+def test_bodies_that_only_look_plain_count_as_empty(validate):
+    endings = ["01}}", "1.}}", "+1}}", "1,}}", '"\t"}}', "1}}}", "1}}\x0b", "1}", "True}}"]
+    bodies = ['{"user_id": 1, "model_params": {"b": 1, "a": ' + ending for ending in endings]
+    assert validate(*bodies) == [(None, False, ["a", "b"], [])] * len(bodies)
+
+
 def test_requests_are_answered_with_and_without_a_model(frame, model):
     values = ["0.5", "true", "null", "1e308", '"x", "a": 0.5', '"0.5"', "[1]", "{}", "1e999", "9" * 400, '1, "z": 1']
     bodies = [f'{{"user_id": 1, "model_params": {{"code": 1, "a": {value}}}}}' for value in values]
