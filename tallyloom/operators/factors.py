@@ -9,7 +9,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.approximate_search import approximate_neighbours
+from tallyloom.operators.approximate_search import approximate_neighbours, exact_neighbours
 from tallyloom.operators.interactions import PAIR
 from tallyloom.operators.ordering import running_totals
 from tallyloom.operators.partitioning import fit_task_count, lookup
@@ -107,12 +107,11 @@ def similar_items(
     A ``recall`` below 1 allows an approximate search, which a very large catalogue needs. Cosines are compared at
     nine decimals, so that items with equal vectors tie and go by id.
     """
-    items = vectors.withColumn("tag", F.col("id"))
-    queries = items if wanted is None else items.join(wanted.toDF("id"), "id", "left_semi")
+    queries = vectors if wanted is None else vectors.join(wanted.toDF("id"), "id", "left_semi")
     if recall < 1:
-        matches = approximate_neighbours(queries, items, k, recall, seed, COSINE_DECIMALS)
+        matches = approximate_neighbours(queries, vectors, k, recall, seed, COSINE_DECIMALS)
     else:
-        matches = exact_matches(queries, items, k, cosine=True, decimals=COSINE_DECIMALS)
+        matches = exact_neighbours(queries, vectors, k, COSINE_DECIMALS)
     return matches.withColumnsRenamed({"query_id": "item_id_1", "item_id": "item_id_2"})
 
 

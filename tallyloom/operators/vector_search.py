@@ -80,11 +80,7 @@ def exact_matches(
     first = materialize(search(in_first_block, blocks.where(F.col("block") == 0), {0: query_count}))
 
     lengths = [length for _, length in sorted(blocks.groupBy("block").max("_norm").collect())][1:]
-    margin = _SLACK * (1 + F.abs("score")) + _rounding_step(decimals)
-    to_beat = first.where(F.col("rank") == k).select(
-        F.col("query_id").alias("id"), (F.col("score") - margin).alias("floor")
-    )
-    bounded = materialize(queries.join(to_beat, "id", "left").withColumn("_norm", norm()))
+    bounded = materialize(queries.join(scores_to_beat(first, k, decimals), "id", "left").withColumn("_norm", norm()))
     hopeless = F.filter(literal_array(lengths, "double"), lambda top: top * F.col("_norm") < F.col("floor"))
     reaching = bounded.withColumn("_reach", len(lengths) - (F.lit(0) if cosine else F.size(hopeless)))
     routed = reaching.where(F.col("_reach") > 0).withColumn("block", F.explode(F.sequence(F.lit(1), "_reach")))
@@ -92,6 +88,13 @@ def exact_matches(
     return best_matches(first.unionByName(rest), k, decimals)
 
 
+def scores_to_beat(matches: DataFrame, k: int, decimals: int | None) -> DataFrame:
+    """Per query ``id`` with a full list: the ``floor`` below which no further item can enter it."""
+    margin = _SLACK * (1 + F.abs("score")) + _rounding_step(decimals)
+    last = matches.where(F.col("rank") == k)
+    return last.select(F.col("query_id").alias("id"), (F.col("score") - margin).alias("floor"))
+
+
 def best_matches(matches: DataFrame, k: int, decimals: int | None) -> DataFrame:
     """Merge the matches that a query found in different blocks."""
     return top_k_per_group(matches, ["query_id"], [rounded("score", decimals).desc(), "item_id"], k)

@@ -2,8 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators import vector_search
-from tallyloom.operators.approximate_search import approximate_neighbours
+from tallyloom.operators import approximate_search, vector_search
+from tallyloom.operators.approximate_search import approximate_neighbours, exact_neighbours
 from tallyloom.operators.vector_search import exact_matches, usable_vectors
 from tests.support import rows
 
@@ -90,24 +90,40 @@ def test_approximate_neighbours_are_mostly_the_nearest(vectors, shape):
     if shape == "copies":
         items[:300] = items[0]
     table = vectors(items)
-    assert 0.85 < recall_of(approximate_neighbours(table, table, 10, block_size=128, visit_cost=0), items) < 1
+    assert 0.85 < recall_of(approximate_neighbours(table, table, 10, block_size=128), items) < 1
 
 
 def test_lists_are_full_even_when_the_cells_searched_are_too_small(vectors):
     items = np.random.default_rng(8).normal(size=(200, 8))
     table = vectors(items)
-    assert recall_of(approximate_neighbours(table, table, 10, recall=0.1, block_size=128, visit_cost=0), items) > 0.1
+    assert recall_of(approximate_neighbours(table, table, 10, recall=0.1, block_size=128), items) > 0.1
 
 
-@pytest.mark.parametrize("block_size", [1000, 128], ids=["small catalogue", "costly visits"])
-def test_the_search_is_exact_where_that_is_cheaper(vectors, block_size):
-    items = np.random.default_rng(9).normal(size=(200, 8))
-    assert recall_of(approximate_neighbours(vectors(items), vectors(items), 10, block_size=block_size), items) == 1
+@pytest.mark.parametrize("items", [[[1, 0]], [[1, 0], [-1, 0]], [[0, 0], [0, 0], [0, 0]]])
+def test_a_tiny_catalogue_gives_all_other_items(vectors, items):
+    table = vectors(np.array(items, float))
+    assert len(rows(approximate_neighbours(table, table, 10))) == len(items) * (len(items) - 1)
+
+
+def test_exact_neighbours_skip_distant_cells_and_equal_brute_force(vectors, monkeypatch):
+    rng = np.random.default_rng(9)
+    items = rng.normal(size=(600, 8)) + 20 * rng.normal(size=(10, 8)).repeat(60, axis=0)
+    items[:30], items[100] = items[0], 0
+    loads = []
+
+    def counting(queries, blocks, load, **options):
+        loads.append(load)
+        return vector_search.search_blocks(queries, blocks, load, **options)
+
+    monkeypatch.setattr(approximate_search, "search_blocks", counting)
+    found = rows(exact_neighbours(vectors(items), vectors(items), 5, block_size=64), "query_id", "rank", "item_id")
+    assert found == brute_force(np.where(np.eye(600), -np.inf, unit(items) @ unit(items).T), 5)
+    assert sum(sum(load.values()) for load in loads) < 0.3 * 600 * len(loads[0])
 
 
 def test_approximate_neighbours_do_not_depend_on_partitioning(vectors):
     def search(table):
-        return rows(approximate_neighbours(table, table, 5, block_size=128, visit_cost=0).drop("score"))
+        return rows(approximate_neighbours(table, table, 5, block_size=128).drop("score"))
 
     table = vectors(np.random.default_rng(7).normal(size=(200, 8)))
     assert search(table) == search(table.repartition(7))
