@@ -8,6 +8,7 @@ query's best ``k``, so pairs of vectors never become rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import partial
 from itertools import accumulate
 
@@ -33,6 +34,9 @@ _CELLS_PER_PRODUCT = 1 << 21
 _SLACK = 1e-9
 _LOWEST = float(np.finfo(np.float64).min)
 
+# Takes the vectors of a block's items, and gives the function that scores some queries' vectors against them all.
+Scorer = Callable[[pa.ChunkedArray], Callable[[pa.ChunkedArray], np.ndarray]]
+
 
 def usable_vectors(vectors: DataFrame, dimensions: int) -> DataFrame:
     """Rows whose vector has exactly ``dimensions`` elements, all finite and none null."""
@@ -105,15 +109,17 @@ def search_blocks(
     items: DataFrame,
     load: dict[int, int],
     k: int,
-    cosine: bool,
+    cosine: bool = False,
     excluded: DataFrame | None = None,
     decimals: int | None = None,
     block_size: int = BLOCK_SIZE,
+    scorer: Scorer | None = None,
 ) -> DataFrame:
     """Each query row's ``k`` best items within its ``block``, no worse than its optional ``floor``.
 
     ``load`` counts the query rows per block. A busy block is copied to as many tiles as it needs.
     Exclusions are grouped per query and block, so even the longest history stays within the block size.
+    A ``scorer`` takes the place of the dot product.
     """
     spark = queries.sparkSession
     total = sum(load.values())
@@ -135,7 +141,7 @@ def search_blocks(
         return rows.repartitionById(tasks, "tile").groupBy("tile")
 
     def search_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        return _search_tile(left, right, k, cosine, decimals)
+        return _search_tile(left, right, k, cosine, decimals, scorer or partial(_dot_products, unit=cosine))
 
     return tiled(queries, one_tile, *extras).cogroup(tiled(items, all_tiles)).applyInArrow(search_tile, MATCHES)
 
@@ -154,16 +160,23 @@ def _tagged(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("tag", (F.col("tag") if "tag" in vectors.columns else F.lit(None)).cast("long"))
 
 
-def _search_tile(queries: pa.Table, items: pa.Table, k: int, cosine: bool, decimals: int | None) -> pa.Table:
+def _dot_products(items: pa.ChunkedArray, unit: bool) -> Callable[[pa.ChunkedArray], np.ndarray]:
+    matrix = as_matrix(items, unit)
+    return lambda queries: as_matrix(queries, unit) @ matrix.T
+
+
+def _search_tile(
+    queries: pa.Table, items: pa.Table, k: int, cosine: bool, decimals: int | None, scorer: Scorer
+) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0))]
     if items.num_rows and k:
         items = items.sort_by("id").combine_chunks()
-        item_ids, item_matrix = items["id"].to_numpy(), as_matrix(items["vector"], cosine)
+        item_ids, score = items["id"].to_numpy(), scorer(items["vector"])
         tags = _columns_by_tag(items["tag"])
         step = max(1, _CELLS_PER_PRODUCT // items.num_rows)
         for start in range(0, queries.num_rows, step):
             chunk = queries.slice(start, step)
-            scores = as_matrix(chunk["vector"], cosine) @ item_matrix.T
+            scores = score(chunk["vector"])
             _rule_out(scores, chunk, item_ids, *tags)
             floors = chunk["floor"].fill_null(_LOWEST).to_numpy() if "floor" in chunk.column_names else _LOWEST
             rows, ranks, columns = _best_cells(scores, k, floors, decimals)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.operators import covisitation as counting
 from tallyloom.operators import evaluation, interactions, reranking
 from tallyloom.operators.covisitation import covisitation, covisitation_recommend
 from tallyloom.operators.factors import Factorisation, als_recommend, balanced_numbers, fit_als, similar_items
@@ -41,12 +42,24 @@ def test_one_support_pass_leaves_a_chain_that_the_core_unravels(frame):
     assert rows(interactions.support_core(pairs, 2, 2)) == core
 
 
-@pytest.mark.parametrize("piece_size", [1024, 40, 3], ids=["whole baskets", "three giants", "more giants than bits"])
-def test_covisitation_is_exact_however_the_work_is_divided(frame, piece_size):
+@pytest.mark.parametrize("ordinary_size", [1024, 40, 3], ids=["whole baskets", "three large", "mostly large"])
+def test_covisitation_is_exact_however_the_work_is_divided(frame, ordinary_size):
     rng = np.random.default_rng(2)
     baskets = [(rng.choice(120, size, replace=False) - 20).tolist() for size in [110, 90, 60, 1] + [9, 9, 2] * 50]
     pairs = frame(PAIRS, [(user, item) for user, basket in enumerate(baskets) for item in basket])
-    assert rows(covisitation(pairs, 8, piece_size)) == brute_force_partners(baskets, 8)
+    assert rows(covisitation(pairs, 8, ordinary_size)) == brute_force_partners(baskets, 8)
+
+
+@pytest.mark.parametrize("block_size", [1_000, 50])
+def test_hundreds_of_large_baskets_are_counted_without_their_pairs(frame, monkeypatch, block_size):
+    rng = np.random.default_rng(4)
+    sections = [range(start, start + 100) for start in (0, 50, 200)]
+    baskets = [rng.choice(section, size, replace=False).tolist() for section in sections for size in [30, 4] * 100]
+    pairs = frame(PAIRS, [(user, item) for user, basket in enumerate(baskets) for item in basket])
+    expanded, count_pairs = [], counting._ordinary_scores
+    monkeypatch.setattr(counting, "_ordinary_scores", lambda given: expanded.append(given) or count_pairs(given))
+    assert rows(covisitation(pairs, 8, 20, block_size)) == brute_force_partners(baskets, 8)
+    assert [given.count() for given in expanded] == [4 * 300]
 
 
 def test_a_crawler_of_the_whole_catalogue_is_never_expanded(spark, frame):
