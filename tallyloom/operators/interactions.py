@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.parsing import MICROS_PER_DAY, instant
 from tallyloom.operators.ordering import global_rank, top_k
-from tallyloom.operators.partitioning import lookup
+from tallyloom.operators.partitioning import broadcast_if_small, lookup
 from tallyloom.sources.local import local_frame
-from tallyloom.sources.workspace import RollingResult
+from tallyloom.sources.workspace import RollingResult, materialize
 
 PAIR = ["user_id", "item_id"]
 
@@ -39,16 +40,24 @@ def filter_min_support(pairs: DataFrame, min_items: int = 2, min_users: int = 3)
 def support_core(pairs: DataFrame, min_items: int = 2, min_users: int = 3) -> DataFrame:
     """The largest subset that :func:`filter_min_support` leaves unchanged, however many passes it takes.
 
-    A pass counts the items after it has removed the rare users, which halves the passes that a cascade needs.
+    The pairs are stored and counted once. Users and items then take turns: the ids that have just become rare are
+    removed, and only their pairs are taken off the other side's counts.
     """
-    stored = RollingResult()
-    core = stored.replace_with(pairs)
-    size, previous = core.count(), None
-    while size != previous:
-        core = _without_rare(core, core, "user_id", min_items)
-        core = stored.replace_with(_without_rare(core, core, "item_id", min_users))
-        size, previous = core.count(), size
-    return core
+    pairs, minimum = materialize(pairs), {"user_id": min_items, "item_id": min_users}
+    stored = {key: RollingResult() for key in PAIR}
+    counts = {key: stored[key].replace_with(pairs.groupBy(key).count()) for key in PAIR}
+    for turn, (key, other) in enumerate(itertools.cycle(itertools.permutations(PAIR))):
+        is_rare = F.col("count") < minimum[key]
+        rare = counts[key].where(is_rare).select(key)
+        if not rare.isEmpty():
+            lost = pairs.join(broadcast_if_small(rare), key, "left_semi").groupBy(other).agg(F.count("*").alias("lost"))
+            left = (F.col("count") - F.zeroifnull("lost")).alias("count")
+            counts[other] = stored[other].replace_with(counts[other].join(lost, other, "left").select(other, left))
+            counts[key] = counts[key].where(~is_rare)
+        elif turn > 0:
+            break
+    core = lookup(pairs, counts["user_id"], "user_id", "left_semi")
+    return lookup(core, counts["item_id"], "item_id", "left_semi").select(*pairs.columns)
 
 
 def item_audience(pairs: DataFrame) -> DataFrame:

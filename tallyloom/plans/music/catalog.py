@@ -11,12 +11,12 @@ from tallyloom.functions.numeric import ratio
 from tallyloom.operators.cleaning import normalize_id_arrays, prune_unknown_ids
 from tallyloom.operators.joins import catalog_entries, orphan_report
 from tallyloom.operators.partitioning import union_all
-from tallyloom.operators.profiling import condition_report, duplicate_report, empty_array_report
+from tallyloom.operators.profiling import duplicate_report, empty_array_report
 from tallyloom.plans.music.plays import PREPARED_TABLES
 from tallyloom.session import concurrently
 from tallyloom.sources.files import write_json, write_parquet
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.workspace import output_folder
+from tallyloom.sources.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -54,16 +54,30 @@ def music_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     def known(kind: str) -> DataFrame:
         return catalog.where(F.col("type") == kind).select("id")
 
+    played = materialize(_play_counts(plays))
     checks = {f"unknown_{name}": orphan_report(tracks, name, known(kind)) for name, kind in ID_LISTS.items()} | {
         "unnamed_tracks": orphan_report(tracks, "track_id", known("track")),
-        "unknown_played_tracks": orphan_report(plays, "track_id", tracks.select("track_id"), distinct=True),
+        "unknown_played_tracks": orphan_report(played, "track_id", tracks.select("track_id"), distinct=True),
         "repeated_tracks": duplicate_report(tracks, ["track_id"]),
-        "repeated_plays": duplicate_report(plays, ["user_id", "track_id", "track_seq"]),
-        "repeated_pairs": duplicate_report(plays, ["user_id", "track_id"]),
     }
-    reports = [
-        empty_array_report(tracks, list(ID_LISTS)),
-        condition_report(plays, {"missing_times": F.col("started_at").isNull()}),
-        *[report.withColumn("check_name", F.lit(name)) for name, report in checks.items()],
-    ]
-    return union_all(reports).withColumn("share", ratio("found", "total"))
+    for name in ("repeated_plays", "repeated_pairs", "missing_times"):
+        checks[name] = played.agg(F.zeroifnull(F.sum(name)).alias("found"), F.zeroifnull(F.sum("plays")).alias("total"))
+    reports = [report.withColumn("check_name", F.lit(name)) for name, report in checks.items()]
+    audit = union_all([empty_array_report(tracks, list(ID_LISTS)), *reports])
+    return audit.withColumn("share", ratio("found", "total"))
+
+
+def _play_counts(plays: DataFrame) -> DataFrame:
+    """Per track, everything that the audit asks of the play log, from one scan. Nulls compare equal."""
+    numbered = plays.groupBy("user_id", "track_id", "track_seq").agg(
+        F.count("*").alias("plays"), F.count("started_at").alias("timed")
+    )
+    pairs = numbered.groupBy("user_id", "track_id").agg(
+        F.sum("plays").alias("plays"), F.sum("timed").alias("timed"), F.count("*").alias("numbers")
+    )
+    return pairs.groupBy("track_id").agg(
+        F.sum("plays").alias("plays"),
+        (F.sum("plays") - F.sum("numbers")).alias("repeated_plays"),
+        (F.sum("plays") - F.count("*")).alias("repeated_pairs"),
+        (F.sum("plays") - F.sum("timed")).alias("missing_times"),
+    )

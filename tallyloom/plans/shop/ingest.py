@@ -19,17 +19,15 @@ def item_categories(properties: DataFrame) -> DataFrame:
     return latest.select("itemid", whole_number("value", max_digits=18).alias("categoryid"))
 
 
-def ingest_events(spark: SparkSession, files: str | Sequence[str], target: str, multiline: bool = True) -> DataFrame:
+def ingest_events(spark: SparkSession, files: str | Sequence[str], target: str) -> DataFrame:
     """Store CSV event exports as a typed table, without the rows that have no plausible time.
 
     The stored table also keeps the raw time, so a ``target`` named ``shop_events.parquet`` feeds all shop jobs.
     """
-    events = write_parquet(timed(read_export(spark, files, "shop_events", multiline)), target)
+    events = write_parquet(timed(read_export(spark, files, "shop_events")), target)
     return events.select("ts", "event_date", "visitorid", "event", "itemid", "transactionid")
 
 
-def ingest_item_categories(
-    spark: SparkSession, files: str | Sequence[str], target: str, multiline: bool = True
-) -> DataFrame:
+def ingest_item_categories(spark: SparkSession, files: str | Sequence[str], target: str) -> DataFrame:
     """Store each item's latest category from CSV exports of the property log."""
-    return write_parquet(item_categories(read_export(spark, files, "item_properties", multiline)), target)
+    return write_parquet(item_categories(read_export(spark, files, "item_properties")), target)

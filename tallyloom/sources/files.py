@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.sources.filesystem import Location
@@ -44,15 +45,24 @@ def read_csv(
     schema: StructType | str,
     columns: Sequence[str] | None = None,
     where: Column | None = None,
-    multiline: bool = False,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """CSV files with headers as one table, filtered and narrowed while they are parsed.
 
-    Pass ``multiline`` if values may hold line breaks. Spark then reads each file in one task, so a
-    large export should come in many files.
+    A file with line breaks inside quoted values can only be read by one task. Unless ``multiline`` says whether the
+    files are of that kind, a parallel scan finds those with an unclosed quote on some line; all others are split.
     """
-    reader = spark.read.schema(schema).options(**_CSV_DIALECT, multiLine=multiline)
-    table = reader.csv([paths] if isinstance(paths, str) else list(paths))
+    paths = [paths] if isinstance(paths, str) else list(paths)
+
+    def parsed(whole_files: bool) -> DataFrame:
+        return spark.read.schema(schema).options(**_CSV_DIALECT, multiLine=whole_files).csv(paths)
+
+    table = parsed(bool(multiline))
+    if multiline is None:
+        file, quotes = F.col("_metadata.file_path"), F.regexp_count("value", F.lit('"'))
+        unclosed = spark.read.text(paths).where(F.col("value").contains('"') & (quotes % 2 == 1))
+        if names := [name for (name,) in unclosed.select(file).distinct().collect()]:
+            table = table.where(~file.isin(names)).union(parsed(True).where(file.isin(names)))
     if where is not None:
         table = table.where(where)
     return table.select(*columns) if columns else table

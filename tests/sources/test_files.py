@@ -7,7 +7,7 @@ from tallyloom.sources.database import read_jdbc
 from tallyloom.sources.files import export_table, read_csv, read_json, read_parquet, write_json, write_parquet
 from tallyloom.sources.filesystem import Location
 from tallyloom.sources.local import collect_bounded
-from tests.support import rows
+from tests.support import rows, session_settings
 
 
 def test_csv_keeps_awkward_text_long_ids_and_every_digit(spark, frame, tmp_path):
@@ -17,6 +17,15 @@ def test_csv_keeps_awkward_text_long_ids_and_every_digit(spark, frame, tmp_path)
     assert rows(read_csv(spark, str(tmp_path), table.schema, multiline=True)) == rows(table)
 
 
+def test_only_files_with_quoted_line_breaks_are_read_by_one_task(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("id,text\n" + "".join(f'{n},"a ""b"""\n' for n in range(2_000)))
+    (tmp_path / "with breaks 100%.csv").write_text("id,text\n" + "".join(f'{n},"a\nb"\n' for n in range(2_000)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4_096}):
+        found = rows(read_csv(spark, str(tmp_path), "id int, text string").withColumn("task", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(n, text) for n in range(2_000) for text in ("a\nb", 'a "b"')]
+    assert len({task for _, text, task in found if text == 'a "b"'}) > 5
+
+
 def test_several_csv_files_are_one_filtered_table(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,kind\n1,x\n2,y\n")
     (tmp_path / "b.csv").write_text("id,kind\r\n3,x\r\n")
