@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.sources.files import read_parquet
 from tallyloom.sources.filesystem import Location, OwnFolder
 from tallyloom.sources.local import local_frame
 
+BUCKET_BYTES = 8 << 20
+MAX_BUCKETS = 1 << 14
+_BUCKET = "key_bucket"
+
 
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``updates``, and those of ``target`` whose keys they do not have."""
@@ -31,11 +35,15 @@ class BatchId(NamedTuple):
 
 @dataclass(frozen=True)
 class _Commit:
-    """One version of a table: its folders with their sizes, oldest first, and each stream's last batch."""
+    """One version of a table: its folders with their sizes, oldest first, and each stream's last batch.
+
+    ``buckets`` has the number of buckets of each folder that is divided.
+    """
 
     version: int = 0
     folders: dict[str, int] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    buckets: dict[str, int] = field(default_factory=dict)
 
 
 class KeyedTable:
@@ -44,7 +52,8 @@ class KeyedTable:
     A merge writes its rows to a new folder and then publishes a small commit file that lists the live
     folders. A job that stops in between leaves the table as it was. The work of a merge follows the
     size of the change, not of the table: folders are reconciled when they are read, and folded into
-    one only with others of their own size, which keeps their number logarithmic.
+    one only with others of their own size, which keeps their number logarithmic. A large folder is
+    divided into buckets by a hash of the first key and sorted, so that reading a few keys opens a few files.
 
     By default a row replaces the older rows with its ``keys``, which must not be null. ``combine``
     sets another rule, such as adding counts. It reduces the old and new rows of each key, and must give
@@ -74,13 +83,18 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that agree with one of its rows of key columns.
 
-        The range of its first column reaches the scans, so asking for recent times skips the older files.
+        ``matching`` must have the first key. Of large folders only its buckets are read, and the range of its
+        values reaches the scans.
         """
-        parts = [self._folder(name) for name in self._latest().folders]
-        if parts and matching is not None:
-            leading = F.col(matching.columns[0])
-            (bounds,) = matching.agg(F.min(leading), F.max(leading)).toArrow().to_pylist()
-            in_range = leading.between(*map(F.lit, bounds.values()))
+        commit, buckets, in_range = self._latest(), {}, F.lit(True)
+        if commit.buckets and matching is not None:
+            first = self.keys[0]
+            summary = matching.agg(F.min(first), F.max(first), F.collect_set(self._bucket(MAX_BUCKETS)))
+            low, high, touched = summary.toArrow().to_pylist()[0].values()
+            buckets = {name: {bucket % count for bucket in touched} for name, count in commit.buckets.items()}
+            in_range = F.col(first).between(F.lit(low), F.lit(high))
+        parts = [self._folder(name, buckets.get(name)) for name in commit.folders]
+        if matching is not None:
             parts = [part.where(in_range).join(matching, matching.columns, "left_semi") for part in parts]
         return self._reconcile(parts)
 
@@ -93,14 +107,24 @@ class KeyedTable:
         if batch and before.batches.get(batch.stream, -1) >= batch.number:
             return
         folded = _due_for_folding(before.folders)
-        target = OwnFolder(self._spark, self.path, f"rows-{before.version + 1}")
         parts = [*map(self._folder, folded), rows.select(*self.schema.names).to(self.schema.toNullable())]
-        merged = self._reconcile(parts)
-        (merged.sortWithinPartitions(*self.keys) if folded and self.keys else merged).write.parquet(target.path)
-
-        kept = {name: size for name, size in before.folders.items() if name not in folded}
-        batches = before.batches | ({batch.stream: batch.number} if batch else {})
-        after = _Commit(before.version + 1, kept | {target.name: target.size()}, batches)
+        count = self._bucket_count(sum(before.folders[name] for name in folded))
+        target = self._write(self._reconcile(parts), before.version + 1, count)
+        if (needed := self._bucket_count(target.size())) > 2 * count:
+            # The size of a change is known only once it is written. A large one is divided now.
+            undivided, count = target, needed
+            target = self._write(self._folder(undivided.name), before.version + 1, count)
+            undivided.remove()
+
+        def kept(per_folder: dict[str, int]) -> dict[str, int]:
+            return {name: value for name, value in per_folder.items() if name not in folded}
+
+        after = _Commit(
+            before.version + 1,
+            kept(before.folders) | {target.name: target.size()},
+            before.batches | ({batch.stream: batch.number} if batch else {}),
+            kept(before.buckets) | ({target.name: count} if count > 1 else {}),
+        )
         self._commit_file(after.version).publish_text(json.dumps(asdict(after)))
         self._known = after
         self._written.append(target)
@@ -125,8 +149,28 @@ class KeyedTable:
             self._known = _Commit(**json.loads(self._commit_file(version).read_text()))
         return self._known
 
-    def _folder(self, name: str) -> DataFrame:
-        return read_parquet(self._spark, f"{self.path}/{name}", self.schema)
+    def _bucket(self, count: int) -> Column:
+        first = self.schema[self.keys[0]]
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), F.lit(count))
+
+    def _bucket_count(self, size: int) -> int:
+        """A power of two, so that a key's bucket in any folder follows from its bucket among ``MAX_BUCKETS``."""
+        return min(MAX_BUCKETS, 2 ** math.ceil(math.log2(max(1, size / BUCKET_BYTES)))) if self.keys else 1
+
+    def _write(self, rows: DataFrame, version: int, buckets: int) -> OwnFolder:
+        target, divided_by = OwnFolder(self._spark, self.path, f"rows-{version}"), []
+        if buckets > 1:
+            rows, divided_by = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET), [_BUCKET]
+            rows = rows.sortWithinPartitions(_BUCKET, *self.keys)
+        rows.write.partitionBy(*divided_by).parquet(target.path)
+        return target
+
+    def _folder(self, name: str, buckets: set[int] | None = None) -> DataFrame:
+        folder = Location(self._spark, self.path) / name
+        paths = [folder.path]
+        if buckets is not None:
+            paths = [part.path for bucket in sorted(buckets) if (part := folder / f"{_BUCKET}={bucket}").exists()]
+        return self._spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
     def _reconcile(self, parts: list[DataFrame]) -> DataFrame:
         if not parts:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -136,12 +137,10 @@ def service_dashboard_stream(
     states = [view.summary.table(stream, f"{table.path}/state") for view in views]
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
-        rows.persist()
-        try:
-            changed = map_concurrently(spark, lambda n: views[n].refresh(states[n], rows, batch), range(len(views)))
-            table.merge(union_all(changed), batch)
-        finally:
-            rows.unpersist()
+        with ExitStack() as held:
+            held.callback(rows.persist().unpersist)
+            refreshes = [view.refresh(state, rows, batch) for view, state in zip(views, states, strict=True)]
+            table.merge(union_all(map_concurrently(spark, held.enter_context, refreshes)), batch)
 
     return for_each_batch(stream, handle, table, pace)
 

@@ -18,7 +18,7 @@ def music_live_lists(
     spark: SparkSession, data_dir: str, tables_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep every listener's blended list current, serving from the tables built into ``tables_dir``."""
-    stored = ServingTables.load(spark, tables_dir).packed(STORED_LENGTH).frozen()
+    stored = ServingTables.load(spark, tables_dir).packed(STORED_LENGTH)
     return maintain_lists(
         with_operator_names(pace.read(spark, data_dir, "interactions")),
         lambda plays: plays.select("user_id").distinct(),

@@ -13,7 +13,7 @@ from tallyloom.plans.listings.layout import FEATURES
 from tallyloom.plans.price.params import DEFAULTS, PriceParams
 from tallyloom.plans.price.scoring import load_for_service, saved_model_path
 from tallyloom.sources.keyed_table import BatchId, KeyedTable
-from tallyloom.sources.workspace import output_folder
+from tallyloom.sources.workspace import output_folder, temporary
 from tallyloom.streaming.runner import CATCH_UP, Pace, for_each_batch, no_rows
 
 
@@ -42,10 +42,11 @@ def answer_requests(requests: DataFrame, model: Regressor | None, folder: str, p
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
         label = f"{batch.stream}/{batch.number}"
-        retried = answers.read(matching=rows.select("request_id").distinct())
-        fresh = rows.distinct().join(retried, "request_id", "left_anti")
-        answers.merge(answered(fresh, label), batch)
-        counts.merge(value_counts(answers.read().where(F.col("batch") == label), "status", "requests"), batch)
+        with temporary(rows.select("request_id").distinct()) as ids:
+            fresh = rows.join(answers.read(matching=ids), "request_id", "left_anti")
+            answers.merge(answered(fresh, label).distinct(), batch)
+            own = answers.read(matching=ids).where(F.col("batch") == label)
+            counts.merge(value_counts(own, "status", "requests"), batch)
 
     return for_each_batch(requests, handle, answers, pace).drop("batch")
 

@@ -7,7 +7,8 @@ took. A batch replayed after a stop is then skipped, and every row counts exactl
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyloom.sources.keyed_table import BatchId, KeyedTable
 from tallyloom.sources.local import local_frame
 from tallyloom.sources.tables import stream_table
+from tallyloom.sources.workspace import temporary
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -65,10 +67,11 @@ class View:
     scope: Sequence[str]
     finish: Transform
 
-    def refresh(self, state: KeyedTable, rows: DataFrame, batch: BatchId) -> DataFrame:
-        """Merge a batch into the state and return the results that it has changed."""
-        changes = self.summary.reduce(rows)
-        return self.finish(merge_and_read(state, changes, changes.select(*self.scope).distinct(), batch))
+    @contextmanager
+    def refresh(self, state: KeyedTable, rows: DataFrame, batch: BatchId) -> Iterator[DataFrame]:
+        """Reduce a batch once and merge it into the state. The block gets the results that it has changed."""
+        with temporary(self.summary.reduce(rows)) as changes:
+            yield self.finish(merge_and_read(state, changes, changes.select(*self.scope).distinct(), batch))
 
 
 def merge_and_read(state: KeyedTable, changes: DataFrame, touched: DataFrame, batch: BatchId) -> DataFrame:
@@ -110,6 +113,7 @@ def maintain_view(stream: DataFrame, view: View, table: KeyedTable, pace: Pace =
     state = view.summary.table(stream, f"{table.path}/state")
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
-        table.merge(view.refresh(state, rows, batch), batch)
+        with view.refresh(state, rows, batch) as changed:
+            table.merge(changed, batch)
 
     return for_each_batch(stream, handle, table, pace)

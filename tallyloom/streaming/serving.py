@@ -12,6 +12,7 @@ from tallyloom.operators.serving import list_rows
 from tallyloom.plans.serving_tables import ServingLists
 from tallyloom.session import concurrently
 from tallyloom.sources.keyed_table import BatchId, KeyedTable
+from tallyloom.sources.workspace import new_folder, temporary
 from tallyloom.streaming.runner import CATCH_UP, Pace, Summary, Transform, for_each_batch, merge_and_read
 
 
@@ -37,13 +38,25 @@ def maintain_lists(
     lists = KeyedTable(spark, f"{folder}/lists", "user_id long, items array<long>, is_fallback boolean", ["user_id"])
     histories = history.table(events, f"{lists.path}/state")
     counts = list_counts(spark, folder)
+    neighbours, personal = concurrently(
+        spark, lambda: _keyed_copy(stored.neighbours, "item_id"), lambda: _keyed_copy(stored.personal, "user_id")
+    )
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
-        users = users_of(rows)
-        recent = merge_and_read(histories, history.reduce(rows), users, batch)
-        # A small batch's users filter the scan of the personal lists, where an outer join would shuffle them all.
-        fresh = recommend(users, recent, stored._replace(personal=stored.personal.join(users, "user_id", "left_semi")))
-        tally = fresh.agg(F.count("*").alias("lists"), F.count_if("is_fallback").alias("fallbacks"))
-        concurrently(spark, lambda: lists.merge(fresh, batch), lambda: counts.merge(tally, batch))
+        with temporary(users_of(rows)) as users:
+            recent = merge_and_read(histories, history.reduce(rows), users, batch)
+            items = recent.select("item_id").distinct()
+            needed = ServingLists(neighbours.read(items), personal.read(users), stored.popular)
+            lists.merge(recommend(users, recent, needed), batch)
+            written = lists.read(users)
+            counts.merge(written.agg(F.count("*").alias("lists"), F.count_if("is_fallback").alias("fallbacks")), batch)
 
     return list_rows(for_each_batch(events, handle, lists, pace))
+
+
+def _keyed_copy(lists: DataFrame, key: str) -> KeyedTable:
+    """A private copy that survives the next retraining, and of which a batch reads only its own keys."""
+    spark = lists.sparkSession
+    table = KeyedTable(spark, new_folder(spark, "serving-lists"), lists.schema, [key])
+    table.merge(lists)
+    return table

@@ -95,7 +95,7 @@ def shop_serving_stream(
 ) -> DataFrame:
     """Keep every visitor's blended list current, and count the lists that fell back to popular items."""
     k = params.list_length
-    stored = serving_tables(read_events(spark, data_dir), tables_dir, params).packed(k).frozen()
+    stored = serving_tables(read_events(spark, data_dir), tables_dir, params).packed(k)
     return maintain_lists(
         pace.read(spark, data_dir, "shop_events"),
         visitors,
