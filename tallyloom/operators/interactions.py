@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,15 +18,17 @@ from tallyloom.sources.workspace import RollingResult, materialize
 PAIR = ["user_id", "item_id"]
 
 
-def interaction_strength(events: DataFrame, weights: Mapping[str, int] | None = None) -> DataFrame:
+def interaction_strength(
+    events: DataFrame, weights: Mapping[str, int] | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """The ``strength`` of each user and item: its row count, or the sum of its events' ``weights``.
 
-    Other kinds of ``event`` weigh 0, and pairs of strength 0 stay.
+    Other kinds of ``event`` weigh 0, and pairs of strength 0 stay. ``by`` divides the sums further.
     """
     weight = F.lit(1 if weights is None else 0)
     for kind, value in (weights or {}).items():
         weight = F.when(F.col("event") == kind, value).otherwise(weight)
-    return events.groupBy(*PAIR).agg(F.sum(weight).alias("strength"))
+    return events.groupBy(*by, *PAIR).agg(F.sum(weight).alias("strength"))
 
 
 def filter_min_support(pairs: DataFrame, min_items: int = 2, min_users: int = 3) -> DataFrame:

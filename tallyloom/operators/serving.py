@@ -36,7 +36,7 @@ def personal_lists(personal: DataFrame, k: int) -> DataFrame:
     return _packed(personal, "user_id", k, "item_id").selectExpr("user_id", "entries.item_id AS items")
 
 
-def list_rows(lists: DataFrame, *columns: str) -> DataFrame:
+def list_rows(lists: DataFrame, *columns: Column | str) -> DataFrame:
     """One ``(user_id, rank, item_id)`` row per entry, with its ``score`` if any and the given columns."""
     # A plain explode makes Spark test for empty lists first, which computes every list several times over.
     entries = lists.select("*", F.posexplode_outer("items").alias("position", "item_id")).dropna(subset=["position"])
@@ -98,8 +98,16 @@ def exclude_seen(lists: DataFrame, recent: DataFrame) -> DataFrame:
 
 def blend_interleave(online: DataFrame, offline: DataFrame, k: int = 100) -> DataFrame:
     """For each user of ``offline``: both lists in turn, online first, without repeats and cut to ``k``."""
-    blended = F.array_distinct(interleave("online", "items"))
-    return _side_by_side(online, offline).withColumn("items", head(blended, k)).drop("online")
+    return _side_by_side(online, offline).withColumn("items", _interleaved(k)).drop("online")
+
+
+def blended_rows(online: DataFrame, offline: DataFrame, k: int = 100) -> DataFrame:
+    """The :func:`list_rows` of :func:`blend_interleave`, with each entry's ``source`` and ``is_fallback``."""
+    both = _side_by_side(online, offline).withColumn("offline", F.col("items")).withColumn("items", _interleaved(k))
+    online_turn, offline_turn = (F.array_position(side, F.col("item_id")) for side in ("online", "offline"))
+    came_online = (online_turn > 0) & ((offline_turn == 0) | (online_turn <= offline_turn))
+    source = F.when(came_online, "online").otherwise("offline").alias("source")
+    return list_rows(both, source, "is_fallback")
 
 
 def blend_with_backfill(online: DataFrame, offline: DataFrame, popular: Sequence[int], k: int = 100) -> DataFrame:
@@ -126,6 +134,10 @@ def _packed(ranked: DataFrame, owner: str, k: int, *columns: str) -> DataFrame:
     return ranked.where(F.col("rank") <= k).groupBy(owner).agg(in_order.alias("entries"))
 
 
+def _interleaved(k: int) -> Column:
+    return head(F.array_distinct(interleave("online", "items")), k)
+
+
 def _side_by_side(online: DataFrame, offline: DataFrame) -> DataFrame:
     both = offline.join(online.select("user_id", F.col("items").alias("online")), "user_id", "left")
     return both.withColumn("online", or_empty("online"))

@@ -22,7 +22,10 @@ _OPERATOR_NAMES = {"visitorid": "user_id", "itemid": "item_id"}
 
 @dataclass(frozen=True)
 class ShopParams:
-    """The defaults are the production settings. Times without a zone are UTC."""
+    """The defaults are the production settings. Times without a zone are UTC.
+
+    ``popular_pool`` is the number of popular items among every visitor's candidates.
+    """
 
     split_date: datetime = datetime(2015, 9, 1)
     min_items: int = 2
@@ -30,6 +33,7 @@ class ShopParams:
     neighbours: int = 50
     neighbour_recall: float = 1.0
     list_length: int = 100
+    popular_pool: int = 100
     label_quantile: float = 0.8
     fallback_quantile: float = 0.6
     negatives: int = 4
@@ -49,10 +53,10 @@ def timed(raw: DataFrame) -> DataFrame:
     return parse_event_time(raw, "timestamp_ms")
 
 
-def usable(raw: DataFrame) -> DataFrame:
-    """``(user_id, item_id, event, ts)`` of the raw events that have a visitor, an item and a time."""
+def usable(raw: DataFrame, *more: str) -> DataFrame:
+    """``(user_id, item_id, event, ts, *more)`` of the raw events that have a visitor, an item and a time."""
     identified = raw.where(F.col("visitorid").isNotNull() & F.col("itemid").isNotNull())
-    return with_operator_names(timed(identified)).select("user_id", "item_id", "event", "ts")
+    return with_operator_names(timed(identified)).select("user_id", "item_id", "event", "ts", *more)
 
 
 def cart_adds(events: DataFrame) -> DataFrame:

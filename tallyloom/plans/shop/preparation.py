@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.parsing import epoch_millis
-from tallyloom.operators.interactions import filter_min_support, interaction_strength, support_core
+from tallyloom.operators.interactions import PAIR, filter_min_support, interaction_strength, support_core
 from tallyloom.operators.joins import restrict_to_known
+from tallyloom.operators.monitoring import add_up
 from tallyloom.operators.splits import quantile_time_split
 from tallyloom.plans.shop.events import (
     CART_ADD,
@@ -22,10 +24,12 @@ from tallyloom.plans.shop.events import (
     with_shop_names,
 )
 from tallyloom.sources.files import read_parquet, write_parquet
-from tallyloom.sources.workspace import materialize, output_folder
+from tallyloom.sources.keyed_table import KeyedTable
+from tallyloom.sources.workspace import materialize, output_folder, temporary
 
 _PAIRS_SCHEMA = "visitorid long, itemid long, strength long"
 _TEST_SCHEMA = "visitorid long, itemid long, event string, ts timestamp"
+_MILLIS_PER_DAY = 86_400_000
 
 
 class Prepared(NamedTuple):
@@ -36,12 +40,16 @@ class Prepared(NamedTuple):
 
     @classmethod
     def of(cls, raw: DataFrame, params: ShopParams) -> Prepared:
-        pairs = materialize(_training_pairs(raw, params))
+        with temporary(_all_pairs(raw, params)) as weighed:
+            pairs = materialize(_supported(weighed, params))
         return cls(pairs, _test_events(raw, pairs, params))
 
     @classmethod
-    def write(cls, raw: DataFrame, folder: str, params: ShopParams) -> Prepared:
-        pairs = write_parquet(with_shop_names(_training_pairs(raw, params)), f"{folder}/training_pairs")
+    def write(cls, raw: DataFrame, folder: str, params: ShopParams, strengths_dir: str | None = None) -> Prepared:
+        """``strengths_dir``, the folder of a strength stream that has caught up, spares reading the older log."""
+        source = _pairs_from_stored(raw, strengths_dir, params) if strengths_dir else _all_pairs(raw, params)
+        with temporary(source) as weighed:
+            pairs = write_parquet(with_shop_names(_supported(weighed, params)), f"{folder}/training_pairs")
         write_parquet(with_shop_names(_test_events(raw, with_operator_names(pairs), params)), f"{folder}/test_events")
         return cls.read(raw.sparkSession, folder)
 
@@ -58,6 +66,12 @@ class Prepared(NamedTuple):
         return self.test.select("user_id").distinct()
 
 
+def daily_strengths(spark: SparkSession, folder: str) -> KeyedTable:
+    """The strength that each pair gained on each day, so that training can stop at any split date."""
+    keys, schema = ["event_date", *PAIR], "event_date date, user_id long, item_id long, strength long"
+    return KeyedTable(spark, f"{folder}/strengths/daily", schema, keys, lambda rows: add_up(rows, keys))
+
+
 def shop_prepare(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, params: ShopParams = DEFAULTS
 ) -> DataFrame:
@@ -83,8 +97,19 @@ def _all_pairs(raw: DataFrame, params: ShopParams) -> DataFrame:
     return interaction_strength(usable(raw.where(_is_training(params))), EVENT_WEIGHTS)
 
 
-def _training_pairs(raw: DataFrame, params: ShopParams) -> DataFrame:
-    return filter_min_support(materialize(_all_pairs(raw, params)), params.min_items, params.min_visitors)
+def _pairs_from_stored(raw: DataFrame, strengths_dir: str, params: ShopParams) -> DataFrame:
+    """:func:`_all_pairs` from the stored days before the split, and the log of the split's own day."""
+    stored = daily_strengths(raw.sparkSession, strengths_dir)
+    if not stored.exists():
+        raise FileNotFoundError(f"no strengths are stored in {strengths_dir}")
+    midnight = epoch_millis(params.split_date) // _MILLIS_PER_DAY * _MILLIS_PER_DAY
+    whole_days = stored.read().where(F.col("event_date") < datetime.fromtimestamp(midnight / 1000, UTC).date())
+    rest = _all_pairs(raw.where(F.col("timestamp_ms") >= midnight), params)
+    return add_up(whole_days.drop("event_date").unionByName(rest), PAIR)
+
+
+def _supported(pairs: DataFrame, params: ShopParams) -> DataFrame:
+    return filter_min_support(pairs, params.min_items, params.min_visitors)
 
 
 def _test_events(raw: DataFrame, pairs: DataFrame, params: ShopParams) -> DataFrame:

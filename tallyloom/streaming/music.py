@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans.music.plays import with_operator_names
-from tallyloom.plans.music.serving import STORED_LENGTH, blended_lists, recent_plays
+from tallyloom.plans.music.serving import LISTS, ListParams, blended_lists, recent_plays
 from tallyloom.plans.serving_tables import ServingTables
 from tallyloom.sources.workspace import output_folder
 from tallyloom.streaming.runner import CATCH_UP, Pace, Summary
@@ -15,16 +17,21 @@ RECENT_PLAYS = Summary("recent_plays", ["user_id"], recent_plays, recent_plays)
 
 
 def music_live_lists(
-    spark: SparkSession, data_dir: str, tables_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    tables_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    lists: ListParams = LISTS,
 ) -> DataFrame:
     """Keep every listener's blended list current, serving from the tables built into ``tables_dir``."""
-    stored = ServingTables.load(spark, tables_dir).packed(STORED_LENGTH)
+    stored = ServingTables.load(spark, tables_dir).packed(lists.stored_length)
     return maintain_lists(
         with_operator_names(pace.read(spark, data_dir, "interactions")),
         lambda plays: plays.select("user_id").distinct(),
         RECENT_PLAYS,
         stored,
-        blended_lists,
+        partial(blended_lists, lists=lists),
         output_folder(spark, out_dir),
         pace,
     )

@@ -20,10 +20,12 @@ from tallyloom.plans.shop.events import (
     visitors,
     with_shop_names,
 )
+from tallyloom.plans.shop.preparation import daily_strengths
 from tallyloom.plans.shop.serving import blended_lists, recent_items, serving_tables
 from tallyloom.sources.files import read_parquet
-from tallyloom.sources.workspace import materialize, output_folder
-from tallyloom.streaming.runner import CATCH_UP, Pace, Summary, maintain_summary
+from tallyloom.sources.keyed_table import BatchId, KeyedTable
+from tallyloom.sources.workspace import materialize, output_folder, temporary
+from tallyloom.streaming.runner import CATCH_UP, Pace, Summary, for_each_batch, maintain_summary
 from tallyloom.streaming.serving import maintain_lists
 
 DAILY_FUNNEL = Summary(
@@ -32,12 +34,6 @@ DAILY_FUNNEL = Summary(
     reduce=lambda raw: funnel_counts(timed(raw), ["event_date"]).select("*", add_rate()),
     combine=lambda days: add_up(days.drop("add_rate"), ["event_date"]).select("*", add_rate()),
 )
-STRENGTHS = Summary(
-    "strengths",
-    ["visitorid", "itemid"],
-    reduce=lambda raw: with_shop_names(interaction_strength(usable(raw), EVENT_WEIGHTS)),
-    combine=lambda pairs: add_up(pairs, ["visitorid", "itemid"]),
-)
 RECENT_ITEMS = Summary("recent_items", ["user_id"], reduce=recent_items, combine=recent_events)
 
 
@@ -52,9 +48,21 @@ def shop_daily_funnel_stream(
 def shop_strength_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the strength of every visitor and item current, so that retraining need not reread the log."""
-    events = pace.read(spark, data_dir, "shop_events")
-    return maintain_summary(events, STRENGTHS, output_folder(spark, out_dir), pace)
+    """Keep the strength of every visitor and item current, so that retraining need not reread the log.
+
+    It is also kept per day, which retraining reads if it is given this job's folder as ``strengths_dir``.
+    """
+    folder, keys = output_folder(spark, out_dir), ["visitorid", "itemid"]
+    per_pair = partial(add_up, keys=keys)
+    totals = KeyedTable(spark, f"{folder}/strengths", "visitorid long, itemid long, strength long", keys, per_pair)
+    days = daily_strengths(spark, folder)
+
+    def handle(raw: DataFrame, batch: BatchId) -> None:
+        with temporary(interaction_strength(usable(raw, "event_date"), EVENT_WEIGHTS, ["event_date"])) as gained:
+            days.merge(gained, batch)
+            totals.merge(per_pair(with_shop_names(gained.drop("event_date"))), batch)
+
+    return for_each_batch(pace.read(spark, data_dir, "shop_events"), handle, totals, pace)
 
 
 def shop_recent_items_stream(

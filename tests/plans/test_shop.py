@@ -1,15 +1,20 @@
+import itertools
 import json
-from datetime import date
+from collections import defaultdict
+from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.operators.factors import Factorisation
 from tallyloom.operators.trees import Boosting, Predictor
+from tallyloom.plans.serving_tables import ServingTables
 from tallyloom.plans.shop import candidates, evaluation, ingest, ranking, reports, serving, sql
 from tallyloom.plans.shop.events import ShopParams
 from tallyloom.sources.tables import read_table
-from tests.support import assert_matches_sql, ranked_lists, rows, run_sql, sample_data
+from tallyloom.streaming.shop import shop_strength_stream
+from tests.support import assert_matches_sql, ranked_lists, read_arrow, rows, run_sql, sample_data
 
 SMALL = ShopParams(als=Factorisation(factors=16, iterations=5), ranker=Boosting(trees=2, depth=3))
 
@@ -113,6 +118,54 @@ def test_late_visitors_get_their_most_probable_candidates_and_are_served_them(sp
     assert rows(personal) == rows(spark.read.parquet(f"{retrained}/personal").drop("score"))
 
 
+def test_served_lists_equal_a_plain_blend_of_the_learned_tables(spark, data, tmp_path):
+    served = rows(serving.shop_served_lists(spark, data, str(tmp_path), params=SMALL))
+    tables = ServingTables.load(spark, str(tmp_path))
+    similar, personal = ranked_lists(tables.similar, "item_id_1", "item_id_2"), ranked_lists(tables.personal)
+    popular = [item for _, item in rows(tables.popular, "rank", "item_id")]
+    assert len(popular) == min(500, len(similar)) and {len(entries) for entries in personal.values()} == {100}
+    offers = defaultdict(list)
+    for seed in run_sql(f"FROM ({sql.RECENT_ITEMS}) WHERE rank <= 3 ORDER BY rank", data).to_pylist():
+        offers[seed["user_id"]] += similar.get(seed["item_id"], [])
+
+    expected, visitors = [], sorted(read_arrow(data, "shop_events")["visitorid"].drop_null().unique().to_pylist())
+    for user in visitors:
+        online = list(dict(sorted(offers[user], key=lambda offer: -offer[1])))[:100]
+        sources = {None: None}
+        for first, second in itertools.zip_longest(online, dict(personal[user]) if user in personal else popular[:100]):
+            sources.setdefault(first, "online")
+            sources.setdefault(second, "offline")
+        entries = enumerate(list(sources.items())[1:101], start=1)
+        expected += [(user, rank, item, source, user not in personal) for rank, (item, source) in entries]
+    assert served == expected == rows(serving.shop_served_lists(spark, data, tables_dir=str(tmp_path)))
+    counts = json.loads((tmp_path / "list_counts.json").read_text())
+    assert counts == {"lists": len(visitors), "fallbacks": len(visitors) - len(personal)}
+
+
+def test_serving_tables_change_together_or_not_at_all(spark, tmp_path):
+    old, new = spark.range(1), spark.range(2)
+    ServingTables(old, old, old).publish(str(tmp_path))
+    reader = ServingTables.load(spark, str(tmp_path))
+    with pytest.raises(Exception, match="simulated"):
+        ServingTables(new, new.where(F.raise_error("simulated").isNull()), new).publish(str(tmp_path))
+    assert [table.count() for table in ServingTables.load(spark, str(tmp_path))] == [1, 1, 1]
+    ServingTables(new, new, new).publish(str(tmp_path))
+    assert [table.count() for table in (*reader, *ServingTables.load(spark, str(tmp_path)))] == [1, 1, 1, 2, 2, 2]
+
+
+@pytest.mark.parametrize("split_date", [datetime(2015, 9, 1), datetime(2015, 9, 1, 15)])
+def test_retraining_from_stored_strengths_needs_no_old_events_and_sees_no_later_ones(spark, data, tmp_path, split_date):
+    params = ShopParams(split_date=split_date)
+    shop_strength_stream(spark, data, f"{tmp_path}/live")
+    recent = read_table(spark, data, "shop_events").where("timestamp_ms >= 1441065600000")
+    recent.write.parquet(f"{tmp_path}/shop_events.parquet")
+    ranking.shop_retrain(spark, str(tmp_path), f"{tmp_path}/stored", params, "prepare", f"{tmp_path}/live")
+    ranking.shop_retrain(spark, data, f"{tmp_path}/raw", params, "prepare")
+    for table in ("training_pairs", "test_events"):
+        stored, raw = (rows(spark.read.parquet(f"{tmp_path}/{source}/{table}")) for source in ("stored", "raw"))
+        assert stored == raw != []
+
+
 @pytest.mark.slow
 def test_the_comparison_measures_the_ranker_on_late_adds_only(spark, data, tmp_path):
     report = evaluation.shop_recommender_comparison(spark, data, str(tmp_path), SMALL)
