@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # MLlib shuffles and collects JVM objects, which Java serialisation handles slowly.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # A search checkpoints the rows of hundreds of fits, and needs each only while its fit is alive.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -23,23 +23,30 @@ def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tallyloom-", ignore_cleanup_errors=True)
 
 
-def enable_checkpoints(spark: SparkSession) -> str:
-    """Return the folder named by ``spark.checkpoint.dir`` and make sure Spark checkpoints there.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, or else the checkpoint folder that the context came with.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Only a single-machine session may have neither; it gets a temporary folder.
     """
     context = spark.sparkContext
     with _lock:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        in_use = next(iter(_scratch.get(context.applicationId, ())), None)
+        folder = spark.conf.get("spark.checkpoint.dir", None) or in_use or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
             folder = f"file://{_local_folder().name}"
-        if not context.getCheckpointDir():
-            context.setCheckpointDir(folder)
         return folder.rstrip("/")
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Have Spark checkpoint in this application's part of the shared folder, which is discarded as a whole."""
+    with _lock:
+        own = _application_folder(spark)
+        if not _holds_checkpoints(spark, own):
+            spark.sparkContext.setCheckpointDir(f"{own.path}/checkpoints")
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, inside this application's part of the shared folder."""
     return _own_folder(spark, label).path
@@ -51,11 +58,12 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove this application's intermediate results. DataFrames built on them stop working."""
+    """Remove this application's intermediate results and checkpoints. DataFrames built on them stop working."""
     with _lock:
-        made = _scratch.pop(spark.sparkContext.applicationId, {})
-    for folder in made.values():
-        folder.remove()
+        for shared, own in _scratch.pop(spark.sparkContext.applicationId, {}).items():
+            if _holds_checkpoints(spark, own):
+                spark.sparkContext.setCheckpointDir(shared)
+            own.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -99,8 +107,16 @@ class RollingResult:
 
 
 def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(spark, _application_folder(spark).path, label)
+
+
+def _application_folder(spark: SparkSession) -> OwnFolder:
     with _lock:
-        shared, made = enable_checkpoints(spark), _scratch[spark.sparkContext.applicationId]
+        shared, made = shared_folder(spark), _scratch[spark.sparkContext.applicationId]
         if shared not in made:
             made[shared] = OwnFolder(spark, shared, "tallyloom")
-        return OwnFolder(spark, made[shared].path, label)
+        return made[shared]
+
+
+def _holds_checkpoints(spark: SparkSession, folder: OwnFolder) -> bool:
+    return folder.name in (spark.sparkContext.getCheckpointDir() or "")

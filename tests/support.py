@@ -25,6 +25,8 @@ from tallyloom.streaming.runner import Pace
 
 def sample_data(scale: str) -> str:
     """The folder of the sample tables of one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
