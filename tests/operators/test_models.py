@@ -136,7 +136,8 @@ def test_the_error_of_a_trial_is_that_of_separate_fits_per_fold(train):
 
 def test_the_uplift_of_a_trial_is_that_of_separate_fits_per_fold(frame):
     rng = np.random.default_rng(3)
-    customers = [(n, x, n % 2, int(rng.random() < 0.2 + 0.6 * x * (n % 2))) for n, x in enumerate(rng.random(600).tolist())]
+    features = rng.random(600).tolist()
+    customers = [(n, x, n % 2, int(rng.random() < 0.2 + 0.6 * x * (n % 2))) for n, x in enumerate(features)]
     table = frame("user_id int, x double, treatment int, target int", customers)
     folded = assign_folds(table, ["user_id"], 2, strata=["treatment", "target"], seed=42)
 
@@ -233,11 +234,13 @@ def test_nesting_of_any_depth_is_checked_and_not_held_against_a_request(validate
         deep = '[{"]\\"": ' * 30_000 + core + "}]" * 30_000
         return f'{{"more": {deep}, "user_id": 7, "model_params": {{"a": {deep}, "b": 1}}}}'
 
-    assert validate(nested("1"), nested("1,"), nested("[}")) == [("7", True, [], []), *[(None, False, ["a", "b"], [])] * 2]
+    assert validate(nested("1")) == [("7", True, [], [])]
+    assert validate(nested("1,"), nested("[}")) == [(None, False, ["a", "b"], [])] * 2
 
 
 def test_plain_bodies_never_reach_python_and_get_the_same_answers(frame, model, monkeypatch):
-    values = ["-0", "1.5E+2", "false", "null", '"a\u00e9: 1,"', "1e999", '1, "a": "x"', '"x", "a": 2', '1, "": 1, "Z": 1']
+    values = ["-0", "1.5E+2", "false", "null", '"a\u00e9: 1,"', "1e999"]
+    values += ['1, "a": "x"', '"x", "a": 2', '1, "": 1, "Z": 1']
     users = ['" u "', "-12", "1.0", "null"]
     bodies = [f'{{"user_id":{user},\n"model_params": {{"code": 1, "a": {a}}}}} ' for a in values for user in users]
     bodies.append('{"user_id": 1, "model_params": {"A": 1}}')
