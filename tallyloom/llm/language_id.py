@@ -162,7 +162,8 @@ def _frequent(counts: DataFrame, params: LanguageParams) -> pa.Table:
         shares = join_groups(counts, totals, "level", F.col("feature")).select(
             "lang", "length", "feature", (F.col("count") / F.col("total")).alias("frequency")
         )
-        kept = shares.where((F.col("frequency") >= params.min_frequency) & (F.length("feature") <= params.max_word_chars))
+        frequent = shares.where(F.col("frequency") >= params.min_frequency)
+        kept = frequent.where(F.length("feature") <= params.max_word_chars)
         return kept.orderBy(F.desc("frequency"), "lang", "length", "feature").limit(params.max_entries).toArrow()
 
 

@@ -121,8 +121,8 @@ class PieceCodec:
             ordered = block[suffix_array]
             low = np.searchsorted(ordered, self._lower_bounds)
             found = np.searchsorted(ordered, self._upper_bounds) - low
-            occurrences = (first + suffix_array[batches.expand_ranges(low, found)]) << 32 | np.repeat(self._pieces, found)
-            occurrences.sort()
+            positions = first + suffix_array[batches.expand_ranges(low, found)]
+            occurrences = np.sort(positions << 32 | np.repeat(self._pieces, found))
             starts, pieces = occurrences >> 32, occurrences & 0xFFFFFFFF
             yield from zip(*map(memoryview, (starts, starts + self._lengths[pieces], pieces)), strict=True)
 

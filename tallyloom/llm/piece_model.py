@@ -6,8 +6,7 @@ import math
 import os
 import struct
 from collections import defaultdict
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 from itertools import pairwise
 from pathlib import Path
 
@@ -35,6 +34,7 @@ class PieceModel:
     unknown_id: int
     merges_pairs: bool
     prefix: str
+    _steps: dict[int, list[tuple[str, str, float]]] = field(default_factory=dict, repr=False, compare=False)
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether pair merging turns the text of two pieces into just these; ``left`` is -1 where nothing precedes.
@@ -43,9 +43,10 @@ class PieceModel:
         pieces are built up merge by merge, in order of score and from the left, to see if a merge across the
         boundary would come first.
         """
-        rights, lefts = self._merge_steps(right), self._merge_steps(left) if left >= 0 else None
-        if not rights or not lefts:
+        rights = self._merge_steps(right)
+        if left < 0 or not rights:
             return bool(rights)
+        lefts = self._merge_steps(left)
         i = j = 0
         while True:
             (_, inner_left, next_left), (inner_right, _, next_right) = lefts[i], rights[j]
@@ -56,17 +57,14 @@ class PieceModel:
                 return True
             i, j = (i + 1, j) if next_left >= next_right else (i, j + 1)
 
-    @cached_property
-    def _steps(self) -> dict[int, list[tuple[str, str, float]]]:
-        return {}
-
     def _merge_steps(self, piece: int) -> list[tuple[str, str, float]]:
         """The first part, last part and next merge's score as a piece forms; empty if merging never forms it."""
         if piece not in self._steps:
             parts, steps = list(self.surfaces[piece].decode()), []
-            while (best := max(scores := [self._score(a + b) for a, b in pairwise(parts)], default=-math.inf)) > -math.inf:
-                steps.append((parts[0], parts[-1], best))
-                at = scores.index(best)
+            while any(a + b in self.ids for a, b in pairwise(parts)):
+                scores = [self._score(a + b) for a, b in pairwise(parts)]
+                at = scores.index(max(scores))
+                steps.append((parts[0], parts[-1], scores[at]))
                 parts[at : at + 2] = [parts[at] + parts[at + 1]]
             self._steps[piece] = [*steps, (parts[0], parts[0], -math.inf)] if len(parts) == 1 else []
         return self._steps[piece]
@@ -97,7 +95,7 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     if normalizer.get(_CHARACTER_MAP) or normalizer.get(_REMOVE_WHITESPACE, True) or len(of_type[_BYTE]) != 256:
         raise ValueError("the model is lossy: it normalises text or has no byte fallback")
     if of_type.keys() - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE} or not set("".join(ids)) <= ids.keys():
-        raise ValueError("models with user-defined or unused pieces, or without their own characters, are not supported")
+        raise ValueError("the model has user-defined or unused pieces, or pieces with characters that it lacks")
 
     byte_ids = sorted(of_type[_BYTE], key=texts.__getitem__)
     special = {number: bytes([value]) for value, number in enumerate(byte_ids)}

@@ -66,7 +66,7 @@ class QualityParams:
 def judge_quality(
     docs: DataFrame, text: str = "text", by: Sequence[str] = ("lang", "source"), params: QualityParams = QualityParams()
 ) -> DataFrame:
-    """Every row without its text, with the ``COUNTS``, ``base_failed``, ``kept`` and the ``outliers`` among its signals.
+    """Every row without its text, with the ``COUNTS``, ``base_failed``, ``kept`` and its signals' ``outliers``.
 
     ``by`` names the groups, from the widest to the narrowest, and null is a value like any other. The sketches
     hold every document that passes the base rules, repeated rows each time. A value on a fence is kept. Null and

@@ -130,9 +130,8 @@ def link_fingerprints(distinct: DataFrame, params: SimHashParams) -> DataFrame:
 
 def _fingerprinted(docs: DataFrame, doc_id: str, text: str, params: SimHashParams, without: str | None) -> DataFrame:
     rows = pack(docs, without, id=named(doc_id), text=text_of(text))
-    return annotate(rows, "text", "fingerprint long", lambda texts: [fingerprints(texts, params.shingle_words)]).drop(
-        "text"
-    )
+    printed = annotate(rows, "text", "fingerprint long", lambda texts: [fingerprints(texts, params.shingle_words)])
+    return printed.drop("text")
 
 
 def _classes(prints: DataFrame, params: SimHashParams) -> DataFrame:

@@ -56,7 +56,9 @@ def fit_toxicity(
     return train_network(clean, toxic, (n_toxic + _ASSUMED_SHARE) / (n_texts + 1), params)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = THRESHOLD
+) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` on and otherwise 0.
 
     A text of any length scores as its worst window. Each row is scored by itself, from its text alone. Null texts

@@ -205,12 +205,9 @@ def _learn(model: ToxicityModel, optimiser: Adam, worst: list[tuple], pace: floa
 
 def _log_odds(classes: list[_Examples], prior_docs: float, leave_out: _Examples | None = None) -> np.ndarray:
     """Per bucket, how much likelier a toxic text is to have it than a clean one; without one text of ``leave_out``."""
-    n_texts = sum(len(examples.worded) + 1 for examples in classes)
-    clean, toxic = (
-        np.maximum(examples.frequencies - (examples is leave_out), 0) / (len(examples.worded) + 1) + prior_docs / n_texts
-        for examples in classes
-    )
-    return np.log(toxic / clean)
+    prior = prior_docs / sum(len(examples.worded) + 1 for examples in classes)
+    clean, toxic = (np.maximum(own.frequencies - (own is leave_out), 0) / (len(own.worded) + 1) for own in classes)
+    return np.log((toxic + prior) / (clean + prior))
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:

@@ -26,7 +26,8 @@ def test_odd_rows_each_get_a_verdict(odd_docs):
 def test_texts_that_differ_at_any_step_stay_apart(texts, monkeypatch):
     # A full sieve lets every row through, which must change nothing.
     long = prose(0, 500)
-    values = ["a b", "a\t\r\n b", "a\x0bb", "a  b", "a b ", " a b", "A b", "a\xa0b", "a c", long + "x", long + "y", long + "x"]
+    values = ["a b", "a\t\r\n b", "a\x0bb", "a  b", "a b ", " a b", "A b", "a\xa0b", "a c"]
+    values += [long + "x", long + "y", long + "x"]
     for max_words in (groups.MAX_SIEVE_WORDS, 1):
         monkeypatch.setattr(groups, "MAX_SIEVE_WORDS", max_words)
         assert Counter(rows(find_exact_duplicates(texts(values)), *RESULT)) == brute_force(enumerate(values))

@@ -32,7 +32,8 @@ def test_words_are_split_at_ascii_white_space_only(texts):
 
 def test_chunks_cover_every_text_and_keep_long_ones_whole():
     texts = pa.array(["ab", "", "cd", "far too long", "e"])
-    assert [texts[chunk].to_pylist() for chunk in batches.chunks(texts, 4)] == [["ab", "", "cd"], ["far too long"], ["e"]]
+    found = [texts[chunk].to_pylist() for chunk in batches.chunks(texts, 4)]
+    assert found == [["ab", "", "cd"], ["far too long"], ["e"]]
 
 
 def test_partial_counts_lose_nothing_when_memory_runs_out(monkeypatch):

@@ -16,7 +16,7 @@ from tallyloom.llm.piece_model import load_piece_model
 from tallyloom.sources import workspace
 from tallyloom.sources.workspace import materialize
 from tests.llm.corpora import ODD_ROWS
-from tests.support import assert_same_table, read_arrow, rows, run_sql, sample_data
+from tests.support import assert_matches_sql, read_arrow, rows, sample_data
 
 JOBS = [job for name, job in vars(jobs).items() if name.startswith("corpus_")]
 
@@ -66,8 +66,7 @@ def test_secrets_are_found_and_other_documents_left_alone(run):
 
 
 def test_exact_duplicates_equal_their_statement(spark, data):
-    statement = f"WITH documents AS (FROM '{data}/documents.parquet') FROM ({sql.EXACT_DUPLICATES})"
-    assert_same_table(jobs.corpus_exact_duplicates(spark, data).toArrow(), run_sql(statement, data))
+    assert_matches_sql(jobs.corpus_exact_duplicates(spark, data), sql.EXACT_DUPLICATES, data)
 
 
 def test_every_text_survives_encoding(run):
@@ -106,7 +105,7 @@ def test_held_out_toxicity(run):
     assert flagged[1] > 0.5 and flagged[0] < 0.05
 
 
-def test_held_out_labels_and_languages_are_never_learned(spark, data, tmp_path, monkeypatch):
+def test_held_out_labels_and_languages_are_never_learned(spark, data, monkeypatch):
     monkeypatch.setattr(jobs, "fit_languages", lambda docs: docs)
     monkeypatch.setattr(jobs, "fit_toxicity", lambda _, labels: labels)
 
@@ -119,7 +118,9 @@ def test_held_out_labels_and_languages_are_never_learned(spark, data, tmp_path,
             job(spark, data)
 
 
-@pytest.mark.parametrize("job", [jobs.corpus_mix, jobs.corpus_shards, jobs.corpus_quality, jobs.corpus_exact_duplicates])
+@pytest.mark.parametrize(
+    "job", [jobs.corpus_mix, jobs.corpus_shards, jobs.corpus_quality, jobs.corpus_exact_duplicates]
+)
 def test_no_step_runs_python_or_joins_without_a_key(spark, job, monkeypatch, capsys):
     store = workspace.RollingResult.replace_with
     monkeypatch.setattr(workspace.RollingResult, "replace_with", lambda table, df: df.explain() or store(table, df))

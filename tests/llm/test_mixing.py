@@ -72,7 +72,8 @@ def test_contradicting_targets_end_with_a_warning(frame, caplog):
 
 def test_the_sample_depends_on_the_seed_and_not_on_the_plan(corpus, monkeypatch):
     def sample(docs, seed=0):
-        return rows(mix_to_targets(docs, {"source": Tempered(0.5), "topic": Tempered(0)}, 0.3, seed=seed).where("sampled"))
+        targets = {"source": Tempered(0.5), "topic": Tempered(0)}
+        return rows(mix_to_targets(docs, targets, 0.3, seed=seed).where("sampled"))
 
     expected = sample(corpus)
     assert sample(corpus, seed=1) != expected

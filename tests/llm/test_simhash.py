@@ -90,7 +90,8 @@ def test_crowded_buckets_are_split_without_losing_a_link(frame, distance, max_bu
     rng = random.Random(1)
     centre = rng.getrandbits(64)
     cloud = {signed(centre ^ sum(1 << bit for bit in rng.sample(range(64), 3))) for _ in range(300)}
-    links = rows(simhash.link_fingerprints(frame("fingerprint long", sorted(cloud)), SimHashParams(3, distance, max_bucket)))
+    params = SimHashParams(max_distance=distance, max_bucket=max_bucket)
+    links = rows(simhash.link_fingerprints(frame("fingerprint long", sorted(cloud)), params))
     expected = components(cloud, close_pairs(cloud, distance))
     assert components(cloud, links) == expected and 1 < len(set(expected.values())) < len(cloud)
 
