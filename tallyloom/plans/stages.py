@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.sources.filesystem import Location
+from tallyloom.sources.workspace import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -24,9 +25,9 @@ def run_stages(
 ) -> None:
     """Run the stages in order, skipping those that already finished in ``folder``.
 
-    Each stage stores its own output. Progress counts only for the same ``params`` and unchanged
-    ``inputs``, so new data starts the job afresh. ``only`` runs that one stage whether or not it has
-    finished, and leaves the later ones to be redone.
+    Each stage stores its own output, and its intermediate results go when it ends. Progress counts only for the
+    same ``params`` and unchanged ``inputs``, so new data starts the job afresh. ``only`` runs that one stage
+    whether or not it has finished, and leaves the later ones to be redone.
     """
     if only is not None and only not in stages:
         raise ValueError(f"unknown stage {only!r}; the stages are {', '.join(stages)}")
@@ -42,7 +43,8 @@ def run_stages(
         finished = min(finished, position)
         note(finished)
         logger.info("Running stage %s in %s", names[position], folder)
-        stages[names[position]]()
+        with scratch_scope(spark):
+            stages[names[position]]()
         if finished == position:
             finished += 1
             note(finished)

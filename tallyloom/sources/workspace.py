@@ -16,6 +16,8 @@ from tallyloom.sources.filesystem import OwnFolder
 # Per application and shared folder: the folder made there for its intermediate results.
 _scratch: defaultdict[str, dict[str, OwnFolder]] = defaultdict(dict)
 _lock = threading.RLock()
+# A local property, because the threads of concurrent steps inherit those.
+_SCOPE = "tallyloom.scratch.scope"
 
 
 @cache
@@ -66,6 +68,19 @@ def discard_scratch(spark: SparkSession) -> None:
             own.remove()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results made inside the block when it ends. Its outcome must be stored elsewhere."""
+    context, folder = spark.sparkContext, _own_folder(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        folder.remove()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table.
 
@@ -107,7 +122,7 @@ class RollingResult:
 
 
 def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
-    return OwnFolder(spark, _application_folder(spark).path, label)
+    return OwnFolder(spark, spark.sparkContext.getLocalProperty(_SCOPE) or _application_folder(spark).path, label)
 
 
 def _application_folder(spark: SparkSession) -> OwnFolder:

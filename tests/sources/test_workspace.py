@@ -40,6 +40,14 @@ def test_a_temporary_table_goes_with_its_block(spark):
     assert files and not any(path.exists() for path in files)
 
 
+def test_a_scope_removes_what_any_of_its_threads_made_and_nothing_else(spark):
+    before = materialize(spark.range(1))
+    with workspace.scratch_scope(spark):
+        tables = map_concurrently(spark, materialize, [spark.range(2), before])
+        files = [Path(urlparse(path).path) for table in tables for path in table.inputFiles()]
+    assert files and not any(path.exists() for path in files) and materialize(before).count() == 1
+
+
 def test_discarding_scratch_spares_everything_else_in_the_shared_folder(spark, monkeypatch):
     earlier = materialize(spark.range(5))
     monkeypatch.setattr(workspace, "_scratch", defaultdict(dict))
