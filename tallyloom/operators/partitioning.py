@@ -70,6 +70,11 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.repartition(full_width(df.sparkSession), *keys)
 
 
+def widened(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """:func:`spread` ahead of a costly narrow step, unless the table already has a partition for every core."""
+    return df if df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism else spread(df, *keys)
+
+
 def full_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, and at least one per core."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
