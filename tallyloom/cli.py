@@ -12,7 +12,7 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
@@ -42,11 +42,11 @@ def jobs() -> dict[str, Job]:
     return dict(sorted(found.items()))
 
 
-def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
+def parse(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> argparse.Namespace:
     """The chosen ``job`` with its ``arguments``, and what to do with its result."""
     parser = argparse.ArgumentParser(prog="tallyloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job, set=[], conf=[])
         _add_options(command, job)
@@ -67,8 +67,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = parse(argv)
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default of :func:`jobs`."""
+    options = parse(argv, offered)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyloom").setLevel(logging.INFO)
     spark = build_session(f"tallyloom {options.job.__name__}", conf=_assignments(options.conf))
