@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyloom.llm.batches import Words, expand_ranges, offsets_of, padded, split_words_at, utf8_bytes
+from tallyloom.llm.batches import expand_ranges, offsets_of, padded, split_words_at, utf8_bytes
 from tallyloom.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 
 _SEPARATORS = r"[^\p{L}\p{M}\p{N}\p{So}]+"
@@ -33,10 +33,11 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 class NetworkParams:
     """Windows of ``window_words`` start every ``stride_words``, so they overlap and cover the whole text.
 
-    Training takes ``steps`` batches, half of each label. ``prior_docs`` documents of the overall label mix are
-    added to each feature's counts, which keeps the log-odds of rare features near 0. A share
-    ``word_dropout`` of the words is learned from its characters alone, and ``label_noise`` of the labels is
-    assumed wrong, so that the network does not memorise texts that it cannot explain.
+    Training takes ``steps`` batches, half of each label, and fewer if they would exceed ``max_epochs``. Texts of
+    more than ``usual_words`` are drawn less often in proportion, so that a few long ones do not take all the time.
+    ``prior_docs`` documents of the overall label mix are added to each feature's counts, which keeps the log-odds of
+    rare features near 0. A share ``word_dropout`` of the words is learned from its characters alone, and
+    ``label_noise`` of the labels is assumed wrong, so that the network does not memorise texts that it cannot explain.
     """
 
     window_words: int = 48
@@ -44,7 +45,9 @@ class NetworkParams:
     embedding_size: int = 7
     hidden_size: int = 12
     steps: int = 250
+    max_epochs: int = 100
     batch_docs: int = 32
+    usual_words: int = 4_000
     learning_rate: float = 0.02
     embedding_rate: float = 0.5
     prior_docs: float = 8.0
@@ -148,9 +151,10 @@ def train_network(clean: pa.Array, toxic: pa.Array, toxic_share: float, params:
         # A training text must not see its own label in the ratios, or they would seem better than they are.
         unbiased = [_log_odds(classes, params.prior_docs, leave_out=examples) for examples in classes]
         optimiser = Adam(weights, params.weight_decay)
-        for step in range(params.steps):
+        steps = min(params.steps, math.ceil(params.max_epochs * (len(clean) + len(toxic)) / params.batch_docs))
+        for step in range(steps):
             worst = [examples.worst_windows(model, odds, random) for examples, odds in zip(classes, unbiased)]
-            _learn(model, optimiser, worst, pace=1 - step / params.steps)
+            _learn(model, optimiser, worst, pace=1 - step / steps)
     else:
         weights["output"][:] = 0
     weights["offset"] += math.log(toxic_share / (1 - toxic_share))
@@ -161,7 +165,7 @@ class _Examples:
     """The training texts of one label, and in how many of them each word or n-gram bucket occurs."""
 
     def __init__(self, texts: pa.Array):
-        self._words: Words = split_words_at(texts, _SEPARATORS)
+        self._words = split_words_at(texts, _SEPARATORS)
         self._spellings, self._offsets = Spellings.of(self._words.vocabulary), offsets_of(self._words.counts)
         self.worded = np.flatnonzero(self._words.counts)
         self.frequencies = np.zeros(1 << _HASH_BITS, np.float32)
@@ -173,14 +177,16 @@ class _Examples:
         self, model: ToxicityModel, log_odds: np.ndarray, random: np.random.Generator
     ) -> tuple[Spellings, np.ndarray, np.ndarray]:
         """Draw half a batch of texts. Of each one's highest-scoring window: its words, inputs and filled places."""
-        texts = random.choice(self.worded, model.params.batch_docs // 2)
+        chances = np.minimum(1, model.params.usual_words / self._words.counts[self.worded])
+        drawn = random.choice(self.worded, model.params.batch_docs // 2, p=chances / chances.sum())
+        texts, repeats = np.unique(drawn, return_inverse=True)
         counts = self._words.counts[texts]
         distinct, ids = np.unique(self._words.ids[expand_ranges(self._offsets[texts], counts)], return_inverse=True)
         spellings = self._spellings.take(distinct)
         vectors = model.vectors(spellings, log_odds, known=random.random(len(distinct)) >= model.params.word_dropout)
         windows, owners = cut_windows(ids, counts, model.params)
         by_score = np.lexsort([model.logits(vectors, windows), owners])
-        worst = windows[by_score[np.cumsum(np.bincount(owners)) - 1]].T
+        worst = windows[by_score[np.cumsum(np.bincount(owners)) - 1]][repeats].T
         return spellings.take(worst[worst >= 0]), vectors[worst], worst >= 0
 
 
