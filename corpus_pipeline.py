@@ -7,19 +7,23 @@ reads it, so a lost executor costs only the tasks it was running. An empty table
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm import recipe
 from tallyloom.llm.columns import pack, unpack
 from tallyloom.llm.exact_dedup import drop_exact_duplicates
-from tallyloom.llm.jobs import read_documents
 from tallyloom.llm.mixing import mix_to_targets
 from tallyloom.llm.piece_encoding import encode_pieces
 from tallyloom.llm.piece_model import load_piece_model
 from tallyloom.llm.quality import filter_quality
 from tallyloom.llm.simhash import SimHashParams, drop_near_duplicates
-from tallyloom.sources.workspace import RollingResult
+from tallyloom.plans.stages import run_stages
+from tallyloom.sources.files import read_parquet, write_parquet
+from tallyloom.sources.tables import table_path
+from tallyloom.sources.workspace import output_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +61,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in the data folder, and return the encoded training mix."""
-    docs, latest = read_documents(spark, sf_dir), RollingResult()
-    for _, stage in STAGES:
-        docs = latest.replace_with(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in the data folder, and return the encoded training mix.
+
+    Each stage's result is stored under its name in ``out_dir``. A stopped run resumes after its last finished stage.
+    """
+    folder = output_folder(spark, out_dir)
+    paths = [table_path(sf_dir, "documents"), *[f"{folder}/{name}" for name, _ in STAGES]]
+
+    def apply(position: int) -> None:
+        _, stage = STAGES[position]
+        write_parquet(stage(spark, read_parquet(spark, paths[position]), sf_dir), paths[position + 1])
+
+    steps = {name: partial(apply, position) for position, (name, _) in enumerate(STAGES)}
+    run_stages(spark, folder, steps, paths[:1], (recipe.TARGETS, recipe.KEEP_SHARE))
+    return read_parquet(spark, paths[-1])
