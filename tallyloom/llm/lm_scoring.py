@@ -6,7 +6,7 @@ of the tree a token with count ``c`` has probability ``(c + 1) / (N + V + 1)``,
 proportion to their own at the root.
 
 The vocabulary is complete and stays a table, since it grows with the corpus. Its most frequent tokens, which are
-also the hot keys, travel with the tasks; all other tokens get their counts from a join.
+also the hot keys, travel with the tasks; all other tokens get their counts from a salted join.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm import batches
 from tallyloom.llm.columns import pack, text_of, unpack
 from tallyloom.llm.suffix_tree import END, SYMBOL, SuffixTree, TreeParams, grow_suffix_tree
-from tallyloom.operators.partitioning import lookup
+from tallyloom.operators.partitioning import salted_lookup
 from tallyloom.sources.workspace import materialize, temporary
 
 RARE = 1
@@ -31,6 +31,8 @@ RARE = 1
 END_TOKEN = ""
 MAX_COMMON_TOKENS = 1 << 17
 MAX_COMMON_TOKEN_BYTES = 64
+# At most the inverse of this share of tokens compete for those places, however large the vocabulary.
+_LEAST_COMMON_SHARE = 2.0**-21
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,8 @@ def fit_word_model(docs: DataFrame, text: str = "text", params: TreeParams = Tre
     n_tokens, n_distinct, n_texts = (n or 0 for n in vocabulary.agg(F.sum("count"), F.count("*"), ends).first())
 
     short_words = vocabulary.where(F.octet_length("token").between(1, MAX_COMMON_TOKEN_BYTES))
-    top = short_words.orderBy(F.desc("count"), "token").limit(MAX_COMMON_TOKENS).toArrow()
+    frequent = short_words.where(F.col("count") >= _LEAST_COMMON_SHARE * n_tokens)
+    top = frequent.orderBy(F.desc("count"), "token").limit(MAX_COMMON_TOKENS).toArrow()
     counts = top["count"].to_numpy()
     own_counts = counts[counts >= max(params.min_count, params.min_context_share * n_tokens)]
     symbols = np.full(len(counts) + 1, RARE, SYMBOL)
@@ -116,7 +119,7 @@ def score_texts(docs: DataFrame, model: WordModel, text: str = "text") -> DataFr
     scored = batches.annotate(pack(docs, text, text=text_of(text)), "text", schema, lambda t: common.score(t, tree))
     stored = materialize(scored.drop("text").withColumn("number", F.monotonically_increasing_id()))
 
-    others = lookup(stored.select("number", F.explode("others").alias("token")), model.vocabulary, "token")
+    others = salted_lookup(stored.select("number", F.explode("others").alias("token")), model.vocabulary, "token")
     per_text = others.groupBy("number").agg(
         F.count("*").alias("n_other"), F.sum(F.log10(F.col("count") + 1)).alias("other_log_counts")
     )
