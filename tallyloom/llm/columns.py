@@ -14,8 +14,8 @@ def named(name: str) -> Column:
 
 
 def text_of(name: str) -> Column:
-    """A text column, with null as the empty text."""
-    return F.coalesce(named(name), F.lit(""))
+    """A text column, with null as the empty text and the replacement character for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(named(name)), F.lit(""))
 
 
 def words_of(text: Column) -> Column:

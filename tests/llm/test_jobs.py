@@ -128,6 +128,14 @@ def test_no_step_runs_python_or_joins_without_a_key(spark, job, monkeypatch, cap
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize("job", [jobs.corpus_secrets, jobs.corpus_token_ids, jobs.corpus_languages])
+def test_scoring_reads_two_columns_once_and_shuffles_nothing(spark, job, capsys):
+    job(spark, sample_data("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == ["doc_id:bigint,text:string"]
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 @pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
 def test_empty_tables(spark, data, tmp_path, job):
     for name in ("documents", "labels"):
