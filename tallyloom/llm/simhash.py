@@ -131,7 +131,8 @@ def link_fingerprints(distinct: DataFrame, params: SimHashParams) -> DataFrame:
 def _fingerprinted(docs: DataFrame, doc_id: str, text: str, params: SimHashParams, without: str | None) -> DataFrame:
     rows = pack(docs, without, id=named(doc_id), text=text_of(text))
     printed = annotate(rows, "text", "fingerprint long", lambda texts: [fingerprints(texts, params.shingle_words)])
-    return printed.drop("text")
+    # A join on a column that might be null adds a test for it, which would fingerprint every text once more.
+    return printed.select("row", "id", F.zeroifnull("fingerprint").alias("fingerprint"))
 
 
 def _classes(prints: DataFrame, params: SimHashParams) -> DataFrame:
