@@ -31,6 +31,7 @@ def annotate(docs: DataFrame, text: str, schema: str, compute: Callable[[pa.Arra
         for texts in batches:
             for chunk in chunks(texts):
                 yield pa.StructArray.from_arrays(compute(texts[chunk]), names)
+            _release_memory()
 
     return unpack(pack(docs, found=by_chunk(text_of(text))).select("row", "found.*"), *names)
 
@@ -144,4 +145,10 @@ def partial_counts(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
 def _added_up(tables: list[pa.Table]) -> pa.Table:
     keys = [name for name in tables[0].column_names if name != "count"]
     sums = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([("count", "sum")])
+    _release_memory()
     return sums.select([*keys, "count_sum"]).rename_columns([*keys, "count"])
+
+
+def _release_memory() -> None:
+    """Arrow keeps what it has freed, where neither NumPy nor a reused worker's next task could use it."""
+    pa.default_memory_pool().release_unused()
