@@ -97,28 +97,33 @@ def _decoded(requests: DataFrame, required: Sequence[str], body: str) -> DataFra
     split = requests.withColumn("_members", F.regexp_extract(body, _PLAIN_REQUEST, 2)).withColumns(
         {"_user": F.regexp_extract(body, _OPENING, 1), "_keys": last_first(1), "_texts": last_first(2)}
     )
-    request = F.when(is_plain, _plain_request(required)).otherwise(decode(F.when(~is_plain, F.col(body))))
+    both = split.withColumn("_doubtful", decode(F.when(~is_plain, F.col(body))))
     others = [name for name in requests.columns if name != body]
-    rows = split.withColumn("_request", request).select(*others, "_request.*")
+    fields = _plain_fields(required).items()
+    rows = both.select(
+        *others, *[F.when(is_plain, plain).otherwise(F.col("_doubtful")[name]).alias(name) for name, plain in fields]
+    )
     is_valid = F.col("user_id").isNotNull() & (F.size("missing_features") + F.size("extra_features") == 0)
     return rows.select(*others, "user_id", is_valid.alias("is_valid"), *FINDINGS, "_values")
 
 
-def _plain_request(required: Sequence[str]) -> Column:
+def _plain_fields(required: Sequence[str]) -> dict[str, Column]:
     """What :func:`_decode` gives, from the JSON text of the ``_user`` and of the features' ``_keys`` and ``_texts``."""
 
     def as_number(text: Column) -> Column:
-        return F.when(text == "true", 1.0).when(text == "false", 0.0).otherwise(text.try_cast("double"))
+        """NaN for a string. No cast is left to fail, since each failure costs an exception."""
+        constant = F.when(text == "true", 1.0).when(text == "false", 0.0).when(text.startswith('"'), math.nan)
+        return constant.when(text != "null", text.cast("double"))
 
     user, names = F.col("_user"), literal_array(required, "string")
     texts = F.transform(names, lambda name: F.get("_texts", F.array_position("_keys", name).cast("int") - 1))
-    usable = F.forall(texts, lambda text: text.isNull() | (text == "null") | is_finite(as_number(text)))
-    return F.struct(
-        F.when(user.rlike(r'\A(?:"|-?[0-9]+\z)'), F.btrim(user, F.lit('"'))).alias("user_id"),
-        F.sort_array(F.array_except(names, "_keys")).alias("missing_features"),
-        F.sort_array(F.array_except("_keys", names)).alias("extra_features"),
-        F.when(usable, F.transform(texts, as_number)).alias("_values"),
-    )
+    numbers = F.transform(texts, as_number)
+    return {
+        "user_id": F.when(user.rlike(r'\A(?:"|-?[0-9]+\z)'), F.btrim(user, F.lit('"'))),
+        "missing_features": F.sort_array(F.array_except(names, "_keys")),
+        "extra_features": F.sort_array(F.array_except("_keys", names)),
+        "_values": F.when(F.forall(numbers, lambda number: number.isNull() | is_finite(number)), numbers),
+    }
 
 
 class _Integer(str):

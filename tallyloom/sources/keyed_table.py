@@ -86,18 +86,15 @@ class KeyedTable:
         ``matching`` must have the first key. Of large folders only its buckets are read, and the range of its
         values reaches the scans.
         """
-        commit, buckets, in_range = self._latest(), {}, F.lit(True)
-        if commit.buckets and matching is not None:
-            first = self.keys[0]
-            summary = matching.agg(F.min(first), F.max(first), F.collect_set(self._bucket(MAX_BUCKETS)))
-            low, high, touched = summary.toArrow().to_pylist()[0].values()
-            buckets = {name: {bucket % count for bucket in touched} for name, count in commit.buckets.items()}
-            in_range = F.col(first).between(F.lit(low), F.lit(high))
-        parts = [self._folder(name, buckets.get(name)) for name in commit.folders]
+        parts = self._parts(matching)
         if matching is not None:
-            parts = [part.where(in_range).join(matching, matching.columns, "left_semi") for part in parts]
+            parts = [part.join(matching, matching.columns, "left_semi") for part in parts]
         return self._reconcile(parts)
 
+    def read_at_least(self, matching: DataFrame) -> DataFrame:
+        """Like :meth:`read`, for a caller that joins by key anyway. Rows of other keys may come too, even stale."""
+        return self._reconcile(self._parts(matching))
+
     def merge(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Merge ``rows``, already reduced per key, creating the table if it is absent.
 
@@ -149,6 +146,18 @@ class KeyedTable:
             self._known = _Commit(**json.loads(self._commit_file(version).read_text()))
         return self._known
 
+    def _parts(self, matching: DataFrame | None) -> list[DataFrame]:
+        """The live folders, oldest first, without the files that cannot hold a first key of ``matching``."""
+        commit = self._latest()
+        if matching is None or not commit.buckets:
+            return [self._folder(name) for name in commit.folders]
+        first = F.col(self.keys[0])
+        summary = matching.agg(F.min(first), F.max(first), F.collect_set(self._bucket(MAX_BUCKETS)))
+        low, high, touched = summary.toArrow().to_pylist()[0].values()
+        buckets = {name: {bucket % count for bucket in touched} for name, count in commit.buckets.items()}
+        in_range = first.between(F.lit(low), F.lit(high))
+        return [self._folder(name, buckets.get(name)).where(in_range) for name in commit.folders]
+
     def _bucket(self, count: int) -> Column:
         first = self.schema[self.keys[0]]
         return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), F.lit(count))

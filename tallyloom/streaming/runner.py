@@ -8,7 +8,7 @@ took. A batch replayed after a stop is then skipped, and every row counts exactl
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +70,8 @@ class View:
     @contextmanager
     def refresh(self, state: KeyedTable, rows: DataFrame, batch: BatchId) -> Iterator[DataFrame]:
         """Reduce a batch once and merge it into the state. The block gets the results that it has changed."""
-        with temporary(self.summary.reduce(rows)) as changes:
+        reduced = self.summary.reduce(rows)
+        with temporary(reduced) if state.exists() else nullcontext(reduced) as changes:
             yield self.finish(merge_and_read(state, changes, changes.select(*self.scope).distinct(), batch))
 
 

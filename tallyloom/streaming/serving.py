@@ -45,10 +45,8 @@ def maintain_lists(
     def handle(rows: DataFrame, batch: BatchId) -> None:
         with temporary(users_of(rows)) as users:
             recent = merge_and_read(histories, history.reduce(rows), users, batch)
-            items = recent.select("item_id").distinct()
-            needed = ServingLists(neighbours.read(items), personal.read(users), stored.popular)
-            lists.merge(recommend(users, recent, needed), batch)
-            written = lists.read(users)
+            needed = ServingLists(neighbours.read_at_least(recent), personal.read(users), stored.popular)
+            written = merge_and_read(lists, recommend(users, recent, needed), users, batch)
             counts.merge(written.agg(F.count("*").alias("lists"), F.count_if("is_fallback").alias("fallbacks")), batch)
 
     return list_rows(for_each_batch(events, handle, lists, pace))
