@@ -5,6 +5,7 @@ A chunk holds whole texts, so a task's memory follows the larger of ``CHUNK_BYTE
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.llm.columns import pack, text_of, unpack
+from tallyloom.llm.columns import text_of
 
 CHUNK_BYTES = 2 << 20
 MAX_PARTIAL_BYTES = 12 << 20
@@ -33,7 +34,8 @@ def annotate(docs: DataFrame, text: str, schema: str, compute: Callable[[pa.Arra
                 yield pa.StructArray.from_arrays(compute(texts[chunk]), names)
             _release_memory()
 
-    return unpack(pack(docs, found=by_chunk(text_of(text))).select("row", "found.*"), *names)
+    found = f"found_{uuid.uuid4().hex}"
+    return docs.withColumn(found, by_chunk(text_of(text))).drop(*names).select("*", f"{found}.*").drop(found)
 
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
