@@ -39,6 +39,21 @@ def run(spark, data):
     return beside
 
 
+@pytest.fixture(scope="module")
+def odd_data(data, tmp_path_factory):
+    """The sample documents with the odd texts under ids of their own, and the fold that a language model holds out."""
+    folder, sample = tmp_path_factory.mktemp("odd"), read_arrow(data, "documents")
+    odd = [
+        {"doc_id": 10**6 + number, "text": text, "lang": lang, "source": source}
+        for number, (_, text, lang, source) in enumerate(ODD_ROWS)
+    ]
+    docs = pa.concat_tables([sample, pa.Table.from_pylist(odd, sample.schema)])
+    folds = pa.table({"doc_id": docs["doc_id"], "held_out": remainders(docs.to_pandas(), 7) == 2})
+    pq.write_table(docs, folder / "documents.parquet")
+    pq.write_table(folds, folder / "folds.parquet")
+    return str(folder)
+
+
 def remainders(table, folds):
     return table.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % folds)
 
@@ -69,6 +84,15 @@ def test_exact_duplicates_equal_their_statement(spark, data):
     assert_matches_sql(jobs.corpus_exact_duplicates(spark, data), sql.EXACT_DUPLICATES, data)
 
 
+def test_quality_counts_equal_their_statement(spark, odd_data):
+    assert_matches_sql(jobs.corpus_quality(spark, odd_data).drop("kept", "outliers"), sql.QUALITY_COUNTS, odd_data)
+
+
+def test_scores_without_context_equal_their_statement(spark, odd_data):
+    scores = jobs.corpus_likelihoods(spark, odd_data).drop("score", "perplexity")
+    assert_matches_sql(scores, sql.UNIGRAM_SCORES, odd_data)
+
+
 def test_every_text_survives_encoding(run):
     assert run(jobs.corpus_token_ids).round_trip.all()
 
