@@ -19,6 +19,7 @@ from tallyloom.llm.mixing import mix_to_targets
 from tallyloom.llm.piece_encoding import encode_pieces
 from tallyloom.llm.piece_model import load_piece_model
 from tallyloom.llm.quality import filter_quality
+from tallyloom.llm.reading import read_for_all_cores
 from tallyloom.llm.simhash import SimHashParams, drop_near_duplicates
 from tallyloom.plans.stages import run_stages
 from tallyloom.sources.files import read_parquet, write_parquet
@@ -71,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
     def apply(position: int) -> None:
         _, stage = STAGES[position]
-        write_parquet(stage(spark, read_parquet(spark, paths[position]), sf_dir), paths[position + 1])
+        write_parquet(stage(spark, read_for_all_cores(spark, paths[position]), sf_dir), paths[position + 1])
 
     steps = {name: partial(apply, position) for position, (name, _) in enumerate(STAGES)}
     run_stages(spark, folder, steps, paths[:1], (recipe.TARGETS, recipe.KEEP_SHARE))

@@ -19,6 +19,7 @@ from tallyloom.llm.mixing import mix_to_targets
 from tallyloom.llm.piece_encoding import encode_pieces
 from tallyloom.llm.piece_model import load_piece_model
 from tallyloom.llm.quality import judge_quality
+from tallyloom.llm.reading import read_for_all_cores
 from tallyloom.llm.sharding import assign_shards, number_slots
 from tallyloom.llm.simhash import find_near_duplicates
 from tallyloom.llm.toxicity import fit_toxicity, score_toxicity
@@ -34,6 +35,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, "documents"), DOCUMENTS)
 
 
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents for a job whose work on a text costs far more than copying it would."""
+    return read_for_all_cores(spark, table_path(data_dir, "documents"), DOCUMENTS)
+
+
 def held_out(folds: int, fold: int = 2) -> Column:
     """Whether the CRC-32 of the id puts a row into the held-out fold. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
@@ -87,34 +93,34 @@ def corpus_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_token_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, checked by decoding them again."""
-    encoded = encode_pieces(read_documents(spark, data_dir), load_piece_model(model_path))
+    encoded = encode_pieces(spread_documents(spark, data_dir), load_piece_model(model_path))
     return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
 
 
 def corpus_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies."""
-    found = find_near_duplicates(read_documents(spark, data_dir).select("doc_id", "text"))
+    found = find_near_duplicates(spread_documents(spark, data_dir).select("doc_id", "text"))
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return found.select("doc_id", digits.alias("fingerprint"), "component_id", "group_size", "kept")
 
 
 def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, learned from the stated languages of three quarters of them."""
-    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang", held_out(folds=4))
+    docs = spread_documents(spark, data_dir).select("doc_id", "text", "lang", held_out(folds=4))
     model = fit_languages(docs.where(~F.col("held_out")))
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def corpus_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and the verdict of the thresholds of its language and source."""
-    judged = judge_quality(read_documents(spark, data_dir))
+    judged = judge_quality(spread_documents(spark, data_dir))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("outliers", ",").alias("outliers"))
 
 
 def corpus_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a suffix-tree model of six sevenths of them."""
-    docs = read_documents(spark, data_dir).select("doc_id", "text", held_out(folds=7))
+    docs = spread_documents(spark, data_dir).select("doc_id", "text", held_out(folds=7))
     model = fit_word_model(docs.where(~F.col("held_out")))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     scored = score_texts(docs, model)
@@ -123,6 +129,6 @@ def corpus_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score and verdict, learned from three quarters of the labels."""
-    docs, labels = read_documents(spark, data_dir), read_parquet(spark, table_path(data_dir, "labels"), LABELS)
+    docs, labels = spread_documents(spark, data_dir), read_parquet(spark, table_path(data_dir, "labels"), LABELS)
     model = fit_toxicity(docs, labels.where(~held_out(folds=4)))
     return score_toxicity(docs, model).select("doc_id", held_out(folds=4), "score", "predicted")
