@@ -1,7 +1,8 @@
 """Exact quantiles of columns of any size.
 
 Spark's own ``percentile`` gathers all distinct values of a group in one task. Here they are counted,
-sorted across the cluster and picked by position.
+sorted across the cluster and picked by position. For whole columns a sketch first brackets each quantile,
+so that only the values near one are shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ from tallyloom.operators.ordering import running_totals
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# The sketch misses a rank by at most one in this many values. A bracket reaches ten times as far to either side.
+SKETCH_ACCURACY = 10_000
+_BRACKET_REACH = 10 / SKETCH_ACCURACY
+
 
 def numbered_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One ``(position, value)`` row per cell, with the column's place in ``columns`` and NaN as null."""
@@ -65,5 +70,28 @@ def group_quantiles(
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """One row per column that has values, named in ``attribute``, with one column per named quantile."""
-    values = distribution(value_frequencies(df, columns), ["attribute"])
+    near = clamp_to_brackets(df, columns, list(quantiles.values()))
+    values = distribution(value_frequencies(near, columns), ["attribute"])
     return values.groupBy("attribute").agg(*quantile_columns(quantiles))
+
+
+def clamp_to_brackets(df: DataFrame, columns: Sequence[str], quantiles: Sequence[float]) -> DataFrame:
+    """The columns as numbers, with each value outside the brackets around ``quantiles`` moved to a bracket's edge.
+
+    No value passes another, so these quantiles stay exactly what they were, and few distinct values remain.
+    A column of fewer than ``SKETCH_ACCURACY`` values is left alone: its brackets might not span two ranks.
+    """
+    edges = [min(max(q + side * _BRACKET_REACH, 0.0), 1.0) for q in sorted(quantiles) for side in (-1, 1)]
+    values = [number(name) for name in columns]
+    sketches = [F.struct(F.count(value), F.percentile_approx(value, edges, SKETCH_ACCURACY)) for value in values]
+    clamped = [
+        _clamped(value, bounds) if count >= SKETCH_ACCURACY else value
+        for value, (count, bounds) in zip(values, df.agg(*sketches).first(), strict=True)
+    ]
+    return df.select(*clamped).toDF(*columns)
+
+
+def _clamped(value: Column, bounds: Sequence[float]) -> Column:
+    """The value, or the nearest edge below it if it lies in no bracket. ``bounds`` are lows and highs in turn."""
+    reached = [F.when(value >= low, F.least(value, F.lit(high))) for low, high in zip(bounds[::2], bounds[1::2])]
+    return F.when(value.isNotNull(), F.greatest(F.lit(bounds[0]), *reached))
