@@ -22,6 +22,7 @@ from tallyloom.sources.workspace import materialize
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 _SYMBOLS = r"[#*$%&|<>]"
 _WINDOW_WORDS = 3
+_START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -141,24 +142,40 @@ def _counts(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once. Sorting the windows brings repeats together."""
+    """How many words lie in a window that occurs more than once.
+
+    Each window is first one number, its hash above its start, since numbers sort far faster than texts. Only the
+    windows that share a hash are then spelt out and compared.
+    """
     n_windows = F.size(words) - (_WINDOW_WORDS - 1)
-    starts = F.sequence(F.lit(0), n_windows - 1)
 
     def window(start: Column) -> list[Column]:
-        return [words[start + offset] for offset in range(_WINDOW_WORDS)]
+        return [words[start], *[words[start + offset] for offset in range(1, _WINDOW_WORDS)]]
+
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _START_BITS).bitwiseOR(start)
+
+    def spelt_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+
+    numbers = F.transform(F.sequence(F.lit(0), n_windows - 1), as_number)
+    suspects = _with_twin(numbers, lambda number: F.shiftright(number, _START_BITS))
+    repeats = _with_twin(F.transform(suspects, spelt_out), lambda entry: entry["text"])
+    spans = F.transform(repeats["start"], lambda start: F.sequence(start, start + (_WINDOW_WORDS - 1)))
+    return F.when(n_windows < 2, 0).otherwise(F.size(F.array_distinct(F.flatten(spans))))
+
+
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key`` with another. Sorting them must bring equal keys together."""
 
-    def covered(ordered: Column) -> Column:
+    def beside_twin(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return (entry["text"] == F.get(ordered, at - 1)["text"]) | (entry["text"] == F.get(ordered, at + 1)["text"])
+            return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
-        spans = F.transform(F.filter(ordered, has_twin)["start"], lambda at: F.sequence(at, at + (_WINDOW_WORDS - 1)))
-        return F.size(F.array_distinct(F.flatten(spans)))
+        return F.filter(ordered, has_twin)
 
-    # Most texts repeat nothing, which distinct hashes prove without a sort.
-    n_hashes = F.size(F.array_distinct(F.transform(starts, lambda at: F.xxhash64(*window(at)))))
-    windows = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("start")))
-    return F.when(n_windows < 2, 0).when(n_hashes == n_windows, 0).otherwise(_once(F.sort_array(windows), covered))
+    return _once(F.sort_array(entries), beside_twin)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
