@@ -14,7 +14,7 @@ from tallyloom.llm.columns import text_of
 from tallyloom.llm.credentials import STRONG_KINDS, scan_secrets
 from tallyloom.llm.exact_dedup import find_exact_duplicates, normalized_text
 from tallyloom.llm.language_id import fit_languages, identify_language
-from tallyloom.llm.lm_scoring import fit_word_model, score_texts
+from tallyloom.llm.lm_scoring import fit_and_score
 from tallyloom.llm.mixing import mix_to_targets
 from tallyloom.llm.piece_encoding import encode_pieces
 from tallyloom.llm.piece_model import load_piece_model
@@ -121,9 +121,8 @@ def corpus_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a suffix-tree model of six sevenths of them."""
     docs = spread_documents(spark, data_dir).select("doc_id", "text", held_out(folds=7))
-    model = fit_word_model(docs.where(~F.col("held_out")))
+    model, scored = fit_and_score(docs, ~F.col("held_out"))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    scored = score_texts(docs, model)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")
 
 

@@ -2,31 +2,34 @@
 
 Tokens are the runs between ASCII white space, with A-Z in lower case, and one end token per text. At the root
 of the tree a token with count ``c`` has probability ``(c + 1) / (N + V + 1)``, for ``N`` training tokens of which
-``V`` are distinct. Tokens too rare to be a context share one symbol in the tree, and divide its probability in
-proportion to their own at the root.
+``V`` are distinct. Every word seen ``min_count`` times has a symbol of its own. The others could be in no context
+or transition by themselves; they share one symbol, and divide its probability in proportion to their own at the root.
 
-The vocabulary is complete and stays a table, since it grows with the corpus. Its most frequent tokens, which are
-also the hot keys, travel with the tasks; all other tokens get their counts from a salted join.
+The vocabulary and the tree are complete and stay tables, since they grow with the corpus. Their most frequent
+entries, which are also the hot keys, travel with the tasks; all others come from salted joins.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm import batches
 from tallyloom.llm.columns import pack, text_of, unpack
-from tallyloom.llm.suffix_tree import END, SYMBOL, SuffixTree, TreeParams, grow_suffix_tree
+from tallyloom.llm.grams import END, SYMBOL, symbols_of
+from tallyloom.llm.suffix_tree import SuffixTree, TreeParams, grow_suffix_tree
 from tallyloom.operators.partitioning import salted_lookup
-from tallyloom.sources.workspace import materialize, temporary
+from tallyloom.sources.local import local_frame
+from tallyloom.sources.workspace import RollingResult, materialize, temporary
 
-RARE = 1
+RARE = -1
 # No word is empty, so the empty string can stand for the end of a text in the vocabulary.
 END_TOKEN = ""
 MAX_COMMON_TOKENS = 1 << 17
@@ -44,67 +47,69 @@ class CommonTokens:
     symbols: np.ndarray
     end_count: int
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """Each text as the bytes of its symbols."""
-        words, _, symbols = self._read(texts)
-        offsets = batches.offsets_of(words.counts + 1) * SYMBOL.itemsize
-        return batches.cut_bytes(symbols.view(np.uint8), offsets, pa.binary())
+    def read(self, texts: pa.Array) -> tuple:
+        """Per text: tokens, known common tokens, their sum of log10(c + 1), the words' places, and other words.
 
-    def score(self, texts: pa.Array, tree: SuffixTree) -> tuple:
-        """Per text: tokens, known common tokens, their sum of log10(c + 1), the gain from contexts, other words."""
-        words, place, symbols = self._read(texts)
+        The places in ``words`` are the bytes of 32-bit numbers, with -1 for each of the other words.
+        """
+        words = batches.split_words(texts)
+        place = batches.positions_in(words.vocabulary, self.words).astype(np.int32)[words.ids]
         n_other = batches.sum_runs(place < 0, words.counts)
         others = words.vocabulary.take(words.ids[place < 0])
         return (
             words.counts + 1,
             words.counts - n_other + (self.end_count > 0),
             batches.sum_runs(np.log10(self.counts + 1)[place], words.counts) + math.log10(self.end_count + 1),
-            batches.sum_runs(np.log10(tree.probabilities(symbols) / tree.prior[symbols]), words.counts + 1),
+            batches.cut_bytes(place.view(np.uint8), batches.offsets_of(words.counts) * place.itemsize, pa.binary()),
             pa.ListArray.from_arrays(batches.offsets_of(n_other).astype(np.int32), others),
         )
 
-    def _read(self, texts: pa.Array) -> tuple[batches.Words, np.ndarray, np.ndarray]:
-        words = batches.split_words(texts)
-        place = batches.positions_in(words.vocabulary, self.words)[words.ids]
-        return words, place, np.insert(self.symbols[place], np.cumsum(words.counts), END)
+    def encode(self, places: pa.Array, joined: pa.ListArray) -> pa.Array:
+        """Each text as the bytes of its symbols. ``joined`` gives other words a ``symbol`` by their ``rank`` in it."""
+        data, offsets = batches.utf8_bytes(places)
+        place = data.view(np.int32)
+        symbols, n_words, found = self.symbols[place], np.diff(offsets) // place.itemsize, joined.flatten()
+        first_other = batches.offsets_of(batches.sum_runs(place < 0, n_words))[:-1]
+        ranks = np.repeat(first_other, joined.value_lengths().fill_null(0).to_numpy()) + found.field("rank").to_numpy()
+        symbols[np.flatnonzero(place < 0)[ranks]] = symbols_of(found.field("symbol"))[0]
+        closed = np.insert(symbols, np.cumsum(n_words), END)
+        return batches.cut_bytes(closed.view(np.uint8), batches.offsets_of(n_words + 1) * SYMBOL.itemsize, pa.binary())
 
 
 @dataclass(frozen=True)
-class WordModel:
-    """``vocabulary`` is the stored table of every training ``token`` and its ``count``."""
+class Lexicon:
+    """``vocabulary`` is the stored table of every training ``token``, its ``count`` and its own ``symbol`` if any."""
 
     vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
     common: CommonTokens
+
+    def root(self) -> DataFrame:
+        """Each symbol as a ``gram``, with its ``count`` and its ``share`` without a context."""
+        own = self.vocabulary.select(F.col("symbol").alias("gram"), "count", F.lit(1).alias("added")).dropna()
+        n_own, own_tokens = own.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+        n_texts, n_rare = self.common.end_count, max(self.n_distinct - n_own, 1)
+        shared = [(END, n_texts, 1), (RARE, self.n_tokens - n_texts - own_tokens, n_rare)]
+        rows = [(np.array(symbol, SYMBOL).tobytes(), count, added) for symbol, count, added in shared]
+        symbols = own.union(local_frame(own.sparkSession, rows, "gram binary, count long, added long"))
+        share = (F.col("count") + F.col("added")) / (self.n_tokens + self.n_distinct + 1)
+        return symbols.select("gram", "count", share.alias("share"))
+
+
+@dataclass(frozen=True)
+class WordModel(Lexicon):
+    """A lexicon with the tree over its symbols."""
+
     tree: SuffixTree
 
 
 def fit_word_model(docs: DataFrame, text: str = "text", params: TreeParams = TreeParams()) -> WordModel:
     """Learn from every row, repeated ones each time. A null text is an empty one: just an end token."""
     texts = docs.select(text_of(text).alias("text"))
-    partial = texts.mapInArrow(lambda rows: batches.partial_counts(_token_counts(rows)), "token string, count long")
-    vocabulary = materialize(partial.groupBy("token").agg(F.sum("count").alias("count")))
-    ends = F.sum(F.when(F.col("token") == END_TOKEN, F.col("count")))
-    n_tokens, n_distinct, n_texts = (n or 0 for n in vocabulary.agg(F.sum("count"), F.count("*"), ends).first())
-
-    short_words = vocabulary.where(F.octet_length("token").between(1, MAX_COMMON_TOKEN_BYTES))
-    frequent = short_words.where(F.col("count") >= _LEAST_COMMON_SHARE * n_tokens)
-    top = frequent.orderBy(F.desc("count"), "token").limit(MAX_COMMON_TOKENS).toArrow()
-    counts = top["count"].to_numpy()
-    own_counts = counts[counts >= max(params.min_count, params.min_context_share * n_tokens)]
-    symbols = np.full(len(counts) + 1, RARE, SYMBOL)
-    symbols[: len(own_counts)] = RARE + 1 + np.arange(len(own_counts))
-    common = CommonTokens(top["token"].combine_chunks(), np.append(counts, 0), symbols, n_texts)
-
-    symbol_counts = np.array([n_texts, n_tokens - n_texts - own_counts.sum(), *own_counts], np.int64)
-    added_ones = np.ones(len(symbol_counts))
-    added_ones[RARE] = max(n_distinct - len(own_counts), 1)
-    prior = (symbol_counts + added_ones) / (n_tokens + n_distinct + 1)
-    encoded = batches.annotate(texts, "text", "symbols binary", lambda chunk: [common.encode(chunk)])
-    with temporary(encoded.select("symbols")) as sequences:
-        tree = grow_suffix_tree(sequences, symbol_counts, prior, params)
-    return WordModel(vocabulary, n_tokens, n_distinct, common, tree)
+    lexicon = _count_words(texts, params.min_count)
+    with _encoded(texts, lexicon) as encoded:
+        return _with_tree(lexicon, encoded, params)
 
 
 def score_texts(docs: DataFrame, model: WordModel, text: str = "text") -> DataFrame:
@@ -114,24 +119,90 @@ def score_texts(docs: DataFrame, model: WordModel, text: str = "text") -> DataFr
     row is scored by itself, so ids may be null or repeated. A null or empty text has one token, the end. A model
     that saw no text gives every text the score 0, and an empty table gives an empty result.
     """
-    common, tree = model.common, model.tree
-    schema = "n_tokens long, n_common long, log_counts double, gain double, others array<string>"
-    scored = batches.annotate(pack(docs, text, text=text_of(text)), "text", schema, lambda t: common.score(t, tree))
-    stored = materialize(scored.drop("text").withColumn("number", F.monotonically_increasing_id()))
-
-    others = salted_lookup(stored.select("number", F.explode("others").alias("token")), model.vocabulary, "token")
-    per_text = others.groupBy("number").agg(
-        F.count("*").alias("n_other"), F.sum(F.log10(F.col("count") + 1)).alias("other_log_counts")
-    )
-    log_counts = F.col("log_counts") + F.zeroifnull("other_log_counts")
-    base_score = log_counts - F.col("n_tokens") * math.log10(model.n_tokens + model.n_distinct + 1)
+    with _encoded(pack(docs, text, text=text_of(text)), model) as encoded:
+        return _scores(encoded, model)
+
+
+def fit_and_score(
+    docs: DataFrame, training: Column, text: str = "text", params: TreeParams = TreeParams()
+) -> tuple[WordModel, DataFrame]:
+    """The model of the rows where ``training`` holds, and all rows' scores under it. Each text is encoded once."""
+    texts = pack(docs, text, text=text_of(text), training=training)
+    lexicon = _count_words(texts.where("training").select("text"), params.min_count)
+    with _encoded(texts, lexicon) as encoded:
+        model = _with_tree(lexicon, encoded.where("training"), params)
+        return model, _scores(encoded, model)
+
+
+def _count_words(texts: DataFrame, min_count: int) -> Lexicon:
+    partial = texts.mapInArrow(lambda rows: batches.partial_counts(_token_counts(rows)), "token string, count long")
+    counted = partial.groupBy("token").agg(F.sum("count").alias("count"))
+    # Lowest digits first: Arrow groups numbers very slowly if they differ only in their highest bytes.
+    number = F.unhex(F.reverse(F.lpad(F.hex(F.monotonically_increasing_id() + 1), 2 * SYMBOL.itemsize, "0")))
+    symbol = F.when((F.col("count") >= min_count) & (F.col("token") != END_TOKEN), number)
+    vocabulary = materialize(counted.withColumn("symbol", symbol))
+    ends = F.sum(F.when(F.col("token") == END_TOKEN, F.col("count")))
+    n_tokens, n_distinct, n_texts = (n or 0 for n in vocabulary.agg(F.sum("count"), F.count("*"), ends).first())
+
+    short_words = vocabulary.where(F.octet_length("token").between(1, MAX_COMMON_TOKEN_BYTES))
+    frequent = short_words.where(F.col("count") >= _LEAST_COMMON_SHARE * n_tokens)
+    top = frequent.orderBy(F.desc("count"), "token").limit(MAX_COMMON_TOKENS).toArrow()
+    words, counts, own = (top[name].combine_chunks() for name in ("token", "count", "symbol"))
+    symbols = np.full(len(top) + 1, RARE, SYMBOL)
+    symbols[np.flatnonzero(own.is_valid())] = symbols_of(own.drop_null())[0]
+    common = CommonTokens(words, np.append(counts.to_numpy(), 0), symbols, n_texts)
+    return Lexicon(vocabulary, n_tokens, n_distinct, common)
+
+
+@contextmanager
+def _encoded(texts: DataFrame, lexicon: Lexicon) -> Iterator[DataFrame]:
+    """A table with ``number``, ``n_tokens``, ``n_known``, ``log_counts`` and ``symbols`` in place of ``text``."""
+    common, table = lexicon.common, RollingResult()
+
+    @F.arrow_udf("binary")
+    def encode(rows: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for places, joined in rows:
+            for chunk in batches.chunks(places):
+                yield common.encode(places[chunk], joined[chunk])
+
+    schema = "n_tokens long, n_common long, log_counts double, places binary, others array<string>"
+    read = batches.annotate(texts, "text", schema, common.read).drop("text")
+    try:
+        with temporary(read.withColumn("number", F.monotonically_increasing_id())) as stored:
+            others = stored.select("number", F.posexplode("others").alias("rank", "token"))
+            by_text = salted_lookup(others, lexicon.vocabulary, "token").groupBy("number")
+            per_text = by_text.agg(
+                F.count("*").alias("n_other"),
+                F.sum(F.log10(F.col("count") + 1)).alias("other_log_counts"),
+                F.collect_list(F.when(F.col("symbol").isNotNull(), F.struct("rank", "symbol"))).alias("joined"),
+            )
+            completed = stored.join(per_text, "number", "left").select(
+                *texts.drop("text").columns,
+                "number",
+                "n_tokens",
+                (F.col("n_common") + F.zeroifnull("n_other")).alias("n_known"),
+                (F.col("log_counts") + F.zeroifnull("other_log_counts")).alias("log_counts"),
+                encode("places", "joined").alias("symbols"),
+            )
+            encoded = table.replace_with(completed)
+        yield encoded
+    finally:
+        table.release()
+
+
+def _with_tree(lexicon: Lexicon, encoded: DataFrame, params: TreeParams) -> WordModel:
+    with temporary(lexicon.root()) as root:
+        return WordModel(**vars(lexicon), tree=grow_suffix_tree(encoded, root, lexicon.n_tokens, params))
+
+
+def _scores(encoded: DataFrame, model: WordModel) -> DataFrame:
+    base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(model.n_tokens + model.n_distinct + 1)
     results = {
-        "n_known": F.col("n_common") + F.zeroifnull("n_other"),
         "base_score": base_score,
         "score": base_score + F.col("gain"),
         "perplexity": F.pow(F.lit(10.0), -(base_score + F.col("gain")) / F.col("n_tokens")),
     }
-    return unpack(stored.drop("others").join(per_text, "number", "left").withColumns(results), "n_tokens", *results)
+    return unpack(model.tree.with_gains(encoded).withColumns(results), "n_tokens", "n_known", *results)
 
 
 def _token_counts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -1,180 +1,143 @@
-"""A probabilistic suffix tree (Ron, Singer and Tishby, 1996) over sequences of symbols, counted by Spark.
+"""A probabilistic suffix tree (Ron, Singer and Tishby, 1996) over sequences of symbols, held in Spark tables.
 
 A node is a context, the last few symbols, and its parent is the same context without the oldest one. Candidates
-are grown one depth per pass from the sequences that were frequent in the pass before. A candidate stays if its
+are grown one depth per pass from the grams that were frequent in the pass before. A candidate stays if its
 next-symbol distribution diverges from its parent's by more than chance and its description would explain.
-
-Sequences are arrays of 16-bit symbols that close with ``END``. Laid end to end, the ``END`` before a sequence
-marks its beginning, and no context reaches past that.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import chunks, partial_counts, positions_in, utf8_bytes
+from tallyloom.llm.grams import SYMBOL, frequent_grams, weigh_hot_grams
+from tallyloom.operators.partitioning import lookup, salted_lookup
+from tallyloom.sources.local import local_frame
+from tallyloom.sources.workspace import materialize, temporary
 
-SYMBOL = np.dtype("<u2")
-END = 0
-ROOT = 0
+_CONTEXTS = "context binary, size long, backoff double, diverges boolean"
+_TRANSITIONS = "context binary, gram binary, count long, share double, lift double"
 
 
 @dataclass(frozen=True)
 class TreeParams:
-    """A context needs ``min_context_share`` of all positions, and a transition ``min_transition_share``.
+    """A context or transition needs ``min_count`` occurrences, whatever the size of the corpus.
 
-    Both also need ``min_count`` occurrences. Each depth thus has at most the inverse of these shares of either,
-    whatever the size of the corpus. Rarer successors share their counts as the parent's distribution says,
-    and ``discount`` from each other count is spread likewise over all symbols. ``penalty`` 0.5 makes the divergence
-    test the Bayesian information criterion.
+    Rarer successors share their counts as the parent's distribution says, and ``discount`` from each other count
+    is spread likewise over all symbols. ``penalty`` 0.5 makes the divergence test the Bayesian information criterion.
     """
 
     max_depth: int = 3
-    min_context_share: float = 2e-5
-    min_transition_share: float = 1e-6
     min_count: int = 5
     discount: float = 0.75
     penalty: float = 0.5
 
     def __post_init__(self) -> None:
-        if self.min_context_share * (np.iinfo(SYMBOL).max - 1) < 1 or self.min_transition_share <= 0:
-            raise ValueError("min_context_share must be at least 1 / 65534, and min_transition_share above 0")
         if not 0 < self.discount < self.min_count:
             raise ValueError("discount must lie between 0 and min_count")
 
 
 @dataclass(frozen=True)
-class Contexts:
-    """The shape of a tree: node ``nodes[i]`` hangs on the edge ``edges[i] = parent * n_symbols + older symbol``."""
+class SuffixTree:
+    """The stored tables ``contexts (context, size, backoff)`` and ``transitions (gram, count, share, lift)``.
 
-    n_symbols: int
-    edges: np.ndarray
-    nodes: np.ndarray
+    P(symbol | context) is the share of their gram if that is listed, and otherwise the context's back-off weight
+    times P(symbol | parent). ``lift`` is the share divided by what backing off would have given.
+    """
 
-    def walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For depth 1, 2 ...: the positions whose history ends in a context of that depth, and their nodes."""
-        at, node, depth = np.arange(len(symbols)), np.full(len(symbols), ROOT), 0
-        has_children = np.bincount(self.edges // self.n_symbols, minlength=self.nodes.max(initial=ROOT) + 1) > 0
-        while (deeper := has_children[node]).any():
-            at, node, depth = at[deeper], node[deeper], depth + 1
-            # Position -1 is the last symbol, an END like that before every other sequence.
-            edge = positions_in(node * self.n_symbols + symbols[at - depth], self.edges)
-            at, node = at[edge >= 0], self.nodes[edge[edge >= 0]]
-            yield at, node
+    contexts: DataFrame
+    transitions: DataFrame
+    max_depth: int
 
+    def with_gains(self, sequences: DataFrame) -> DataFrame:
+        """Replace ``symbols`` by ``gain``, the log10 of their probability over that at the root.
+
+        Each row needs a ``number`` of its own. The tree holds every suffix of its contexts and transitions, so the
+        gain is a plain sum: a log back-off weight for each context met, and a log lift for each transition taken.
+        """
+        entered = self.contexts.select(F.col("context").alias("gram"), "size", F.col("backoff").alias("factor"))
+        factors = entered.union(self.transitions.select("gram", "count", "lift")).groupBy("gram")
+        weights = materialize(factors.agg(F.sum(F.log10("factor")).alias("weight"), F.max("size").alias("count")))
+        weighed = sequences.withColumn("found", weigh_hot_grams(F.col("symbols"), weights, self.max_depth + 1))
+        stored = materialize(weighed.select("*", "found.*").drop("symbols", "found"))
+
+        cold = salted_lookup(stored.select("number", F.explode("cold").alias("gram")), weights.drop("count"), "gram")
+        joined = stored.drop("cold").join(cold.groupBy("number").agg(F.sum("weight").alias("cold")), "number", "left")
+        return joined.withColumn("gain", F.col("hot") + F.zeroifnull("cold")).drop("hot", "cold")
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """P(symbol | node) is the share of its transition ``node * n_symbols + symbol`` if that is listed, and
-    otherwise the node's back-off weight times P(symbol | parent). The root's distribution is ``prior``.
-    """
 
-    prior: np.ndarray
-    contexts: Contexts
-    backoffs: np.ndarray
-    transitions: np.ndarray
-    shares: np.ndarray
-
-    def probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """The probability of each symbol in the state of the longest suffix of its history that the tree has."""
-        probabilities = self.prior[symbols]
-        for at, node in self.contexts.walk(symbols):
-            listed = positions_in(node * len(self.prior) + symbols[at], self.transitions)
-            probabilities[at] = np.where(listed >= 0, self.shares[listed], self.backoffs[node] * probabilities[at])
-        return probabilities
-
-
-def grow_suffix_tree(sequences: DataFrame, counts: np.ndarray, prior: np.ndarray, params: TreeParams) -> SuffixTree:
-    """Learn from all rows of the binary column ``symbols``, in which symbol ``s`` occurs ``counts[s]`` times."""
-    total, n_symbols = int(counts.sum()), len(counts)
-    least_context = max(params.min_count, params.min_context_share * total)
-    least_transition = min(least_context, max(params.min_count, params.min_transition_share * total))
-
-    node_of, sizes = {(): ROOT}, [total]
-    levels = [(np.arange(n_symbols), counts)]
-    for depth in range(1, params.max_depth + 1):
-        histories, (transitions, seen) = list(node_of), levels[-1]
-        for transition, size in zip(transitions[seen >= least_context], seen[seen >= least_context], strict=True):
-            node, symbol = divmod(int(transition), n_symbols)
-            if symbol != END or node == ROOT:
-                node_of[(*histories[node], symbol)] = len(sizes)
-                sizes.append(size)
-        if len(node_of) == len(histories):
-            break
-        levels.append(_frequent_transitions(sequences, _shape(node_of, n_symbols), depth, least_transition))
-
-    transitions, seen = map(np.concatenate, zip(*levels, strict=True))
-    return _pruned(_shape(node_of, n_symbols), np.array(sizes), transitions, seen, prior, params)
-
-
-def _shape(node_of: dict[tuple[int, ...], int], n_symbols: int) -> Contexts:
-    edges = [node_of[history[1:]] * n_symbols + history[0] for history in node_of if history]
-    return Contexts(n_symbols, np.array(edges, np.int64), np.arange(1, len(node_of)))
-
-
-def _frequent_transitions(
-    sequences: DataFrame, candidates: Contexts, depth: int, least: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Count what follows the contexts of one depth in the whole corpus, and fetch what reaches ``least``."""
-
-    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for batch in rows:
-            for chunk in chunks(batch["symbols"]):
-                symbols = utf8_bytes(batch["symbols"][chunk])[0].view(SYMBOL)
-                for reached, (at, node) in enumerate(candidates.walk(symbols), 1):
-                    if reached == depth:
-                        found, counts = np.unique(node * candidates.n_symbols + symbols[at], return_counts=True)
-                        yield pa.table({"transition": found, "count": counts})
-
-    partial = sequences.mapInArrow(lambda rows: partial_counts(count(rows)), "transition long, count long")
-    totals = partial.groupBy("transition").agg(F.sum("count").alias("count"))
-    frequent = totals.where(F.col("count") >= least).toArrow().sort_by("transition")
-    return frequent["transition"].to_numpy(), frequent["count"].to_numpy()
-
-
-def _pruned(
-    candidates: Contexts,
-    sizes: np.ndarray,
-    transitions: np.ndarray,
-    counts: np.ndarray,
-    prior: np.ndarray,
-    params: TreeParams,
-) -> SuffixTree:
-    """Keep the contexts that pass the divergence test, with their suffixes, and smooth their distributions."""
-    n_symbols, n_nodes, sizes = len(prior), len(sizes), np.maximum(sizes, 1)
-    parent = np.concatenate([[ROOT], candidates.edges // n_symbols])
-    node, symbol = np.divmod(transitions, n_symbols)
-    shorter = positions_in(parent[node] * n_symbols + symbol, transitions)
-    in_parent = counts[shorter]
+def grow_suffix_tree(sequences: DataFrame, root: DataFrame, total: int, params: TreeParams) -> SuffixTree:
+    """Learn from all rows of the stored column ``symbols``, which hold ``total`` symbols.
+
+    The stored table ``root`` has each symbol as a ``gram``, with its ``count`` and its ``share`` without a context.
+    """
+    contexts = [local_frame(sequences.sparkSession, [], _CONTEXTS)]
+    transitions = [local_frame(sequences.sparkSession, [], _TRANSITIONS)]
+    with ExitStack() as scratch:
+
+        def stored(df: DataFrame) -> DataFrame:
+            return scratch.enter_context(temporary(df))
+
+        level = root.withColumn("in_parent", F.lit(total))
+        for depth in range(1, params.max_depth + 1):
+            counted = stored(frequent_grams(sequences, total, depth + 1, params.min_count, level))
+            linked = stored(_with_parents(counted, level, depth))
+            tested = stored(_tested_contexts(linked, level, total, params))
+            level = stored(_smoothed(linked, tested, params))
+            contexts.append(tested.select(contexts[0].columns))
+            transitions.append(level.select(transitions[0].columns))
+
+        candidates, listed = reduce(DataFrame.union, contexts), reduce(DataFrame.union, transitions)
+        starts = F.sequence(F.lit(1), F.length("context"), F.lit(SYMBOL.itemsize))
+        suffixes = F.explode(F.transform(starts, lambda start: F.substr("context", start))).alias("context")
+        kept = candidates.join(candidates.where("diverges").select(suffixes).distinct(), "context")
+        nodes = materialize(kept.drop("diverges"))
+        edges = materialize(lookup(listed, nodes.select("context"), "context").drop("context"))
+    return SuffixTree(nodes, edges, params.max_depth)
+
+
+def _with_parents(counted: DataFrame, shorter: DataFrame, depth: int) -> DataFrame:
+    """Add each transition's ``context``, and the count and share of its symbol after the parent of that."""
+    width = depth * SYMBOL.itemsize
+    parts = {"context": F.substring("gram", 1, width), "suffix": F.substring("gram", -width, width)}
+    parents = shorter.select("gram", "count", "share").toDF("suffix", "in_parent", "parent_share")
+    return lookup(counted.withColumns(parts), parents, "suffix").drop("suffix")
+
+
+def _tested_contexts(linked: DataFrame, shorter: DataFrame, total: int, params: TreeParams) -> DataFrame:
+    """Each context that has a transition, with its smoothing weights and whether it passes the divergence test."""
+    sums = linked.groupBy("context").agg(
+        F.count("*").alias("n_listed"),
+        F.sum("count").alias("listed"),
+        F.sum("in_parent").alias("listed_in_parent"),
+        F.sum("parent_share").alias("share_in_parent"),
+        F.sum(F.col("count") * F.log(F.col("count") / F.col("in_parent"))).alias("surprise"),
+    )
+    sizes = shorter.select("gram", "count", "in_parent").toDF("context", "size", "parent_size")
+    size, parent_size, unlisted = F.col("size"), F.col("parent_size"), F.col("size") - F.col("listed")
 
     # The size of a context times its Kullback-Leibler divergence, with all its rare successors as one outcome.
-    listed, listed_in_parent = np.bincount(node, counts, n_nodes), np.bincount(node, in_parent, n_nodes)
-    scale = sizes / sizes[parent]
-    divergence = np.bincount(node, _surprise(counts, in_parent * scale[node]), n_nodes)
-    divergence += _surprise(sizes - listed, (sizes[parent] - listed_in_parent) * scale)
-    n_listed = np.bincount(node, minlength=n_nodes)
-    kept = (n_listed > 0) & (divergence > params.penalty * n_listed * math.log(sizes[ROOT]))
-    for _ in range(params.max_depth):
-        kept[parent[kept]] = True
-    kept[ROOT] = False
-
-    # A distribution builds on its parent's, so each pass settles one more depth.
-    shares, discounted = prior[symbol], params.discount * n_listed / sizes
-    for _ in range(params.max_depth):
-        smoothed = (counts - params.discount) / sizes[node] + discounted[node] * shares[shorter]
-        shares = np.where(node == ROOT, shares, smoothed)
-    unlisted_in_parent = 1 - np.bincount(node, shares[shorter], n_nodes)
-    backoffs = discounted + np.divide(1 - listed / sizes, unlisted_in_parent, np.zeros(n_nodes), where=listed < sizes)
-    shape = Contexts(n_symbols, candidates.edges[kept[candidates.nodes]], np.flatnonzero(kept))
-    return SuffixTree(prior, shape, backoffs, transitions[kept[node]], shares[kept[node]])
-
-
-def _surprise(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    return observed * np.log(np.divide(observed, expected, out=np.ones(len(observed)), where=observed > 0))
+    rest = F.when(unlisted > 0, unlisted * F.log(unlisted / (parent_size - F.col("listed_in_parent")))).otherwise(0.0)
+    divergence = F.col("surprise") + rest - size * F.log(size / parent_size)
+    discounted = params.discount * F.col("n_listed") / size
+    left_over = F.when(unlisted > 0, unlisted / size / (1 - F.col("share_in_parent"))).otherwise(0.0)
+    return sums.join(sizes, "context").select(
+        "context",
+        "size",
+        discounted.alias("discounted"),
+        (discounted + left_over).alias("backoff"),
+        (divergence > params.penalty * F.col("n_listed") * math.log(max(total, 1))).alias("diverges"),
+    )
+
+
+def _smoothed(linked: DataFrame, contexts: DataFrame, params: TreeParams) -> DataFrame:
+    share = (F.col("count") - params.discount) / F.col("size") + F.col("discounted") * F.col("parent_share")
+    lift = share / (F.col("backoff") * F.col("parent_share"))
+    return lookup(linked, contexts, "context").select(
+        "context", "gram", "count", "in_parent", share.alias("share"), lift.alias("lift")
+    )
