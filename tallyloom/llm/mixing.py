@@ -49,7 +49,8 @@ def mix_to_targets(
 ) -> DataFrame:
     """Add ``probability`` and ``sampled``, so that the sample's tokens meet the target of each column in ``targets``.
 
-    The sample is expected to hold ``keep_share`` of all tokens, or less if a value has too few for its target.
+    The sample is expected to hold ``keep_share`` of all tokens, or less if a value has too few for an explicit weight.
+    A value with too few for a tempered target is taken whole, with a warning, and the others share its shortfall.
     Values left out of explicit weights get nothing, and weights of absent values go to the others. Null is a value
     like any other. A null or negative token count is 0, and a cell without tokens has probability 0. The draw is a
     hash of id and seed, so it survives retries, and rows with the same id, null included, share their draw. An
@@ -72,7 +73,7 @@ def rake(
     """The ``probability`` of each stored cell ``(cell, tokens, size)``, where ``cell`` has one value per target.
 
     Raking ends when every margin is within the relative ``tolerance``. If the targets contradict each other, it
-    ends with a warning once it stops getting closer, and the last target is met best.
+    ends with a warning once it stops getting closer, and the last target is met as well as whole values allow.
     """
     margin_sum = _sum_in_one_task if cells.count() <= MAX_CELLS_PER_TASK else _SumByJoin()
     rounds, probability = RollingResult(), F.least("weight", F.lit(1.0))
@@ -108,12 +109,34 @@ def _with_goals(cells: DataFrame, targets: Sequence[Target], keep_share: float,
         figures.append(F.struct(F.sum(wish_per_token * F.col("tokens")), F.max(wish_per_token)))
 
     offered, usable, *axes = cells.agg(F.sum("offered"), F.sum("tokens"), *figures).first()
-    budget = min(keep_share * offered, *[wishes / steepest for wishes, steepest in axes]) if usable else 0.0
-    goals = [(F.col(f"wish_{k}") * budget / (wishes or 1.0)).alias(f"goal_{k}") for k, (wishes, _) in enumerate(axes)]
-    weight = F.when(F.col("tokens") > 0, budget / (usable or 1.0)).otherwise(0.0)
+    limits = [wishes / steepest for axis, (wishes, steepest) in enumerate(axes) if usable and axis in stated]
+    budget = min(keep_share * offered, usable, *limits) if usable else 0.0
+    goals, whole = [], F.lit(False)
+    for axis, (wishes, steepest) in enumerate(axes):
+        wish, have, scale = F.col(f"wish_{axis}"), F.col(f"have_{axis}"), budget / (wishes or 1.0)
+        if usable and axis not in stated and scale * steepest > 1:
+            log.warning("Target %d has values with too few tokens: they are taken whole, and others get more", axis + 1)
+            scale = _filling_scale(cells, wish, have, budget, scale)
+            whole |= wish * scale >= have
+        goals.append(F.least(wish * scale, have).alias(f"goal_{axis}"))
+    # Cells of a whole value start so high that raking the other axes leaves their probability at 1.
+    start = F.when(whole, _MAX_WEIGHT).otherwise(budget / (usable or 1.0))
+    weight = F.when(F.col("tokens") > 0, start).otherwise(0.0)
     return cells.select("cell", "size", "tokens", weight.alias("weight"), *goals)
 
 
+def _filling_scale(cells: DataFrame, wish: Column, have: Column, budget: float, scale: float) -> float:
+    """Raise ``scale`` until the values meet the budget, each giving ``scale * wish`` or else all that it has."""
+    tokens, before = F.col("tokens"), None
+    while True:
+        scarce = wish * scale >= have
+        sums = F.sum(F.when(scarce, tokens).otherwise(0.0)), F.sum(F.when(~scarce, wish * tokens / have))
+        n_scarce, taken, open_wishes = cells.where(tokens > 0).agg(F.count_if(scarce), *sums).first()
+        if n_scarce == before or not open_wishes:
+            return scale
+        scale, before = max(scale, (budget - taken) / open_wishes), n_scarce
+
+
 def _stated(axis: int, weights: Mapping[str | None, float]) -> Column:
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("target weights must be finite and not negative")

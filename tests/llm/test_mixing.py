@@ -63,6 +63,21 @@ def test_tempering_and_rows_without_tokens(frame):
     assert [p for _, p in rows(mixed, "doc_id", "probability")] == pytest.approx([1 / 6, 0.5, 1 / 6, 1 / 6, 0])
 
 
+def test_a_one_document_source_is_taken_whole_and_the_budget_holds(corpus, frame, caplog):
+    table = mix_to_targets(corpus.union(frame(SCHEMA, [(-1, "lone", "en", "art", 60)])), TARGETS, 0.6).toPandas()
+    assert table.probability[table.source == "lone"].tolist() == [1]
+    assert (table.n_tokens * table.probability).sum() == pytest.approx(0.6 * table.n_tokens.sum(), rel=1e-3)
+    assert "taken whole" in caplog.text and "cannot all be met" not in caplog.text
+
+
+@pytest.mark.parametrize(("keep_share", "expected"), [(0.5, [1, 1, 23.995 / 40, 23.995 / 60]), (1, [1, 1, 1, 1])])
+def test_a_shortfall_goes_to_the_other_values_by_their_tempered_shares(frame, keep_share, expected):
+    sources = [(None, 1), ("news", 400), ("books", 1_600), ("web", 3_600)]
+    docs = frame(SCHEMA, [(n, source, "", "", tokens) for n, (source, tokens) in enumerate(sources)])
+    mixed = mix_to_targets(docs, {"source": Tempered(0.5)}, keep_share)
+    assert [p for _, p in rows(mixed, "doc_id", "probability")] == pytest.approx(expected)
+
+
 def test_contradicting_targets_end_with_a_warning(frame, caplog):
     docs = frame(SCHEMA, [(1, "web", "en", "", 100), (2, "books", "de", "", 100)])
     mixed = mix_to_targets(docs, {"source": {"web": 3, "books": 1}, "lang": {"en": 1, "de": 3}}, 0.2)
