@@ -108,7 +108,7 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, learned from the stated languages of three quarters of them."""
     docs = spread_documents(spark, data_dir).select("doc_id", "text", "lang", held_out(folds=4))
     model = fit_languages(docs.where(~F.col("held_out")))
-    return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    return identify_language(docs, model, keep_text=False).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def corpus_quality(spark: SparkSession, data_dir: str) -> DataFrame:

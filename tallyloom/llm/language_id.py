@@ -3,23 +3,27 @@
 A word that the model knows in any language is scored by its log frequency in each. Another word is scored by the
 mean over its longest character n-grams that the model knows, trying shorter ones until some are found. A text's
 language is that with the best mean word score.
+
+The model knows every word and n-gram of its training texts. The frequent ones, which are also the hot keys, travel
+with the tasks; the others stay in a table and come from salted joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm import batches
-from tallyloom.llm.columns import named, text_of
+from tallyloom.llm.columns import named, pack, text_of, unpack
 from tallyloom.llm.groups import join_groups
-from tallyloom.sources.workspace import temporary
+from tallyloom.operators.partitioning import salted_lookup
+from tallyloom.sources.workspace import materialize, temporary
 
 UNDETERMINED = "und"
 _WHOLE_WORD = 0
@@ -28,11 +32,11 @@ _NOT_LETTERS = r"[^\p{L}\p{M}]+"
 
 @dataclass(frozen=True)
 class LanguageParams:
-    """All training texts are counted; the model keeps what is frequent enough to be a fair estimate.
+    """What one language lacks counts there with ``absent_frequency``, or in a large corpus with that of half an
+    occurrence in the largest language, so that a feature that was seen always scores above one that was not.
 
-    That is every word and n-gram with at least ``min_frequency`` in a language, and of those at most the
-    ``max_entries`` most frequent, none longer than ``max_word_chars``. These bound the model that tasks receive.
-    Other words back off to n-grams. What one language lacks counts there with ``absent_frequency``.
+    Tasks receive features that have ``min_frequency`` in some language and at most ``max_word_chars``, up to
+    ``max_entries`` pairs of feature and language. All others are joined, so these three change no result.
     """
 
     longest_gram: int = 4
@@ -44,32 +48,71 @@ class LanguageParams:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``features`` has the known strings per n-gram length, in back-off order, whole words first.
+    """``features`` has the shipped strings per n-gram length, in back-off order, whole words first.
 
     They are numbered through, and ``gains`` has per language its features' numbers and by how much their log10
-    frequencies exceed that of an absent feature.
+    frequencies exceed that of an absent feature. ``table`` has every known ``feature``, with its ``length`` and its
+    ``gains`` in all languages. It is None if all of them are shipped.
     """
 
     features: dict[int, pa.Array]
     gains: dict[str, tuple[np.ndarray, np.ndarray]]
+    table: DataFrame | None = None
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Each text's best language, and its share of all languages' mean word probabilities."""
+        """Each text's best language, and its share of all languages' mean word probabilities, without ``table``."""
         if not self.gains:
             return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
         words = batches.split_words_at(texts, _NOT_LETTERS)
         word, feature = self._evidence(words.vocabulary)
-        n_features, n_words = sum(map(len, self.features.values())), len(words.vocabulary)
-        per_word = np.maximum(np.bincount(word, minlength=n_words), 1)
-
-        means = np.empty((len(self.gains), len(texts)))
-        for row, (numbers, gains) in enumerate(self.gains.values()):
-            word_scores = np.bincount(word, np.bincount(numbers, gains, n_features)[feature], n_words) / per_word
-            means[row] = batches.sum_runs(word_scores[words.ids], words.counts) / np.maximum(words.counts, 1)
-        lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+        per_word = np.maximum(np.bincount(word, minlength=len(words.vocabulary)), 1)
+        means = self._text_sums(words, word, feature, per_word) / np.maximum(words.counts, 1)
+        lettered = _has_letter(texts)
         best = np.where(lettered, means.argmax(axis=0), len(self.gains))
         return pa.array([*self.gains, UNDETERMINED]).take(best), lettered / (10 ** (means - means.max(axis=0))).sum(0)
 
+    def read(self, texts: pa.Array) -> tuple:
+        """Per text: whether it has a letter, its number of words, the shipped words' gains, and the other words."""
+        words = batches.split_words_at(texts, _NOT_LETTERS)
+        place = batches.positions_in(words.vocabulary, self.features[_WHOLE_WORD])
+        sums = self._text_sums(words, np.flatnonzero(place >= 0), place[place >= 0], 1)
+        other = place[words.ids] < 0
+        others = _lists(words.vocabulary.take(words.ids[other]), batches.sum_runs(other, words.counts))
+        return _has_letter(texts), words.counts, _lists(sums.T.ravel(), np.full(len(texts), len(sums))), others
+
+    def back_off(self, words: pa.Array) -> tuple:
+        """Per word: the length, number and gains of its longest shipped n-grams, and all others at least as long."""
+        unseen, first_number = np.arange(len(words)), len(self.features[_WHOLE_WORD])
+        lengths, n_grams = np.zeros(len(words), np.int32), np.zeros(len(words), np.int64)
+        sums, others, other_owners = np.zeros((len(words), len(self.gains))), [pa.array([], pa.string())], [unseen[:0]]
+        for length, known in list(self.features.items())[1:]:
+            grams, owners = _features(words.take(unseen), length)
+            found = batches.positions_in(grams, known)
+            word = unseen[owners[found >= 0]]
+            lengths[word] = length
+            n_grams += np.bincount(word, minlength=len(words))
+            sums += np.column_stack(list(self._word_sums(word, found[found >= 0] + first_number, len(words))))
+            others.append(grams.filter(found < 0))
+            other_owners.append(unseen[owners[found < 0]])
+            unseen, first_number = np.delete(unseen, owners[found >= 0]), first_number + len(known)
+        owners = np.concatenate(other_owners)
+        by_word = pa.concat_arrays(others).take(np.argsort(owners, kind="stable"))
+        gains = _lists(sums.ravel(), np.full(len(words), len(self.gains)))
+        return lengths, n_grams, gains, _lists(by_word, np.bincount(owners, minlength=len(words)))
+
+    def _word_sums(self, word: np.ndarray, feature: np.ndarray, n_words: int) -> Iterator[np.ndarray]:
+        """For one language after the other, the summed gains of each word's features."""
+        n_features = sum(map(len, self.features.values()))
+        for numbers, gains in self.gains.values():
+            yield np.bincount(word, np.bincount(numbers, gains, n_features)[feature], n_words)
+
+    def _text_sums(
+        self, words: batches.Words, word: np.ndarray, feature: np.ndarray, per_word: np.ndarray | int
+    ) -> np.ndarray:
+        """The summed word scores by language and text."""
+        by_language = self._word_sums(word, feature, len(words.vocabulary))
+        return np.array([batches.sum_runs((sums / per_word)[words.ids], words.counts) for sums in by_language])
+
     def _evidence(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a word and a feature that scores it: those of the first level that knows anything of the word."""
         unseen, first_number, words, features = np.arange(len(vocabulary)), 0, [], []
@@ -103,16 +146,68 @@ def fit_languages(
         temporary(added_up(labelled.mapInArrow(count_words, schema))) as words,
         temporary(added_up(words.mapInArrow(count_grams, schema))) as grams,
     ):
-        return _model(_frequent(words.union(grams), params), params)
+        return _model(*_gains(words.union(grams), params), params)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add ``lang_pred`` and its confidence ``score``, from 0 to 1, judging each whole text by itself.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model learned nothing.
-    Ties go to the first language in the alphabet. An empty table gives an empty result.
+    Ties go to the first language in the alphabet. An empty table gives an empty result. Without ``keep_text`` the
+    texts are left behind, which spares them the shuffle where the model needs a join.
     """
-    return batches.annotate(docs, text, "lang_pred string, score double", model.predict)
+    if model.table is None:
+        judged = batches.annotate(docs, text, "lang_pred string, score double", model.predict)
+        return judged if keep_text else judged.drop(text)
+    shipped, n_languages = replace(model, table=None), len(model.gains)
+    packed = pack(docs, None if keep_text else text, text=text_of(text))
+    schema = "lettered boolean, n_words long, gains array<double>, others array<string>"
+    read = batches.annotate(packed, "text", schema, shipped.read).drop("text")
+    stored = materialize(read.withColumn("number", F.monotonically_increasing_id()))
+
+    others = stored.select("number", F.explode("others").alias("feature"))
+    looked_up = salted_lookup(others, _other_words(others.select("feature"), shipped, model.table), "feature")
+    per_text = looked_up.groupBy("number").agg(_summed_gains(n_languages).alias("joined"))
+    sums = F.coalesce(F.zip_with("gains", "joined", lambda own, joined: own + joined), "gains")
+    means = stored.drop("others").join(per_text, "number", "left").withColumn("means", _divided(sums, "n_words"))
+    best = F.element_at(F.lit(list(model.gains)), F.array_position("means", F.col("top")).cast("int"))
+    odds = F.aggregate("means", F.lit(0.0), lambda total, mean: total + F.pow(F.lit(10.0), mean - F.col("top")))
+    results = {
+        "lang_pred": F.when(F.col("lettered"), best).otherwise(UNDETERMINED),
+        "score": F.when(F.col("lettered"), 1 / odds).otherwise(0.0),
+    }
+    return unpack(means.withColumn("top", F.array_max("means")).withColumns(results), *results)
+
+
+def _other_words(words: DataFrame, shipped: LanguageModel, table: DataFrame) -> DataFrame:
+    """The ``gains`` of each distinct word that was not shipped: its own if it has any, else those of its n-grams."""
+    is_word = F.col("length") == _WHOLE_WORD
+    schema = "length int, n_grams long, gains array<double>, others array<string>"
+    with temporary(words.distinct().join(table.where(is_word).drop("length"), "feature", "left")) as found:
+        unseen = found.where(F.col("gains").isNull()).select(F.col("feature").alias("word"))
+        with temporary(batches.annotate(unseen, "word", schema, shipped.back_off)) as backed_off:
+            grams = backed_off.select("word", F.explode("others").alias("feature"))
+            joined = salted_lookup(grams, table.where(~is_word), "feature").withColumn("n_grams", F.lit(1))
+            levels = backed_off.drop("others").unionByName(joined.drop("feature")).groupBy("word", "length")
+            sums = levels.agg(_summed_gains(len(shipped.gains)).alias("gains"), F.sum("n_grams").alias("n_grams"))
+            longest = sums.groupBy("word").agg(F.max_by(_divided(F.col("gains"), "n_grams"), "length"))
+            return materialize(found.where(F.col("gains").isNotNull()).union(longest))
+
+
+def _summed_gains(n_languages: int) -> Column:
+    return F.array(*[F.sum(F.col("gains")[place]) for place in range(n_languages)])
+
+
+def _divided(sums: Column, count: str) -> Column:
+    return F.transform(sums, lambda total: total / F.greatest(count, F.lit(1)))
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+
+
+def _lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(batches.offsets_of(lengths).astype(np.int32), values)
 
 
 def _features(words: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:
@@ -156,24 +251,41 @@ def _count_table(langs: pa.Array, length: int, features: pa.Array, counts: pa.Ar
     return pa.table({"lang": langs, "length": lengths, "feature": features, "count": counts})
 
 
-def _frequent(counts: DataFrame, params: LanguageParams) -> pa.Table:
+def _gains(counts: DataFrame, params: LanguageParams) -> tuple[DataFrame, list[str]]:
+    """A stored row per feature, with its highest ``frequency`` and its ``gains`` by language; and all languages."""
     counts = counts.withColumn("level", F.struct("lang", "length"))
     with temporary(counts.groupBy("level").agg(F.sum("count").alias("total"), F.count("*").alias("size"))) as totals:
-        shares = join_groups(counts, totals, "level", F.col("feature")).select(
-            "lang", "length", "feature", (F.col("count") / F.col("total")).alias("frequency")
-        )
-        frequent = shares.where(F.col("frequency") >= params.min_frequency)
-        kept = frequent.where(F.length("feature") <= params.max_word_chars)
-        return kept.orderBy(F.desc("frequency"), "lang", "length", "feature").limit(params.max_entries).toArrow()
-
-
-def _model(entries: pa.Table, params: LanguageParams) -> LanguageModel:
-    numbers, features = np.empty(len(entries), np.int64), {}
+        languages, largest = totals.agg(F.collect_set("level.lang"), F.max("total")).first()
+        absent, frequency = min(params.absent_frequency, 0.5 / (largest or 1)), F.col("count") / F.col("total")
+        gains = F.map_from_entries(F.collect_list(F.struct("lang", F.log10(frequency / absent))))
+        features = join_groups(counts, totals, "level", F.col("feature")).groupBy("length", "feature")
+        return materialize(features.agg(F.max(frequency).alias("frequency"), gains.alias("gains"))), sorted(languages)
+
+
+def _frequent(known: DataFrame, params: LanguageParams) -> pa.Table:
+    """The most frequent features that fit into a task's model, each with its gains in all languages."""
+    eligible = (F.col("frequency") >= params.min_frequency) & (F.length("feature") <= params.max_word_chars)
+    ranked = known.where(eligible).orderBy(F.desc("frequency"), "length", "feature")
+    chosen, room = [], params.max_entries
+    for rank, size in enumerate(ranked.select(F.size("gains")).limit(room).toArrow()[0].to_pylist()):
+        if size <= room:
+            chosen.append(rank)
+            room -= size
+    return ranked.limit(max(chosen, default=0) + 1).toArrow().take(np.array(chosen, np.int64))
+
+
+def _model(known: DataFrame, languages: list[str], params: LanguageParams) -> LanguageModel:
+    shipped = _frequent(known, params)
+    numbers, features = np.empty(len(shipped), np.int64), {}
     for length in (_WHOLE_WORD, *range(params.longest_gram, 0, -1)):
-        level = entries["length"].to_numpy() == length
-        coded = pc.dictionary_encode(entries["feature"].filter(level).combine_chunks())
-        numbers[level] = coded.indices.to_numpy() + sum(map(len, features.values()))
-        features[length] = coded.dictionary
-    gains = np.log10(entries["frequency"].to_numpy() / params.absent_frequency)
-    own = {lang: pc.equal(entries["lang"], lang).to_numpy() for lang in sorted(entries["lang"].unique().to_pylist())}
-    return LanguageModel(features, {lang: (numbers[rows], gains[rows]) for lang, rows in own.items()})
+        level = shipped["length"].to_numpy() == length
+        numbers[level] = np.arange(level.sum()) + sum(map(len, features.values()))
+        features[length] = shipped["feature"].filter(level).combine_chunks()
+    entries = shipped["gains"].combine_chunks()
+    numbers, values = np.repeat(numbers, np.diff(entries.offsets) if len(entries) else 0), entries.items.to_numpy()
+    own = {lang: pc.equal(entries.keys, lang).to_numpy(zero_copy_only=False) for lang in languages}
+    gains = {lang: (numbers[rows], values[rows]) for lang, rows in own.items()}
+    if len(shipped) == known.count():
+        return LanguageModel(features, gains)
+    dense = F.array(*[F.zeroifnull(F.try_element_at("gains", F.lit(lang))) for lang in languages])
+    return LanguageModel(features, gains, known.select("length", "feature", dense.alias("gains")))

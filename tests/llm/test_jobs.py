@@ -133,7 +133,7 @@ def test_held_out_labels_and_languages_are_never_learned(spark, data, monkeypatc
     monkeypatch.setattr(jobs, "fit_languages", lambda docs: docs)
     monkeypatch.setattr(jobs, "fit_toxicity", lambda _, labels: labels)
 
-    def refuse(_, learned_from):
+    def refuse(_, learned_from, **_options):
         raise LookupError(set(remainders(learned_from.toPandas(), 4)))
 
     for job, scorer in ((jobs.corpus_languages, "identify_language"), (jobs.corpus_toxicity, "score_toxicity")):
