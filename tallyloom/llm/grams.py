@@ -6,21 +6,30 @@ marks its beginning, and no gram reaches past that. In tables, sequences and gra
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm import batches
-from tallyloom.operators.partitioning import full_width
+from tallyloom.operators.partitioning import full_width, union_all
+from tallyloom.sources.workspace import materialize
 
 SYMBOL = np.dtype("<i8")
 END = 0
 MAX_HOT_GRAMS = 1 << 17
 MAX_SIEVE_WORDS = 1 << 21
+MIN_POSITIONS_PER_PASS = 1 << 25
+_MAX_PASSES = 4
 _POSITIONS_PER_BUCKET = 1 << 19
+_WEIGHTS_PER_BUCKET = 1 << 16
+_GATHERED_BYTES = 8 << 20
+# Below every symbol, so it can fill a short gram up to the width of a long one.
+_PAD = -2
 
 
 class GramSieve:
@@ -59,67 +68,173 @@ def frequent_grams(sequences: DataFrame, n_positions: int, length: int, least: i
     Such a gram begins and ends with frequent grams of one symbol less, which the stored table ``shorter`` must hold.
     Most grams occur once, so their counts are shuffled in blocks, one per hash bucket, and not as a row each.
     """
-    sieve, names = GramSieve(shorter), [f"symbol_{place}" for place in range(length)]
-    n_buckets = max(8 * full_width(sequences.sparkSession), n_positions // _POSITIONS_PER_BUCKET)
+    sieve = GramSieve(shorter)
+    n_buckets = max(full_width(sequences.sparkSession), n_positions // _POSITIONS_PER_BUCKET)
 
-    def candidates(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    def candidates(rows: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in rows:
             for chunk in batches.chunks(batch["symbols"]):
                 grams, whole = _windows(symbols_of(batch["symbols"][chunk])[0], length)
                 ends_well = sieve.passes(grams[:, 1:])
-                found = grams[whole & ends_well & np.append(True, ends_well[:-1])]
-                yield pa.table([*found.T, np.ones(len(found), np.int64)], [*names, "count"])
+                yield grams[whole & ends_well & np.append(True, ends_well[:-1])]
 
     def blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for counted in _gathered(batches.partial_counts(candidates(rows))):
-            bucket = (_hashes(counted[:, :-1]) % n_buckets).astype(np.min_scalar_type(n_buckets))
-            order = np.argsort(bucket, kind="stable")
-            buckets, starts = np.unique(bucket[order], return_index=True)
-            # Bytes of the same rank side by side compress far better.
-            planes = [part.view(np.uint8).T.tobytes() for part in np.split(counted[order], starts[1:])]
-            yield pa.record_batch([buckets.astype(np.int64), pa.array(planes)], ["bucket", "block"])
+        for grams in _gathered(candidates(rows)):
+            yield _blocks(np.column_stack(_added_up(grams, np.ones(len(grams), np.int64))), n_buckets)
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        width = (length + 1) * SYMBOL.itemsize
-        planes = np.hstack([np.frombuffer(block, np.uint8).reshape(width, -1) for block in bucket["block"].to_pylist()])
-        partial = pa.table(list(np.ascontiguousarray(planes.T).view(SYMBOL).T), [*names, "count"])
-        sums = partial.group_by(names, use_threads=False).aggregate([("count", "sum")])
-        frequent = sums.filter(sums["count_sum"].to_numpy() >= least)
-        grams = np.column_stack([frequent[name].to_numpy() for name in names])
-        return pa.table({"gram": _as_bytes(grams), "count": frequent["count_sum"]})
+        partial = np.vstack([_from_block(block, length + 1) for block in bucket["block"]])
+        grams, counts = _added_up(partial[:, :-1], partial[:, -1])
+        return pa.table({"gram": _as_bytes(grams[counts >= least]), "count": counts[counts >= least]})
 
     dealt = sequences.select("symbols").mapInArrow(blocks, "bucket long, block binary")
     return dealt.groupBy("bucket").applyInArrow(add_up, "gram binary, count long")
 
 
-def weigh_hot_grams(sequence: Column, weights: DataFrame, longest: int) -> Column:
-    """Look up all grams of a sequence in the stored table ``(gram, weight, count)``, as far as a task can.
+def weigh_sequences(sequences: DataFrame, n_positions: int, weights: DataFrame, longest: int) -> DataFrame:
+    """Per ``number`` of a stored sequence, the ``weight`` of all its grams in the stored ``(gram, weight, count)``.
 
-    The most frequent grams travel with the tasks, and ``hot`` is the sum of their weights. ``cold`` lists every
-    occurrence of another gram that the table may hold, for a join.
+    The most frequent grams travel with the tasks. Any other gram that the table may hold goes to its hash bucket,
+    in blocks. These outweigh the sequences, so a large table is weighed in a few passes, a share of its rows in each.
     """
     sieve, top = GramSieve(weights), weights.orderBy(F.desc("count"), "gram").limit(MAX_HOT_GRAMS).toArrow()
-    hot_grams, hot_weights = top["gram"].combine_chunks(), np.append(top["weight"].to_numpy(), 0.0)
-
-    @F.arrow_udf("hot double, cold array<binary>")
-    def weigh(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for sequences in rows:
-            for chunk in batches.chunks(sequences):
-                symbols, lengths = symbols_of(sequences[chunk])
-                found, ends = [], []
-                for length in range(1, longest + 1):
-                    grams, whole = _windows(symbols, length)
-                    ends.append(np.flatnonzero(whole & sieve.passes(grams)))
-                    found.append(_as_bytes(grams[ends[-1]]))
-                found, owners = pa.concat_arrays(found), np.repeat(np.arange(len(lengths)), lengths)[np.hstack(ends)]
-                place = batches.positions_in(found, hot_grams)
-                missed = np.flatnonzero(place < 0)
-                offsets = batches.offsets_of(np.bincount(owners[missed], minlength=len(lengths))).astype(np.int32)
-                cold = pa.ListArray.from_arrays(offsets, found.take(missed[np.argsort(owners[missed], kind="stable")]))
-                hot = np.bincount(owners, hot_weights[place], len(lengths)).astype(float)
-                yield pa.StructArray.from_arrays([hot, cold], ["hot", "cold"])
-
-    return weigh(sequence)
+    hot_entries = _entries(top["gram"].combine_chunks(), top["weight"].to_numpy(), longest)
+    n_buckets = max(full_width(sequences.sparkSession), weights.count() // _WEIGHTS_PER_BUCKET)
+    n_passes = min(_MAX_PASSES, n_positions // MIN_POSITIONS_PER_PASS + 1)
+    n_sum_buckets = n_positions // n_passes // _POSITIONS_PER_BUCKET + 1
+
+    def listed(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in _gathered(_entries(batch["gram"], batch["weight"].to_numpy(), longest) for batch in rows):
+            yield _blocks(entries, n_buckets)
+
+    def cold_grams(batch: pa.RecordBatch, hot: _WeightTable, hot_sums: np.ndarray) -> Iterator[np.ndarray]:
+        for chunk in batches.chunks(batch["symbols"]):
+            symbols, lengths = symbols_of(batch["symbols"][chunk])
+            numbers, owners = batch["number"][chunk].to_numpy(), np.repeat(np.arange(len(lengths)), lengths)
+            for length in range(1, longest + 1):
+                grams, whole = _windows(symbols, length)
+                ends = np.flatnonzero(whole & sieve.passes(grams))
+                found = np.full((len(ends), longest + 1), _PAD, SYMBOL, order="F")
+                found[:, :length], found[:, -1] = grams[ends], numbers[owners[ends]]
+                place = hot.places(found[:, :-1])
+                hot_sums[chunk] += np.bincount(owners[ends], hot.weights[place], len(lengths))
+                yield found[place < 0]
+
+    def asked(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hot = _WeightTable(hot_entries)
+        for batch in filter(len, rows):
+            hot_sums = np.zeros(len(batch))
+            for cold in _gathered(cold_grams(batch, hot, hot_sums)):
+                yield _blocks(cold, n_buckets)
+            # Negative buckets carry the sums that are known already.
+            known = _blocks(np.column_stack([batch["number"].to_numpy(), hot_sums.view(SYMBOL)]), 1)
+            yield known.set_column(0, "bucket", pa.array([-1 - abs(batch["number"][0].as_py())]))
+
+    def answers(rows: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        blocks, table_bucket, table = (row for batch in rows for row in zip(*batch.columns, strict=True)), None, None
+        for (bucket, asks), run in groupby(blocks, lambda row: (row[0].as_py(), row[2].as_py())):
+            parts = (_from_block(block, 2 if bucket < 0 else longest + 1) for _, block, _ in run)
+            if bucket < 0:
+                yield from parts
+            elif not asks:
+                table_bucket, table = bucket, _WeightTable(np.vstack(list(parts)))
+            elif bucket == table_bucket:
+                for part in _gathered(parts):
+                    numbers, sums = _sums_by(part[:, -1], table.weights[table.places(part[:, :-1])])
+                    yield np.column_stack([numbers, sums.view(SYMBOL)])
+
+    def answered(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _gathered(answers(rows)):
+            numbers, sums = _sums_by(part[:, 0], part[:, 1].view(float))
+            yield _blocks(np.column_stack([numbers, sums.view(SYMBOL)]), n_sum_buckets)
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        partial = np.vstack([_from_block(block, 2) for block in bucket["block"]])
+        return pa.table(list(_sums_by(partial[:, 0], partial[:, 1].view(float))), ["number", "weight"])
+
+    def one_pass(share: int) -> DataFrame:
+        some = sequences.where(F.pmod(F.xxhash64("number"), n_passes) == share).select("number", "symbols")
+        sides = union_all(
+            rows.mapInArrow(deal, "bucket long, block binary").withColumn("asks", F.lit(deal is asked))
+            for rows, deal in ((weights.select("gram", "weight"), listed), (some, asked))
+        )
+        met = sides.repartition("bucket").sortWithinPartitions("bucket", "asks")
+        returned = met.mapInArrow(answered, "bucket long, block binary")
+        return materialize(returned.groupBy("bucket").applyInArrow(add_up, "number long, weight double"))
+
+    return union_all(map(one_pass, range(n_passes)))
+
+
+class _WeightTable:
+    """Distinct padded grams. ``weights`` has one more entry, the last, which is 0 for any other gram."""
+
+    def __init__(self, entries: np.ndarray):
+        self._grams, self._seed = np.asfortranarray(entries[:, :-1]), 1
+        self.weights = np.append(entries[:, -1].view(float), 0.0)
+        while not (index := pd.Index(_hashes(self._grams, self._seed))).is_unique:
+            self._seed += 1
+        self._index = index
+
+    def places(self, grams: np.ndarray) -> np.ndarray:
+        """Where each gram stands; -1 if it is not there. Its hash finds the place, and its symbols confirm it."""
+        place = self._index.get_indexer(_hashes(grams, self._seed))
+        return np.where(_equal_rows(self._grams, place, grams), place, -1) if len(self._grams) else place
+
+
+def _added_up(grams: np.ndarray, counts: np.ndarray, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams and the sums of their counts. If two of them share a hash, another seed is tried."""
+    group, hashes = pd.factorize(_hashes(grams, seed))
+    member, sums = np.empty(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
+    member[group] = np.arange(len(grams))
+    distinct = grams.take(member, axis=0)
+    if not _equal_rows(distinct, group, grams).all():
+        return _added_up(grams, counts, seed + 1)
+    np.add.at(sums, group, counts)
+    return distinct, sums
+
+
+def _sums_by(numbers: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    owners, distinct = pd.factorize(numbers)
+    return distinct, np.bincount(owners, weights)
+
+
+def _equal_rows(known: np.ndarray, places: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    return np.logical_and.reduce([ours[places] == theirs for ours, theirs in zip(known.T, grams.T, strict=True)])
+
+
+def _entries(grams: pa.Array, weights: np.ndarray, longest: int) -> np.ndarray:
+    """A row per gram: its symbols, padded to ``longest``, and the bits of its weight."""
+    symbols, lengths = symbols_of(grams)
+    entries = np.full((len(lengths), longest + 1), _PAD, SYMBOL)
+    entries[np.arange(longest + 1) < lengths[:, None]], entries[:, -1] = symbols, weights.view(SYMBOL)
+    return entries
+
+
+def _blocks(rows: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Rows of a key and one last number, as one ``block`` for each hash ``bucket`` of the keys.
+
+    Bytes of the same rank lie side by side, which compresses far better. A block begins with a flag for each rank,
+    and leaves out the ranks that are the same as in ``_PAD`` throughout.
+    """
+    bucket = (_hashes(rows[:, :-1], seed=0) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket)
+    used, planes = [], []
+    for column in rows.T:
+        values = column[order] - _PAD
+        used.append(np.bitwise_or.reduce(values, keepdims=True).view(np.uint8) > 0)
+        planes += [values.view(np.uint8)[rank :: SYMBOL.itemsize] for rank in np.flatnonzero(used[-1])]
+    flags, planes, buckets = np.hstack(used).tobytes(), np.stack(planes), np.flatnonzero(sizes)
+    blocks = [flags + planes[:, start:stop].tobytes() for start, stop in pairwise(batches.offsets_of(sizes[buckets]))]
+    return pa.record_batch([buckets, pa.array(blocks, pa.binary())], ["bucket", "block"])
+
+
+def _from_block(block: pa.BinaryScalar, width: int) -> np.ndarray:
+    data, n_ranks = np.frombuffer(block.as_py(), np.uint8), width * SYMBOL.itemsize
+    (ranks,) = data[:n_ranks].nonzero()
+    planes = data[n_ranks:].reshape(len(ranks), -1)
+    rows = np.zeros((planes.shape[1], n_ranks), np.uint8)
+    rows.T[ranks] = planes
+    return rows.view(SYMBOL) + _PAD
 
 
 def _windows(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,14 +246,15 @@ def _windows(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, whole
 
 
-def _gathered(counts: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The rows of many small batches as few matrices of bounded size, none of them empty."""
-    held = []
-    for batch in filter(len, counts):
-        held.append(np.column_stack([column.to_numpy() for column in batch.columns]))
-        if sum(part.nbytes for part in held) > batches.MAX_PARTIAL_BYTES:
-            yield np.vstack(held)
-            held = []
+def _gathered(matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The rows of many small matrices as few matrices of bounded size, none of them empty."""
+    held, size = [], 0
+    for matrix in filter(len, matrices):
+        held.append(matrix)
+        size += matrix.nbytes
+        if size > _GATHERED_BYTES:
+            whole, held, size = np.vstack(held), [], 0
+            yield whole
     if held:
         yield np.vstack(held)
 
@@ -148,13 +264,13 @@ def _as_bytes(grams: np.ndarray) -> pa.Array:
     return batches.cut_bytes(grams.ravel().view(np.uint8), offsets, pa.binary())
 
 
-def _hashes(grams: np.ndarray) -> np.ndarray:
-    hashes = np.ones(len(grams), np.uint64)
+def _hashes(grams: np.ndarray, seed: int = 1) -> np.ndarray:
+    hashes = np.full(len(grams), (seed + 1) * 0x9E3779B97F4A7C15 % 2**64, np.uint64)
     for symbols in grams.T:
         hashes += symbols.view(np.uint64)
-        for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
-            hashes ^= hashes >> 33
-            hashes *= factor
+        hashes *= 0xFF51AFD7ED558CCD
+        hashes ^= hashes >> 33
+    hashes *= 0xC4CEB9FE1A85EC53
     return hashes ^ (hashes >> 33)
 
 

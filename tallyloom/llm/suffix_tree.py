@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.grams import SYMBOL, frequent_grams, weigh_hot_grams
-from tallyloom.operators.partitioning import lookup, salted_lookup
+from tallyloom.llm.grams import SYMBOL, frequent_grams, weigh_sequences
+from tallyloom.operators.partitioning import lookup
 from tallyloom.sources.local import local_frame
 from tallyloom.sources.workspace import materialize, temporary
 
@@ -54,21 +54,17 @@ class SuffixTree:
     transitions: DataFrame
     max_depth: int
 
-    def with_gains(self, sequences: DataFrame) -> DataFrame:
-        """Replace ``symbols`` by ``gain``, the log10 of their probability over that at the root.
+    def with_gains(self, sequences: DataFrame, total: int) -> DataFrame:
+        """Replace the stored ``symbols``, ``total`` in all, by ``gain``, the log10 of their probability over that at the root.
 
         Each row needs a ``number`` of its own. The tree holds every suffix of its contexts and transitions, so the
         gain is a plain sum: a log back-off weight for each context met, and a log lift for each transition taken.
         """
         entered = self.contexts.select(F.col("context").alias("gram"), "size", F.col("backoff").alias("factor"))
         factors = entered.union(self.transitions.select("gram", "count", "lift")).groupBy("gram")
-        weights = materialize(factors.agg(F.sum(F.log10("factor")).alias("weight"), F.max("size").alias("count")))
-        weighed = sequences.withColumn("found", weigh_hot_grams(F.col("symbols"), weights, self.max_depth + 1))
-        stored = materialize(weighed.select("*", "found.*").drop("symbols", "found"))
-
-        cold = salted_lookup(stored.select("number", F.explode("cold").alias("gram")), weights.drop("count"), "gram")
-        joined = stored.drop("cold").join(cold.groupBy("number").agg(F.sum("weight").alias("cold")), "number", "left")
-        return joined.withColumn("gain", F.col("hot") + F.zeroifnull("cold")).drop("hot", "cold")
+        with temporary(factors.agg(F.sum(F.log10("factor")).alias("weight"), F.max("size").alias("count"))) as weights:
+            gains = weigh_sequences(sequences, total, weights, self.max_depth + 1).toDF("number", "gain")
+        return materialize(sequences.drop("symbols")).join(gains, "number", "left")
 
 
 def grow_suffix_tree(sequences: DataFrame, root: DataFrame, total: int, params: TreeParams) -> SuffixTree:
