@@ -1,8 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators import approximate_search, vector_search
+from tallyloom.operators import approximate_search, cell_sweep, vector_search
 from tallyloom.operators.approximate_search import approximate_neighbours, exact_neighbours
 from tallyloom.operators.vector_search import exact_matches, usable_vectors
 from tests.support import rows
@@ -121,6 +122,43 @@ def test_exact_neighbours_skip_distant_cells_and_equal_brute_force(vectors, monk
     assert sum(sum(load.values()) for load in loads) < 0.3 * 600 * len(loads[0])
 
 
+@pytest.fixture
+def query_copies(monkeypatch):
+    """How many query rows each search of the index shuffles."""
+    copies = []
+
+    def counting(queries, blocks, load, **options):
+        copies.append(sum(load.values()))
+        return vector_search.search_blocks(queries, blocks, load, **options)
+
+    monkeypatch.setattr(approximate_search, "search_blocks", counting)
+    return copies
+
+
+def test_exact_neighbours_do_not_copy_a_query_to_each_cell_when_none_can_be_skipped(vectors, query_copies):
+    rng = np.random.default_rng(10)
+    items = rng.normal(size=(500, 32))
+    items[:20], items[20:40], items[40] = items[0], items[20] + 1e-4 * rng.normal(size=(20, 32)), 0
+    found = rows(exact_neighbours(vectors(items), vectors(items), 5, block_size=128), "query_id", "rank", "item_id")
+    assert found == brute_force(np.where(np.eye(500), -np.inf, unit(items) @ unit(items).T), 5)
+    assert sum(query_copies) < 2 * len(items)
+
+
+def test_a_query_visits_only_the_rings_of_wanted_cells_within_its_reach(monkeypatch):
+    monkeypatch.setattr(cell_sweep, "_ITEMS_PER_RING", 2)
+    items = pa.table({"cell": [0] * 6, "angle": [0.0, 0.1, 0.5, 0.6, 1.2, 1.3]})
+    angles, flags = np.array([0.05, 0.7, 0.7, 3.0]), pa.chunked_array([[[128], [128], [0], [128]]])
+    queries, floors = np.column_stack([np.cos(angles), np.sin(angles)]), np.full(4, np.cos(0.2))
+    visits = cell_sweep._visits(queries, floors, flags, items, np.eye(1, 2))
+    assert [visitors.tolist() for _, visitors in visits] == [[0], [1], []]
+
+
+def test_approximate_neighbours_do_not_copy_a_query_to_each_probed_cell(vectors, query_copies):
+    items = np.random.default_rng(11).normal(size=(400, 32))
+    assert recall_of(approximate_neighbours(vectors(items), vectors(items), 10), items) >= 0.9
+    assert sum(query_copies) < 2 * len(items)
+
+
 def test_approximate_neighbours_do_not_depend_on_partitioning(vectors):
     def search(table):
         return rows(approximate_neighbours(table, table, 5, block_size=128).drop("score"))
