@@ -74,6 +74,28 @@ def test_neighbour_scores_add_up_and_seen_items_are_left_out(frame):
     assert rows(covisitation_recommend(pairs, covisitation(pairs), frame("user_id long", [1, 2, 3]))) == [(1, 1, 30, 2)]
 
 
+@pytest.mark.parametrize("entries_per_task", [1_000_000, 120], ids=["ordinary owners", "busy owners"])
+def test_lists_equal_brute_force_and_their_entries_are_not_shuffled(frame, monkeypatch, capsys, entries_per_task):
+    monkeypatch.setattr(counting, "ENTRIES_PER_TASK", entries_per_task)
+    rng = np.random.default_rng(5)
+    baskets = [[-1, *rng.choice(40, size, replace=False).tolist()] for size in [25] + [4, 2] * 15] + [[99]]
+    pairs = frame(PAIRS, [(user, item) for user, basket in enumerate(baskets) for item in basket])
+    partners, expected = brute_force_partners(baskets, 5), []
+    for user, basket in enumerate(baskets):
+        totals = Counter()
+        for a, _, b, score in partners:
+            totals[b] += score * (a in basket and b not in basket)
+        best = sorted((-score, item) for item, score in totals.items() if score)[:4]
+        expected += [(user, rank, item, -cost) for rank, (cost, item) in enumerate(best, start=1)]
+
+    neighbours = covisitation(pairs, 5)
+    lists = covisitation_recommend(pairs, neighbours, pairs.select("user_id"), 4)
+    for result, wanted in ((neighbours, partners), (lists, expected)):
+        result.explain()
+        assert "Exchange" not in capsys.readouterr().out.partition("Generate")[0]
+        assert rows(result) == wanted
+
+
 def test_factors_recover_groups_of_taste(frame):
     rng = np.random.default_rng(3)
     big = 3 * 2**40
