@@ -75,10 +75,12 @@ class View:
             yield self.finish(merge_and_read(state, changes, changes.select(*self.scope).distinct(), batch))
 
 
-def merge_and_read(state: KeyedTable, changes: DataFrame, touched: DataFrame, batch: BatchId) -> DataFrame:
+def merge_and_read(
+    state: KeyedTable, changes: DataFrame, touched: DataFrame, batch: BatchId, expected_bytes: int = 0
+) -> DataFrame:
     """Merge a batch and return the state of its ``touched`` keys. A first batch has touched all there are."""
     is_first = not state.exists()
-    state.merge(changes, batch)
+    state.merge(changes, batch, expected_bytes)
     return state.read(None if is_first else touched)
 
 

@@ -15,6 +15,8 @@ from tallyloom.sources.keyed_table import BatchId, KeyedTable
 from tallyloom.sources.workspace import new_folder, temporary
 from tallyloom.streaming.runner import CATCH_UP, Pace, Summary, Transform, for_each_batch, merge_and_read
 
+_STORED_BYTES_PER_ITEM = 3
+
 
 def list_counts(spark: SparkSession, folder: str) -> KeyedTable:
     """One row: how many ``lists`` were written so far, and how many were ``fallbacks`` to popular items."""
@@ -46,7 +48,8 @@ def maintain_lists(
         with temporary(users_of(rows)) as users:
             recent = merge_and_read(histories, history.reduce(rows), users, batch)
             needed = ServingLists(neighbours.read_at_least(recent), personal.read(users), stored.popular)
-            written = merge_and_read(lists, recommend(users, recent, needed), users, batch)
+            size = users.count() * len(stored.popular) * _STORED_BYTES_PER_ITEM
+            written = merge_and_read(lists, recommend(users, recent, needed), users, batch, size)
             counts.merge(written.agg(F.count("*").alias("lists"), F.count_if("is_fallback").alias("fallbacks")), batch)
 
     return list_rows(for_each_batch(events, handle, lists, pace))

@@ -84,3 +84,12 @@ def test_a_reader_sees_later_commits_of_another_writer(open_table, frame):
     for value in (1, 2):
         open_table().merge(frame(SCHEMA, [(1, value)]))
         assert rows(reader.read()) == [(1, value)]
+
+
+def test_a_large_change_of_known_size_is_written_once(open_table, spark, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 20_000)
+    table, buckets = open_table(), []
+    write = table._write
+    monkeypatch.setattr(table, "_write", lambda *arguments: buckets.append(arguments[-1]) or write(*arguments))
+    table.merge(spark.range(20_000).selectExpr("id AS key", "2 * id AS value"), expected_bytes=150_000)
+    assert buckets == [8] and rows(table.read()) == [(key, 2 * key) for key in range(20_000)]
