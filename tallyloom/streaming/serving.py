@@ -48,8 +48,8 @@ def maintain_lists(
         with temporary(users_of(rows)) as users:
             recent = merge_and_read(histories, history.reduce(rows), users, batch)
             needed = ServingLists(neighbours.read_at_least(recent), personal.read(users), stored.popular)
-            size = users.count() * len(stored.popular) * _STORED_BYTES_PER_ITEM
-            written = merge_and_read(lists, recommend(users, recent, needed), users, batch, size)
+            lists.expect(users.count() * len(stored.popular) * _STORED_BYTES_PER_ITEM)
+            written = merge_and_read(lists, recommend(users, recent, needed), users, batch)
             counts.merge(written.agg(F.count("*").alias("lists"), F.count_if("is_fallback").alias("fallbacks")), batch)
 
     return list_rows(for_each_batch(events, handle, lists, pace))

@@ -91,5 +91,6 @@ def test_a_large_change_of_known_size_is_written_once(open_table, spark, monkeyp
     table, buckets = open_table(), []
     write = table._write
     monkeypatch.setattr(table, "_write", lambda *arguments: buckets.append(arguments[-1]) or write(*arguments))
-    table.merge(spark.range(20_000).selectExpr("id AS key", "2 * id AS value"), expected_bytes=150_000)
+    table.expect(150_000)
+    table.merge(spark.range(20_000).selectExpr("id AS key", "2 * id AS value"))
     assert buckets == [8] and rows(table.read()) == [(key, 2 * key) for key in range(20_000)]
