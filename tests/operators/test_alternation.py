@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -29,3 +31,17 @@ def test_rare_hot_repeated_and_weightless_ids_get_the_vectors_of_mllib(spark, mo
 def test_blocks_may_be_empty(frame, monkeypatch):
     pairs = frame("user_id long, item_id long, strength long", [(1, 5, 1), (1, 6, 2), (1, 7, 1)])
     assert_same_as_mllib(pairs, monkeypatch, 1)
+
+
+def test_finished_rounds_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disk.localDirs()]
+
+    def shuffles():
+        return {file.name.split("_")[1] for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    pairs = spark.range(200).selectExpr("int(id % 20)", "int(id % 13)", "float(1)")
+    start = spark.range(20).selectExpr("int(id) AS id", "array(float(1), float(id)) AS features")
+    before, rounds = shuffles(), 7
+    users, items = alternation.alternate(pairs, start, 2, rounds, 0.05, 1.0)
+    assert len(shuffles() - before) < rounds and (users.count(), items.count()) == (20, 13)
