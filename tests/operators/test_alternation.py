@@ -45,3 +45,11 @@ def test_finished_rounds_leave_no_shuffle_files(spark):
     before, rounds = shuffles(), 7
     users, items = alternation.alternate(pairs, start, 2, rounds, 0.05, 1.0)
     assert len(shuffles() - before) < rounds and (users.count(), items.count()) == (20, 13)
+
+
+def test_the_starting_vectors_are_drawn_from_one_pair_per_user(spark, monkeypatch):
+    pairs, given = spark.range(200).selectExpr("id % 20 AS user_id", "id % 13 AS item_id", "1 AS strength"), []
+    monkeypatch.setattr(factors, "_MAX_MLLIB_PAIRS", 0)
+    monkeypatch.setattr(factors.ALS, "fit", lambda als, df, fit=factors.ALS.fit: given.append(df) or fit(als, df))
+    learned = fit_als(pairs, Factorisation(factors=2, iterations=1))
+    assert [table.count() for table in (*given, *learned)] == [20, 20, 13]
