@@ -3,7 +3,7 @@ import uuid
 
 import pytest
 
-from tallyloom.operators import staggered_boosting, trees
+from tallyloom.operators import regression, staggered_boosting, trees
 from tallyloom.operators.trees import Boosting, Predictor, TrainingSet
 from tests.support import rows
 
@@ -85,3 +85,14 @@ def test_a_single_row_is_predicted_for_everything(table, monkeypatch):
     monkeypatch.setattr(trees, "_MAX_LEVEL_JOBS", 0)
     one = table.where("id = 7")
     assert predictions(fitted(one, Boosting(trees=3)), table.limit(2)) == pytest.approx([one.first().y] * 2)
+
+
+def test_trees_that_share_a_pass_over_the_rows_learn_what_they_learn_alone(table, monkeypatch):
+    boosting, plans, boost = Boosting(trees=12, depth=7, min_leaf=20, bins=8), [], staggered_boosting._boost_together
+    monkeypatch.setattr(trees, "_MAX_LEVEL_JOBS", 0)
+    alone = fitted(table, boosting)
+    monkeypatch.setattr(staggered_boosting, "_MAX_JOINT_CELLS", 2048)
+    monkeypatch.setattr(Boosting, "max_rows_per_task", 2000)
+    monkeypatch.setattr(staggered_boosting, "_boost_together", lambda *given: plans.append(given[1]) or boost(*given))
+    assert predictions(fitted(table, boosting), table) == pytest.approx(predictions(alone, table))
+    assert len(staggered_boosting._passes([{"depth": depth} for depth in range(6, -1, -1)], *plans)) == 3
