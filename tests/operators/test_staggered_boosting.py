@@ -96,3 +96,22 @@ def test_trees_that_share_a_pass_over_the_rows_learn_what_they_learn_alone(table
     monkeypatch.setattr(staggered_boosting, "_boost_together", lambda *given: plans.append(given[1]) or boost(*given))
     assert predictions(fitted(table, boosting), table) == pytest.approx(predictions(alone, table))
     assert len(staggered_boosting._passes([{"depth": depth} for depth in range(6, -1, -1)], *plans)) == 3
+
+
+def test_folds_that_run_side_by_side_take_fewer_tasks_and_score_the_same(table, monkeypatch):
+    tasks, boost = [], staggered_boosting._boost_together
+
+    def counted(blocks, plan):
+        tasks.append(blocks.getNumPartitions())
+        return boost(blocks, plan)
+
+    def errors():
+        roles, boosting = regression.FeatureRoles(FEATURES, raw=FEATURES), Boosting(trees=3, depth=2)
+        return [row.neg_rmse for row in regression.cross_validate(table, ["id"], roles, "y", boosting, 2).collect()]
+
+    monkeypatch.setattr(trees, "_MAX_LEVEL_JOBS", 0)
+    monkeypatch.setattr(trees, "_MIN_STAGGERED_ROWS", 250)
+    monkeypatch.setattr(staggered_boosting, "_boost_together", counted)
+    side_by_side = errors()
+    monkeypatch.setattr(regression, "CONCURRENT_JOBS", 1)
+    assert side_by_side == pytest.approx(errors()) and tasks == [3, 3, 6, 6]
